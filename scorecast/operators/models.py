@@ -162,3 +162,9 @@ def models_literal(models: Sequence[SavedModel], index: dict[str, int]) -> Colum
             for m in models
         ]
     )
+
+
+def dot_literal(features: Column, coefficients: Sequence[float], intercept: float) -> Column:
+    """``intercept + sum(w_j * x_j)`` with literal weights as one compact array expression."""
+    weights = F.array(*[F.lit(float(w)) for w in coefficients])
+    return F.aggregate(F.zip_with(features, weights, lambda x, w: x * w), F.lit(float(intercept)), lambda a, v: a + v)

@@ -35,13 +35,31 @@ FIT_SCHEMA = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("intercept", T.DoubleType()),
         T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+        T.StructField("error", T.StringType()),
     ]
 )
 _ARROW_FIT_SCHEMA = pa.schema(
-    [(GROUP_KEY, pa.int64()), ("n", pa.int64()), ("intercept", pa.float64()), ("coefficients", pa.list_(pa.float64()))]
+    [
+        (GROUP_KEY, pa.int64()),
+        ("n", pa.int64()),
+        ("intercept", pa.float64()),
+        ("coefficients", pa.list_(pa.float64())),
+        ("error", pa.string()),
+    ]
 )
 
 
+def _guarded_fit(fit, *args) -> tuple[float | None, list[float] | None, str | None]:
+    """Run one group's solve; a failure is returned as an error text instead of failing the job."""
+    try:
+        intercept, w = fit(*args)
+        if not np.isfinite(intercept) or not np.all(np.isfinite(w)):
+            return None, None, "fit produced non-finite values"
+        return float(intercept), w.tolist(), None
+    except Exception as exc:  # the error is reported per group and later groups go on
+        return None, None, f"{type(exc).__name__}: {exc}"
+
+
 def _matrix(col: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
     values = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
@@ -54,9 +72,15 @@ def _fit_rows_fn(reg_param: float, elastic_net_param: float):
         key = table.column(GROUP_KEY)[0].as_py()
         X = _matrix(table.column("features"), n)
         y = table.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-        intercept, w = fit_from_rows(X, y, reg_param, elastic_net_param)
+        intercept, w, error = _guarded_fit(fit_from_rows, X, y, reg_param, elastic_net_param)
         return pa.table(
-            [pa.array([key], pa.int64()), pa.array([n], pa.int64()), pa.array([intercept]), pa.array([w.tolist()], pa.list_(pa.float64()))],
+            [
+                pa.array([key], pa.int64()),
+                pa.array([n], pa.int64()),
+                pa.array([intercept], pa.float64()),
+                pa.array([w], pa.list_(pa.float64())),
+                pa.array([error], pa.string()),
+            ],
             schema=_ARROW_FIT_SCHEMA,
         )
 
@@ -93,7 +117,7 @@ def _solve_moments_fn(reg_param: float, elastic_net_param: float):
         for batch in batches:
             keys = batch.column(GROUP_KEY).to_pylist()
             ms = batch.column("m").to_pylist()
-            out_n, out_b, out_w = [], [], []
+            out_n, out_b, out_w, out_e = [], [], [], []
             for m in ms:
                 m = np.asarray(m, dtype=np.float64)
                 # len(m) = 3 + 2p + p(p+1)/2
@@ -105,12 +129,21 @@ def _solve_moments_fn(reg_param: float, elastic_net_param: float):
                 sxx = np.zeros((p, p))
                 sxx[np.triu_indices(p)] = m[3 + 2 * p :]
                 sxx = sxx + np.triu(sxx, 1).T
-                intercept, w = fit_from_raw_sums(n, sum_x, sum_y, sxx, sum_xy, sum_yy, reg_param, elastic_net_param)
+                intercept, w, error = _guarded_fit(
+                    fit_from_raw_sums, n, sum_x, sum_y, sxx, sum_xy, sum_yy, reg_param, elastic_net_param
+                )
                 out_n.append(int(n))
                 out_b.append(intercept)
-                out_w.append(w.tolist())
+                out_w.append(w)
+                out_e.append(error)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(out_n, pa.int64()), pa.array(out_b, pa.float64()), pa.array(out_w, pa.list_(pa.float64()))],
+                [
+                    pa.array(keys, pa.int64()),
+                    pa.array(out_n, pa.int64()),
+                    pa.array(out_b, pa.float64()),
+                    pa.array(out_w, pa.list_(pa.float64())),
+                    pa.array(out_e, pa.string()),
+                ],
                 schema=_ARROW_FIT_SCHEMA,
             )
 
@@ -163,8 +196,8 @@ def fit_groups(
 
 
 def predict(records: DataFrame, fits: DataFrame) -> DataFrame:
-    """Join each row to its group's model on ``_gk`` and add ``prediction``."""
-    models = fits.select(GROUP_KEY, F.col("intercept").alias("_b0"), F.col("coefficients").alias("_w"))
+    """Join each row to its group's model on ``_gk`` and add ``prediction`` (failed fits score nothing)."""
+    models = fits.filter(F.col("error").isNull()).select(GROUP_KEY, F.col("intercept").alias("_b0"), F.col("coefficients").alias("_w"))
     scored = records.join(models, GROUP_KEY)
     return scored.withColumn("prediction", F.col("_b0") + dot(F.col("features"), F.col("_w"))).drop("_b0", "_w")
 
