@@ -51,3 +51,23 @@ DEFAULT_ELASTIC_NET_PARAM = 0.1
 
 # Penalty settings the project names: least squares, ridge, the application's mix, lasso, strong lasso.
 REGULARIZATION_GRID = ((0.0, 0.0), (0.1, 0.0), (0.1, 0.1), (0.1, 1.0), (1.0, 1.0))
+
+# Clean spellings of each category column's answers, used to flag unknown spellings.
+CLEAN_LEVELS = {
+    "gender": ("Female", "Male", "Other"),
+    "major": ("Arts", "Biology", "Business", "Computer Science", "Engineering", "Mathematics", "Psychology"),
+    "diet_quality": ("Fair", "Good", "Poor"),
+    "parental_education_level": ("Bachelor", "High School", "Master", "PhD"),
+    "internet_quality": ("Average", "Good", "Poor"),
+    "study_environment": ("Cafe", "Co-Learning Group", "Dorm", "Home", "Library"),
+    "learning_style": ("Auditory", "Kinesthetic", "Reading", "Visual"),
+    "part_time_job": ("No", "Yes"),
+    "extracurricular_participation": ("No", "Yes"),
+    "dropout_risk": ("No", "Yes"),
+    "access_to_tutoring": ("No", "Yes"),
+    "family_income_range": ("High", "Low", "Medium"),
+}
+
+# Plausible ranges of habit values: percentages and scores in [0, 100], hours per day in [0, 24].
+PERCENT_COLUMNS = ("exam_score", "attendance_percentage")
+HOURS_COLUMNS = ("study_hours_per_day", "social_media_hours", "netflix_hours", "sleep_hours", "screen_time")
