@@ -1,4 +1,6 @@
-"""Compare a Spark result with DuckDB SQL over the same Parquet tables (order-insensitive)."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables (order-insensitive).
+
+Doubles are compared rounded to 6 decimals, timestamps as UTC, NaN equal to NaN."""
 
 from __future__ import annotations
 
