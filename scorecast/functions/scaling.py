@@ -25,10 +25,16 @@ def guard_std_value(std: float | None) -> float:
 
 
 def zscore_array(features: Column, means: Sequence[float], stds: Sequence[float]) -> Column:
-    """Scale every position of an array column by literal statistics."""
-    mean_arr = F.array(*[F.lit(float(m)) for m in means])
-    den_arr = F.array(*[F.lit(float(s) + EPSILON) for s in stds])
-    return F.transform(features, lambda x, i: (x - F.element_at(mean_arr, i + 1)) / F.element_at(den_arr, i + 1))
+    """Scale every position of an array column (of the statistics' width) by literal statistics.
+
+    Written element by element so that it compiles into generated code.
+    """
+    return F.array(
+        *[
+            (F.get(features, j) - F.lit(float(m))) / F.lit(float(s) + EPSILON)
+            for j, (m, s) in enumerate(zip(means, stds))
+        ]
+    )
 
 
 def zscore_array_by_columns(features: Column, means: Column, stds: Column) -> Column:

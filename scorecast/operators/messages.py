@@ -69,39 +69,76 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, each evaluated once per row.
+
+    The values come out of a one-element ``inline`` generator, so the optimizer cannot copy
+    their (large) expressions into later filters and projections.
+    """
+    keep = [c for c in df.columns if c not in columns]
+    return df.select(*keep, F.inline(F.array(F.struct(*[v.alias(k) for k, v in columns.items()]))))
+
+
+def _struct_type(width: int) -> str:
+    fields = ", ".join(f"`{FEATURE_PREFIX}{j}`: double" for j in range(width))
+    return f"struct<{fields}, label: string>"
+
+
 def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) -> DataFrame:
     """Add ``d``, ``features``, ``label`` and ``reason`` (null when accepted) to member rows.
 
     ``width`` is the expected feature count: a number, or a column when it varies per row.
     Rejected records keep null features and label.
+
+    With a fixed width, a record is first cast straight to a struct of ``feature-0`` ..
+    ``feature-(W-1)`` doubles and a text label: field access then runs in generated code. Only
+    records where that cast fails or the key count differs go through the general per-key
+    checks, which also decide the reason.
     """
     rec = F.expr("try_variant_get(_member, '$', 'map<string,variant>')")
-    out = members.withColumn("_rec", rec)
+    out = computed_once(members, {"_rec": rec})
     keys = F.filter(F.map_keys(F.col("_rec")), lambda k: k.startswith(FEATURE_PREFIX))
-    out = out.withColumn("d", F.size(keys).cast("int"))
+    d = F.size(keys).cast("int")
+    # General path: look every feature-i key up in the record's map.
     raw = F.transform(
         F.array_repeat(F.lit(0), F.coalesce(F.col("d"), F.lit(0))),
         lambda _, i: F.try_element_at(F.col("_rec"), F.concat(F.lit(FEATURE_PREFIX), i.cast("string"))),
     )
-    out = out.withColumn("_raw", raw)
     # Numbers, quoted numbers and true/false (1.0/0.0) cast to double; anything else is null.
-    out = out.withColumn("_vals", F.expr("transform(_raw, x -> try_variant_get(x, '$', 'double'))"))
-    feature_ok = F.forall(F.col("_vals"), _finite)
-    label_text = F.expr("try_variant_get(try_element_at(_rec, 'label'), '$', 'string')")
-    label_value = label_text.try_cast("double")
-    w = width if isinstance(width, Column) else F.lit(int(width))
+    slow_vals = F.transform(raw, lambda x: F.call_function("try_variant_get", x, F.lit("$"), F.lit("double")))
+    slow_label = F.expr("try_variant_get(try_element_at(_rec, 'label'), '$', 'string')")
+    if isinstance(width, Column):
+        out = computed_once(out, {"d": d})
+        out = computed_once(out, {"_w": width, "_vals": slow_vals, "_label_text": slow_label})
+        out = computed_once(out, {"_feature_ok": F.forall(F.col("_vals"), _finite)})
+    else:
+        fast = F.expr(f"try_variant_get(_member, '$', '{_struct_type(int(width))}')")
+        out = computed_once(out, {"d": d, "_w": F.lit(int(width))})
+        out = computed_once(out, {"_fast": F.when(F.col("d") == F.col("_w"), fast)})
+        fast_vals = [F.col("_fast").getField(f"{FEATURE_PREFIX}{j}") for j in range(int(width))]
+        fast_ok = F.col("_fast").isNotNull()
+        for v in fast_vals:
+            fast_ok = fast_ok & _finite(v)
+        out = computed_once(out, {"_fast_ok": F.coalesce(fast_ok, F.lit(False))})
+        out = computed_once(
+            out,
+            {
+                "_vals": F.when(F.col("_fast_ok"), F.array(*fast_vals)).otherwise(slow_vals),
+                "_label_text": F.when(F.col("_fast_ok"), F.col("_fast.label")).otherwise(slow_label),
+            },
+        )
+        out = computed_once(out, {"_feature_ok": F.col("_fast_ok") | F.forall(F.col("_vals"), _finite)})
+    label_value = F.col("_label_text").try_cast("double")
     reason = (
         F.when(F.col("_rec").isNull(), F.lit(BAD_RECORD))
-        .when(~feature_ok, F.lit(BAD_FEATURE))
-        .when(F.col("d") != w, F.lit(BAD_WIDTH))
-        .when(~_finite(label_value) | label_text.isin("true", "false"), F.lit(BAD_LABEL))
+        .when(~F.col("_feature_ok"), F.lit(BAD_FEATURE))
+        .when(F.col("d") != F.col("_w"), F.lit(BAD_WIDTH))
+        .when(~_finite(label_value) | F.col("_label_text").isin("true", "false"), F.lit(BAD_LABEL))
     )
-    out = out.withColumn("reason", reason)
+    out = computed_once(out, {"reason": reason, "_label_value": label_value})
     accepted = F.col("reason").isNull()
-    out = out.withColumn("features", F.when(accepted, F.col("_vals"))).withColumn(
-        "label", F.when(accepted, label_value)
-    )
-    return out.drop("_rec", "_raw", "_vals")
+    out = out.withColumn("features", F.when(accepted, F.col("_vals"))).withColumn("label", F.when(accepted, F.col("_label_value")))
+    return out.drop("_rec", "_vals", "_fast", "_fast_ok", "_label_text", "_label_value", "_feature_ok", "_w")
 
 
 def parse_records(lines: DataFrame, width: int | Column = DEFAULT_WIDTH) -> DataFrame:

@@ -18,27 +18,25 @@ from scorecast.operators.encoding import FeatureLayout
 
 
 def feature_statistics(df: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """One row per position: feature, mean, raw_std (sample), std (guarded) and n values used."""
-    exprs = [nan_to_null(e) for e in layout.feature_exprs()]
-    aggs = []
-    for j, x in enumerate(exprs):
-        aggs += [F.avg(x).alias(f"m{j}"), F.stddev_samp(x).alias(f"s{j}"), F.count(x).alias(f"n{j}")]
-    wide = df.agg(*aggs)
-    names = F.array(*[F.lit(n) for n in layout.names])
-    zipped = F.arrays_zip(
-        names.alias("feature"),
-        F.array(*[F.col(f"m{j}") for j in range(layout.width)]).alias("mean"),
-        F.array(*[F.col(f"s{j}") for j in range(layout.width)]).alias("raw_std"),
-        F.array(*[F.col(f"n{j}") for j in range(layout.width)]).alias("n"),
+    """One row per position: feature, mean, raw_std (sample), std (guarded) and n values used.
+
+    Each row's encoded values are exploded with their position and aggregated per position:
+    three small aggregates whatever the width, combined map-side before the shuffle.
+    """
+    values = F.array(*[nan_to_null(e) for e in layout.feature_exprs()])
+    per_position = (
+        df.select(F.posexplode(values).alias("position", "x"))
+        .groupBy("position")
+        .agg(F.avg("x").alias("mean"), F.stddev_samp("x").alias("raw_std"), F.count("x").alias("n"))
     )
-    long = wide.select(F.posexplode(zipped).alias("position", "z"))
-    return long.select(
+    names = F.array(*[F.lit(n) for n in layout.names])
+    return per_position.select(
         F.col("position").cast("int").alias("position"),
-        F.col("z.feature").alias("feature"),
-        F.col("z.mean").alias("mean"),
-        guard_std(F.col("z.raw_std")).alias("std"),
-        F.col("z.raw_std").alias("raw_std"),
-        F.col("z.n").cast("bigint").alias("n"),
+        F.element_at(names, F.col("position") + 1).alias("feature"),
+        "mean",
+        guard_std(F.col("raw_std")).alias("std"),
+        "raw_std",
+        F.col("n").cast("bigint").alias("n"),
     )
 
 
