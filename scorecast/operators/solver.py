@@ -47,11 +47,25 @@ def _kkt_violation(Q: np.ndarray, c: np.ndarray, tau: float, b: np.ndarray) -> f
     return float(max(v_nz, v_z))
 
 
-def _feature_sign(Q: np.ndarray, c: np.ndarray, tau: float, tol: float, max_iter: int) -> np.ndarray:
+def _warm_start(Q: np.ndarray, c: np.ndarray, tau: float) -> np.ndarray:
+    """A sign-consistent starting point: solve on the signs of the L2-only solution, keep the
+    coordinates whose sign agrees and zero the rest."""
+    theta = np.sign(_linear_solve(Q, c))
+    active = theta != 0
+    b = np.zeros(len(c))
+    if active.any():
+        A = np.flatnonzero(active)
+        sol = _linear_solve(Q[np.ix_(A, A)], c[A] - tau * theta[A])
+        agree = np.sign(sol) == theta[A]
+        b[A[agree]] = sol[agree]
+    return b
+
+
+def _feature_sign(Q: np.ndarray, c: np.ndarray, tau: float, tol: float, max_iter: int, start: np.ndarray | None = None) -> np.ndarray:
     p = len(c)
-    b = np.zeros(p)
-    theta = np.zeros(p)
-    active = np.zeros(p, dtype=bool)
+    b = np.zeros(p) if start is None else start.copy()
+    theta = np.sign(b)
+    active = b != 0
     for _ in range(max_iter):
         g = Q @ b - c
         zero = ~active
@@ -132,7 +146,9 @@ def solve_standardized(R: np.ndarray, c: np.ndarray, tau: float, mu: float, tol:
     tol = tol * scale
     if tau == 0.0:
         return _linear_solve(Q, c)
-    b = _feature_sign(Q, c, tau, tol, max_iter=4 * p + 20)
+    b = _feature_sign(Q, c, tau, tol, max_iter=4 * p + 20, start=_warm_start(Q, c, tau))
+    if _kkt_violation(Q, c, tau, b) > tol:
+        b = _feature_sign(Q, c, tau, tol, max_iter=4 * p + 20)
     if _kkt_violation(Q, c, tau, b) > 1e3 * tol:
         b = _proximal_gradient(Q, c, tau, b, iters=20000, tol=tol)
     return b
