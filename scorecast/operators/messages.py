@@ -153,18 +153,30 @@ def accepted(records: DataFrame) -> DataFrame:
 def rejected(lines: DataFrame, width: int | Column = DEFAULT_WIDTH, keep: Sequence[str] = ()) -> DataFrame:
     """Every rejected line (``record_key`` null, ``raw`` the line) and rejected record
     (``raw`` its JSON text), with ``reason``."""
+    outcomes = parse_outcomes(lines, width)
+    return outcomes.filter(F.col("reason").isNotNull()).select(*keep, "record_key", "reason", "raw")
+
+
+def parse_outcomes(lines: DataFrame, width: int | Column = DEFAULT_WIDTH) -> DataFrame:
+    """Every record and every bad line in one pass, with ``reason`` and ``raw``.
+
+    Records carry ``record_key``, ``features`` and ``label`` (when accepted) or the JSON text of
+    the rejected record in ``raw``; a line that is not a JSON object gives one row with
+    ``reason`` bad_message, a null ``record_key`` and the line as ``raw``. The variant columns
+    are dropped, so the result can be cached or written as is.
+    """
     decoded = decode_lines(lines)
-    bad_lines = decoded.filter(~F.col("ok")).select(
-        *keep,
-        F.lit(None).cast("string").alias("record_key"),
-        F.lit(BAD_MESSAGE).alias("reason"),
-        F.col("value").alias("raw"),
-    )
-    records = extract_records(explode_members(decoded), width)
-    bad_records = records.filter(F.col("reason").isNotNull()).select(
-        *keep, "record_key", "reason", member_json(F.col("_member")).alias("raw")
+    exploded = decoded.select(
+        *[c for c in decoded.columns if c != "_members"],
+        F.posexplode_outer("_members").alias("position", "record_key", "_member"),
+    ).filter(~F.col("ok") | F.col("record_key").isNotNull())
+    records = extract_records(exploded, width)
+    bad_line = ~F.col("ok")
+    out = records.withColumn("reason", F.when(bad_line, F.lit(BAD_MESSAGE)).otherwise(F.col("reason"))).withColumn(
+        "raw",
+        F.when(bad_line, F.col("value")).when(F.col("reason").isNotNull(), member_json(F.col("_member"))),
     )
-    return bad_lines.unionByName(bad_records)
+    return out.drop("_member", "ok", "n_records", "value")
 
 
 def zero_fill(records: DataFrame, width: int) -> DataFrame:

@@ -13,6 +13,7 @@ the window's stored records, so the final result equals that of one uninterrupte
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,16 +75,23 @@ def stream_records_to_table(
     model = load_model(spark, data_dir, model_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = M.parse_records(batch, model.width)
-        good = M.scale_records(M.accepted(records), model.means, model.stds)
-        write_batch(good.select(*RECORD_SCHEMA.fieldNames()), out, "records", batch_id)
-        bad = M.rejected(batch, model.width, keep=("run_id", "seq", "arrived_at"))
-        write_batch(bad, out, "quarantine", batch_id)
+        outcomes = M.parse_outcomes(batch, model.width).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = M.scale_records(M.accepted(outcomes), model.means, model.stds)
+            write_batch(good.select(*RECORD_SCHEMA.fieldNames()), out, "records", batch_id)
+            write_batch(_quarantine(outcomes), out, "quarantine", batch_id)
+        finally:
+            outcomes.unpersist()
 
     run_batches(read_message_stream(spark, landing or message_landing(data_dir)), process, f"{out}/_checkpoint")
     return read_batches(spark, out, "records", RECORD_SCHEMA).drop("batch_id")
 
 
+def _quarantine(outcomes: DataFrame) -> DataFrame:
+    """Rejected lines and records with their reason and raw text."""
+    return outcomes.filter(F.col("reason").isNotNull()).select("run_id", "seq", "arrived_at", "record_key", "reason", "raw")
+
+
 _DEDUP_OUT = "run_id long, seq long, arrived_at timestamp, value string"
 
 
@@ -176,9 +184,13 @@ def stream_train_elastic_net(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("batch_start", batch_start(F.col("arrived_at")))
-        write_batch(M.rejected(lines, model.width, keep=("run_id", "seq", "arrived_at")), out, "quarantine", batch_id)
-        good = M.scale_records(M.accepted(M.parse_records(lines, model.width)), model.means, model.stds)
-        write_batch(good.select("batch_start", *RECORD_SCHEMA.fieldNames()), out, "records", batch_id)
+        outcomes = M.parse_outcomes(lines, model.width).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(_quarantine(outcomes), out, "quarantine", batch_id)
+            good = M.scale_records(M.accepted(outcomes), model.means, model.stds)
+            write_batch(good.select("batch_start", *RECORD_SCHEMA.fieldNames()), out, "records", batch_id)
+        finally:
+            outcomes.unpersist()
         stored = spark.read.parquet(f"{out}/records")
         touched = spark.read.parquet(f"{out}/records/batch_id={batch_id}").select("batch_start").distinct()
         window_records = stored.join(touched, "batch_start", "left_semi").withColumn(GROUP_KEY, F.unix_micros("batch_start"))
