@@ -21,7 +21,7 @@ from scorecast.operators.models import dot_literal, load_model
 from scorecast.operators.regression import GROUP_KEY, DEFAULT_MAX_GROUP_ROWS, fit_groups, metric_columns, predict
 from scorecast.operators.timeline import all_windows, batch_start, latest_before, ordinal_from, running_totals
 from scorecast.plans.messages import normalized_split
-from scorecast.session import work_dir
+from scorecast.session import materialize, work_dir
 from scorecast.sources.tables import read_feed_runs, read_messages
 
 RECORD_ORDER = ("arrived_at", "run_id", "seq", "position")
@@ -38,13 +38,6 @@ FROM w LEFT JOIN b USING (batch_start)
 """
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh work folder and read it back."""
-    path = work_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def parsed_records(spark: SparkSession, data_dir: str, model_id: int = 1, lines: DataFrame | None = None) -> DataFrame:
     """Every member record with its batch, reason and (when accepted) scaled features."""
     model = load_model(spark, data_dir, model_id)

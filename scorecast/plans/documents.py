@@ -16,6 +16,7 @@ from scorecast.operators.encoding import MAX_LEVELS, FeatureLayout
 from scorecast.operators.regression import metric_columns
 from scorecast.operators.stats import collect_stats, feature_statistics
 from scorecast.operators.tablefit import linear_combination, table_moments
+from scorecast.session import materialize
 from scorecast.sources.tables import read_table
 
 
@@ -27,10 +28,13 @@ def word_count(text):
 def document_length_regression(
     spark: SparkSession, data_dir: str, reg_param: float = 0.1, elastic_net_param: float = 0.1
 ) -> DataFrame:
-    docs = (
+    # The text is read once; the levels, statistics, moments and metrics passes read the
+    # three small columns written here.
+    docs = materialize(
         read_table(spark, data_dir, "documents", ["text", "lang", "n_chars"])
         .filter(F.col("text").isNotNull() & F.col("n_chars").isNotNull())
-        .select(word_count(F.col("text")).cast("double").alias("words"), "lang", F.col("n_chars").cast("double").alias("label"))
+        .select(word_count(F.col("text")).cast("double").alias("words"), "lang", F.col("n_chars").cast("double").alias("label")),
+        "document-lengths",
     )
     langs = docs.filter(F.col("lang").isNotNull()).select("lang").distinct().limit(MAX_LEVELS + 1).collect()
     if len(langs) > MAX_LEVELS:
