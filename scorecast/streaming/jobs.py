@@ -188,12 +188,25 @@ def stream_train_elastic_net(
         try:
             write_batch(_quarantine(outcomes), out, "quarantine", batch_id)
             good = M.scale_records(M.accepted(outcomes), model.means, model.stds)
-            write_batch(good.select("batch_start", *RECORD_SCHEMA.fieldNames()), out, "records", batch_id)
+            write_batch(
+                good.select("batch_start", *RECORD_SCHEMA.fieldNames()).withColumn("day", F.to_date("batch_start")),
+                out,
+                "records",
+                batch_id,
+                partition_by=["day"],
+            )
+            # A micro-batch touches few days; reading only those day partitions keeps each
+            # refit's scan independent of how much history the stream has stored.
+            days = [r["day"] for r in good.select(F.to_date("batch_start").alias("day")).distinct().collect()]
         finally:
             outcomes.unpersist()
-        stored = spark.read.parquet(f"{out}/records")
+        if not days:
+            return
         touched = spark.read.parquet(f"{out}/records/batch_id={batch_id}").select("batch_start").distinct()
-        window_records = stored.join(touched, "batch_start", "left_semi").withColumn(GROUP_KEY, F.unix_micros("batch_start"))
+        stored = spark.read.parquet(f"{out}/records").filter(F.col("day").isin(days))
+        window_records = stored.join(touched, "batch_start", "left_semi").withColumn(
+            GROUP_KEY, F.unix_micros("batch_start")
+        )
         fits = fit_groups(window_records, reg_param, elastic_net_param)
         write_batch(fits, out, "models", batch_id)
         models = spark.read.parquet(f"{out}/models/batch_id={batch_id}")

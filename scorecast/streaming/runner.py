@@ -56,9 +56,12 @@ def run_batches(
     return writer.trigger(processingTime=processing_time or "10 seconds").start()
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Overwrite this micro-batch's folder of ``table``."""
-    df.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Overwrite this micro-batch's folder of ``table`` (optionally partitioned further)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/{table}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
