@@ -88,12 +88,17 @@ def encoded_messages(students: DataFrame, k: int) -> tuple[DataFrame, DataFrame,
 def produce_habit_messages(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, output: str | None = None
 ) -> DataFrame:
-    """The student table as fixed-size JSON message lines, written one line per message."""
-    lines, _, _, _ = encoded_messages(read_students(spark, data_dir), k)
+    """The student table as fixed-size JSON message lines, written one line per message.
+
+    Next to the messages table go the text lines (in message order) and a one-row manifest of
+    rows, messages rounded up, full messages and rows dropped.
+    """
+    lines, _, _, total = encoded_messages(read_students(spark, data_dir), k)
     path = output or work_dir(spark, "habit-messages")
     lines.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     written.orderBy("message_id").select("value").write.mode("overwrite").text(path + "-lines")
+    spark.range(1).select(*manifest(F.lit(total), k)).write.mode("overwrite").parquet(path + "-manifest")
     return written
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from scorecast.functions.split import is_train, split_label
@@ -24,7 +25,7 @@ from scorecast.layout import (
 )
 from scorecast.operators.encoding import FeatureLayout, build_layout, category_levels as level_table
 from scorecast.operators.regression import metric_columns
-from scorecast.operators.stats import FeatureStats, collect_stats, feature_statistics
+from scorecast.operators.stats import FeatureStats, collect_stats, feature_statistics, identity_stats
 from scorecast.operators.tablefit import linear_combination, table_moments
 from scorecast.session import work_dir
 from scorecast.sources.tables import read_students
@@ -83,14 +84,27 @@ def feature_stats_table(students: DataFrame, layout: FeatureLayout) -> DataFrame
     return feature_statistics(students, layout).select("position", "feature", "mean", "std", "n")
 
 
-def compute_feature_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compute_feature_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, identity_width: int | None = None
+) -> DataFrame:
     """Mean and guarded sample deviation of every encoded feature, written as a table.
 
     The table is written to ``output`` (a fresh work folder when not given) and read back, so
-    later jobs scale with exactly the stored statistics.
+    later jobs scale with exactly the stored statistics. An unreadable input fails the job,
+    unless ``identity_width`` asks for the identity fallback: mean 0 and deviation 1 at that
+    many positions.
     """
-    students = read_students(spark, data_dir)
-    stats = feature_stats_table(students, student_layout(students))
+    try:
+        students = read_students(spark, data_dir)
+        stats = feature_stats_table(students, student_layout(students))
+    except AnalysisException:
+        if identity_width is None:
+            raise
+        fallback = identity_stats(identity_width)
+        stats = spark.createDataFrame(
+            [(j, name, 0.0, 1.0, 0) for j, name in enumerate(fallback.names)],
+            "position int, feature string, mean double, std double, n bigint",
+        )
     path = output or work_dir(spark, "feature-stats")
     stats.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

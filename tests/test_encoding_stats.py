@@ -71,3 +71,14 @@ def test_unseen_level_encodes_to_zeros(spark, table):
 def test_layout_from_names_keeps_order_and_underscores():
     layout = layout_from_names(["major_Computer Science", "age", "part_time_job_Yes"], ["age"], ["major", "part_time_job"])
     assert layout.specs == (("major", "Computer Science"), ("age", None), ("part_time_job", "Yes"))
+
+
+def test_feature_stats_fail_on_unreadable_input_unless_fallback(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from scorecast.plans.students import compute_feature_stats
+
+    with pytest.raises(AnalysisException):
+        compute_feature_stats(spark, f"{scratch}/missing")
+    rows = compute_feature_stats(spark, f"{scratch}/missing", identity_width=3).orderBy("position").collect()
+    assert [(r.position, r.mean, r.std) for r in rows] == [(0, 0.0, 1.0), (1, 0.0, 1.0), (2, 0.0, 1.0)]
