@@ -157,28 +157,46 @@ def rejected(lines: DataFrame, width: int | Column = DEFAULT_WIDTH, keep: Sequen
     return outcomes.filter(F.col("reason").isNotNull()).select(*keep, "record_key", "reason", "raw")
 
 
-def parse_outcomes(lines: DataFrame, width: int | Column = DEFAULT_WIDTH) -> DataFrame:
+def parse_outcomes(lines: DataFrame, width: int | Column = DEFAULT_WIDTH, keep_empty_lines: bool = False) -> DataFrame:
     """Every record and every bad line in one pass, with ``reason`` and ``raw``.
 
     Records carry ``record_key``, ``features`` and ``label`` (when accepted) or the JSON text of
     the rejected record in ``raw``; a line that is not a JSON object gives one row with
-    ``reason`` bad_message, a null ``record_key`` and the line as ``raw``. The variant columns
-    are dropped, so the result can be cached or written as is.
+    ``reason`` bad_message, a null ``record_key`` and the line as ``raw``. With
+    ``keep_empty_lines``, an object line without members (``{}``) also gives one row, with
+    null ``record_key`` and ``reason``, so that every line has at least one row and
+    ``is_first_row_of_line`` counts lines. The variant columns are dropped, so the result can
+    be cached or written as is.
     """
     decoded = decode_lines(lines)
     exploded = decoded.select(
         *[c for c in decoded.columns if c != "_members"],
         F.posexplode_outer("_members").alias("position", "record_key", "_member"),
-    ).filter(~F.col("ok") | F.col("record_key").isNotNull())
+    )
+    if not keep_empty_lines:
+        exploded = exploded.filter(~F.col("ok") | F.col("record_key").isNotNull())
     records = extract_records(exploded, width)
     bad_line = ~F.col("ok")
-    out = records.withColumn("reason", F.when(bad_line, F.lit(BAD_MESSAGE)).otherwise(F.col("reason"))).withColumn(
+    no_member = F.col("record_key").isNull()
+    out = records.withColumn(
+        "reason", F.when(bad_line, F.lit(BAD_MESSAGE)).when(no_member, F.lit(None).cast("string")).otherwise(F.col("reason"))
+    ).withColumn(
         "raw",
         F.when(bad_line, F.col("value")).when(F.col("reason").isNotNull(), member_json(F.col("_member"))),
     )
     return out.drop("_member", "ok", "n_records", "value")
 
 
+def is_first_row_of_line(outcomes: DataFrame | None = None) -> Column:
+    """True on exactly one row per line of ``parse_outcomes(..., keep_empty_lines=True)``."""
+    return F.col("position").isNull() | (F.col("position") == 0)
+
+
+def is_record(outcomes: DataFrame | None = None) -> Column:
+    """True on rows that are members of object lines."""
+    return F.col("record_key").isNotNull()
+
+
 def zero_fill(records: DataFrame, width: int) -> DataFrame:
     """Replace each rejected record by ``width`` zeros and label 0.0, flagged ``zeroed``."""
     bad = F.col("reason").isNotNull()

@@ -121,37 +121,54 @@ def metrics_report(spark: SparkSession, data_dir: str, output: str | None = None
     return spark.read.parquet(path)
 
 
-def _line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = M.decode_lines(read_messages(spark, data_dir).withColumn("batch_start", batch_start(F.col("arrived_at"))))
-    return decoded.groupBy("batch_start").agg(
-        F.count("*").alias("n_lines"), F.count_if(~F.col("ok")).alias("n_bad_lines")
-    )
+def window_outcomes(lines: DataFrame, width: int) -> DataFrame:
+    """One parse of the lines: every record and bad line with its batch, plus one row per
+    member-less line, so that line and record counts come from the same pass."""
+    return M.parse_outcomes(lines.withColumn("batch_start", batch_start(F.col("arrived_at"))), width, keep_empty_lines=True)
+
+
+def accepted_record() -> F.Column:
+    """Accepted records among window outcomes (member-less lines have no record key)."""
+    return F.col("reason").isNull() & M.is_record()
 
 
-def _record_counts(records: DataFrame) -> DataFrame:
-    return records.groupBy("batch_start").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(F.col("reason").isNull()).alias("n_accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_bad_records"),
+def window_counts(outcomes: DataFrame) -> DataFrame:
+    """Per batch: lines, bad lines, records, accepted records and rejected lines plus records."""
+    return outcomes.groupBy("batch_start").agg(
+        F.count_if(M.is_first_row_of_line()).cast("bigint").alias("n_lines"),
+        F.count_if(F.col("reason") == M.BAD_MESSAGE).cast("bigint").alias("n_bad_lines"),
+        F.count_if(M.is_record()).cast("bigint").alias("n_records"),
+        F.count_if(accepted_record()).cast("bigint").alias("n_accepted"),
+        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("n_rejected"),
     )
 
 
-def batch_error_isolation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def batch_error_isolation(spark: SparkSession, data_dir: str, output: str | None = None, model_id: int = 1) -> DataFrame:
     """A status row for every batch with lines: 'ok', 'empty' (nothing to fit) or 'failed'.
 
     Each batch is solved independently and a failure is captured with its message, so one bad
-    batch never stops the others. The status table is written and read back.
+    batch never stops the others. The lines are parsed once into a work table that feeds both
+    the counts and the fits; the status table is written and read back.
     """
-    records = materialize(parsed_records(spark, data_dir), "batch-records")
-    fits = batch_fits(M.accepted(records)).select(F.timestamp_micros(GROUP_KEY).alias("batch_start"), "error")
-    counts = _line_counts(spark, data_dir).join(_record_counts(records), "batch_start", "left").join(fits, "batch_start", "left")
-    n = F.coalesce(F.col("n_accepted"), F.lit(0))
+    model = load_model(spark, data_dir, model_id)
+    outcomes = window_outcomes(read_messages(spark, data_dir), model.width)
+    outcomes = materialize(
+        outcomes.withColumn(
+            "features", F.when(accepted_record(), M.zscore_array(F.col("features"), model.means, model.stds))
+        ).drop("raw"),
+        "batch-outcomes",
+    )
+    fits = batch_fits(outcomes.filter(accepted_record())).select(
+        F.timestamp_micros(GROUP_KEY).alias("batch_start"), "error"
+    )
+    counts = window_counts(outcomes).join(fits, "batch_start", "left")
+    n = F.col("n_accepted")
     status = F.when(n == 0, "empty").when(F.col("error").isNotNull(), "failed").otherwise("ok")
     out = counts.select(
         "batch_start",
-        F.col("n_lines").cast("bigint"),
-        (F.col("n_bad_lines") + F.coalesce(F.col("n_bad_records"), F.lit(0))).cast("bigint").alias("n_rejected"),
-        n.cast("bigint").alias("n"),
+        "n_lines",
+        "n_rejected",
+        n.alias("n"),
         status.alias("status"),
         F.when(status == "failed", F.col("error")).alias("error"),
     )
@@ -162,13 +179,10 @@ def batch_error_isolation(spark: SparkSession, data_dir: str, output: str | None
 
 def empty_batch_metrics(spark: SparkSession, data_dir: str, width: int = M.DEFAULT_WIDTH) -> DataFrame:
     """Batches with lines but no accepted record, with the all-zero metrics of the empty guard."""
-    lines = read_messages(spark, data_dir).withColumn("batch_start", batch_start(F.col("arrived_at")))
-    accepted = M.accepted(M.parse_records(lines, width)).groupBy("batch_start").agg(F.count("*").alias("_n"))
-    counts = lines.groupBy("batch_start").agg(F.count("*").alias("n_lines"))
-    empty = counts.join(accepted, "batch_start", "left_anti")
+    counts = window_counts(window_outcomes(read_messages(spark, data_dir), width))
     zero = F.lit(0.0)
-    return empty.select(
-        "batch_start", F.col("n_lines").cast("bigint"), F.lit(0).cast("bigint").alias("n"),
+    return counts.filter(F.col("n_accepted") == 0).select(
+        "batch_start", "n_lines", F.lit(0).cast("bigint").alias("n"),
         zero.alias("rmse"), zero.alias("mse"), zero.alias("mae"), zero.alias("r2"),
     )
 
@@ -360,19 +374,11 @@ def batch_head(spark: SparkSession, data_dir: str, width: int = M.DEFAULT_WIDTH)
 
 def tumbling_batches(spark: SparkSession, data_dir: str, width: int = M.DEFAULT_WIDTH) -> DataFrame:
     """Lines, records and accepted records per 10-second window (windows with lines only)."""
-    lines = read_messages(spark, data_dir).withColumn("batch_start", batch_start(F.col("arrived_at")))
-    counts = _line_counts_from(lines)
-    recs = M.parse_records(lines, width).groupBy("batch_start").agg(
-        F.count("*").alias("n_records"), F.count_if(F.col("reason").isNull()).alias("n_accepted")
-    )
-    return counts.join(recs, "batch_start", "left").select(
+    counts = window_counts(window_outcomes(read_messages(spark, data_dir), width))
+    return counts.select(
         "batch_start",
         (F.col("batch_start") + F.expr("INTERVAL 10 SECONDS")).alias("batch_end"),
-        F.col("n_lines").cast("bigint"),
-        F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint").alias("n_records"),
-        F.coalesce(F.col("n_accepted"), F.lit(0)).cast("bigint").alias("n_accepted"),
+        "n_lines",
+        "n_records",
+        "n_accepted",
     )
-
-
-def _line_counts_from(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("batch_start").agg(F.count("*").alias("n_lines"))

@@ -110,30 +110,27 @@ def message_width_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str, width: int = M.DEFAULT_WIDTH) -> DataFrame:
-    """Per producer run: lines, repeats, bad lines, records, and accepted/rejected counts by reason."""
-    decoded = M.decode_lines(read_messages(spark, data_dir))
-    lines = decoded.groupBy("run_id").agg(
-        F.count("*").alias("n_lines"),
-        (F.count("*") - F.count_distinct("seq")).alias("n_repeats"),
-        F.count_if(~F.col("ok")).alias("n_bad_lines"),
-    )
-    records = M.extract_records(M.explode_members(decoded), width)
-    counts = records.groupBy("run_id").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(F.col("reason").isNull()).alias("n_accepted"),
+    """Per producer run: lines, repeats, bad lines, records, and accepted/rejected counts by reason.
+
+    Line and record counts come from one parse of the lines.
+    """
+    outcomes = M.parse_outcomes(read_messages(spark, data_dir), width, keep_empty_lines=True)
+    first = M.is_first_row_of_line()
+    record = M.is_record()
+    counts = outcomes.groupBy("run_id").agg(
+        F.count_if(first).alias("n_lines"),
+        (F.count_if(first) - F.count_distinct("seq")).alias("n_repeats"),
+        F.count_if(F.col("reason") == M.BAD_MESSAGE).alias("n_bad_lines"),
+        F.count_if(record).alias("n_records"),
+        F.count_if(record & F.col("reason").isNull()).alias("n_accepted"),
         *[F.count_if(F.col("reason") == r).alias(r) for r in M.RECORD_REASONS],
     )
     runs = read_feed_runs(spark, data_dir).select("run_id", "feed", normalized_split(F.col("split")).alias("split"))
-    out = lines.join(counts, "run_id", "left").join(runs, "run_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
+    return counts.join(runs, "run_id", "left").select(
         "run_id",
         "feed",
         "split",
-        F.col("n_lines").cast("bigint"),
-        F.col("n_repeats").cast("bigint"),
-        F.col("n_bad_lines").cast("bigint"),
-        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ("n_records", "n_accepted", *M.RECORD_REASONS)],
+        *[F.col(c).cast("bigint").alias(c) for c in ("n_lines", "n_repeats", "n_bad_lines", "n_records", "n_accepted", *M.RECORD_REASONS)],
     )
 
 

@@ -24,7 +24,7 @@ from scorecast.operators import messages as M
 from scorecast.operators.models import dot_literal, load_model
 from scorecast.operators.regression import GROUP_KEY, fit_groups, metric_columns, predict
 from scorecast.operators.timeline import batch_start, running_totals
-from scorecast.plans.batches import number_windows
+from scorecast.plans.batches import number_windows, window_counts, window_outcomes
 from scorecast.plans.messages import normalized_split
 from scorecast.session import work_dir
 from scorecast.sources.tables import read_feed_runs
@@ -337,16 +337,7 @@ def tumbling_batches_stream(
     out = _output(spark, output, "stream-windows")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        windowed = batch.withColumn("batch_start", batch_start(F.col("arrived_at")))
-        lines = windowed.groupBy("batch_start").agg(F.count("*").alias("n_lines"))
-        recs = M.parse_records(windowed, width).groupBy("batch_start").agg(
-            F.count("*").alias("n_records"), F.count_if(F.col("reason").isNull()).alias("n_accepted")
-        )
-        counts = lines.join(recs, "batch_start", "left").select(
-            "batch_start", F.col("n_lines").cast("bigint"),
-            F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
-            F.coalesce("n_accepted", F.lit(0)).cast("bigint").alias("n_accepted"),
-        )
+        counts = window_counts(window_outcomes(batch, width)).select("batch_start", "n_lines", "n_records", "n_accepted")
         write_batch(counts, out, "counts", batch_id)
 
     run_batches(read_message_stream(spark, landing or message_landing(data_dir)), process, f"{out}/_checkpoint")
