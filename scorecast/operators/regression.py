@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from scorecast.functions.scaling import dot
 from scorecast.operators.solver import fit_from_raw_sums, fit_from_rows
+from scorecast.session import ship_library
 
 GROUP_KEY = "_gk"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -152,6 +153,7 @@ def _solve_moments_fn(reg_param: float, elastic_net_param: float):
 
 def fit_large_groups(records: DataFrame, reg_param: float, elastic_net_param: float) -> DataFrame:
     """Fit groups of any size from moments combined across tasks (``_gk``, features, label)."""
+    ship_library(records.sparkSession)
     partial = records.select(GROUP_KEY, "features", "label").mapInArrow(
         _partial_moments, f"{GROUP_KEY} long, m array<double>"
     )
@@ -167,6 +169,7 @@ def fit_large_groups(records: DataFrame, reg_param: float, elastic_net_param: fl
 
 def fit_small_groups(records: DataFrame, reg_param: float, elastic_net_param: float) -> DataFrame:
     """Fit each group in one task from its rows; for groups known to be small."""
+    ship_library(records.sparkSession)
     return (
         records.select(GROUP_KEY, "features", "label")
         .groupBy(GROUP_KEY)

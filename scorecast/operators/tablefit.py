@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from scorecast.operators.regression import GROUP_KEY, _partial_moments
 from scorecast.operators.solver import fit_from_raw_sums
+from scorecast.session import ship_library
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,7 @@ class TableMoments:
 
 def table_moments(data: DataFrame, width: int) -> TableMoments:
     """Raw moments of (features, label) rows over the whole frame."""
+    ship_library(data.sparkSession)
     partial = data.select(F.lit(0).cast("long").alias(GROUP_KEY), "features", "label").mapInArrow(
         _partial_moments, f"{GROUP_KEY} long, m array<double>"
     )

@@ -28,6 +28,7 @@ from scorecast.operators.models import load_model
 from scorecast.operators.regression import GROUP_KEY, _matrix, metric_columns
 from scorecast.operators.solver import fit_from_rows
 from scorecast.plans.batches import training_records
+from scorecast.session import ship_library
 from scorecast.sources.tables import read_messages
 
 FeatureTransform = Callable[[Column], Column]
@@ -38,6 +39,7 @@ def apply_transforms(records: DataFrame, transforms: Sequence[FeatureTransform],
 
     An empty list leaves the records as they are.
     """
+    ship_library(records.sparkSession)
     col = F.col(features_col)
     for t in transforms:
         col = t(col)
@@ -98,6 +100,7 @@ _SCORED = pa.schema([(GROUP_KEY, pa.int64()), ("label", pa.float64()), ("predict
 
 def score_per_group(records: DataFrame, make_estimator: Callable[[], Estimator]) -> DataFrame:
     """Fit a fresh estimator on each ``_gk`` group and return its in-sample predictions."""
+    ship_library(records.sparkSession)
 
     def fit_and_score(table: pa.Table) -> pa.Table:
         n = table.num_rows

@@ -79,3 +79,37 @@ def materialize(df, label: str):
     path = work_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Operators that run Python on executors (grouped Arrow fits, partial moments, user
+    transforms, stateful dedupe) call this first. The package is zipped once per application
+    into the checkpoint root and added with ``addPyFile``. When that root is not a local path,
+    the package is expected to be installed on the cluster already.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local or not os.path.isdir(local):
+        _SHIPPED.add(sc.applicationId)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local, f"_library-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -26,7 +26,7 @@ from scorecast.operators.regression import GROUP_KEY, fit_groups, metric_columns
 from scorecast.operators.timeline import batch_start, running_totals
 from scorecast.plans.batches import number_windows, window_counts, window_outcomes
 from scorecast.plans.messages import normalized_split
-from scorecast.session import work_dir
+from scorecast.session import ship_library, work_dir
 from scorecast.sources.tables import read_feed_runs
 from scorecast.streaming.runner import latest_rows, message_landing, read_batches, read_message_stream, run_batches, write_batch
 
@@ -127,6 +127,7 @@ def stream_dedupe_resends(
     the watermark on arrival time passes it by the horizon, so state stays bounded.
     """
     out = _output(spark, output, "deduped-stream")
+    ship_library(spark)
     lines = read_message_stream(spark, landing or message_landing(data_dir)).withWatermark(
         "arrived_at", f"{horizon_seconds} seconds"
     )
