@@ -51,3 +51,17 @@ def test_metric_values_and_constant_label(spark):
     assert row.rmse == pytest.approx(1.732051, abs=1e-6) and row.r2 == pytest.approx(-0.125)
     const = spark.createDataFrame([(5.0, 4.0), (5.0, 6.0)], "label double, prediction double")
     assert const.agg(*metric_columns(F.col("label"), F.col("prediction"))).first().r2 is None
+
+
+def test_per_run_fits_agree_across_group_paths(spark, sf0001):
+    from scorecast.plans.batches import train_per_run
+
+    # A cap of 20 rows sends every sizeable run through the moment-combining path.
+    small = {r.run_id: r for r in train_per_run(spark, sf0001).collect()}
+    large = {r.run_id: r for r in train_per_run(spark, sf0001, max_group_rows=20).collect()}
+    assert small.keys() == large.keys()
+    for run_id, a in small.items():
+        b = large[run_id]
+        assert a.n == b.n
+        assert np.allclose(a.coefficients, b.coefficients, atol=1e-6)
+        assert a.rmse == pytest.approx(b.rmse, abs=1e-6)
