@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecast.llm.columns import SPACES, free_names, hex_sha256, lower_ascii
+from scorecast.session import materialize
 from scorecast.sources.tables import read_table
 
 #: DuckDB SQL for the result of ``repeated_lines``.
@@ -52,7 +53,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1)
     hashes = F.transform(keyed, lambda k: F.when(F.char_length(k) >= min_chars, F.xxhash64(k)))
     exploded = docs.select("doc_id", F.xxhash64("text").alias(text_hash), F.posexplode(hashes).alias(position, key_hash)).filter(F.col(key_hash).isNotNull())
     owner = F.struct("doc_id")  # a struct is never null, so rows without an id count as one document
-    frequent = exploded.groupBy(key_hash).agg(F.count_distinct(owner).alias("n")).filter(F.col("n") >= min_docs).select(key_hash)
+    counts = exploded.groupBy(key_hash).agg(F.count_distinct(owner).alias("n"))
+    # Written first, so that the join knows its size and can split the rows of a hot line.
+    frequent = materialize(counts.filter(F.col("n") >= min_docs).select(key_hash), "frequent-lines")
     losses = (
         exploded.join(frequent, key_hash, "left_semi")
         .groupBy(F.col("doc_id").alias("loser"), F.col(text_hash).alias("loser_hash"))
