@@ -3,7 +3,9 @@
 Every document of a source is expected to be taken equally often: its source's target size over
 its source's size. Adding these expectations up along the source and starting from one random
 offset, a document is taken once for each whole number its interval crosses. Documents are laid
-out by size, so long and short ones are taken alike and the words taken stay near the target.
+out by size, so long and short ones are taken alike and the words taken stay near the target. In a
+small source a single long document can still matter, so of several evenly spaced offsets from a
+random start the one whose words come nearest to the target is used.
 
 The running sum needs no task that holds a whole source: documents are counted in small cells
 (source, size class, hash), the counts are added up over the cells, and documents are numbered
@@ -14,12 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecast.llm.columns import WORD_PATTERN, free_names
+from scorecast.session import materialize
 from scorecast.sources.tables import read_table
 
+#: Evenly spaced offsets to choose from.
+OFFSETS = 16
 #: Cells of one size class of a source. 100 million documents of a class make cells of 1.5 million.
 CELLS = 64
 
@@ -61,7 +66,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     sized = docs.select(*own, F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size"))
     sized = sized.withColumn(size_class, F.floor(F.log2(F.col("size") + 1) * 4).cast("int")).withColumn(cell, F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(CELLS)).cast("int"))
 
-    cells = sized.groupBy(F.col("source"), F.col(size_class), F.col(cell)).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
+    cells = materialize(sized.groupBy(F.col("source"), F.col(size_class), F.col(cell)).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "mix-cells")
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     earlier = Window.partitionBy("source").orderBy(size_class, cell).rowsBetween(Window.unboundedPreceding, -1)
     starts = cells.withColumn(first, F.coalesce(F.sum("n").over(earlier), F.lit(0)))
@@ -74,11 +79,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     within = Window.partitionBy("source", size_class, cell).orderBy("size", "doc_id", identity)
     numbered = sized.withColumn(rank, F.row_number().over(within))
     same_cell = F.col("source").eqNullSafe(F.col("at_source")) & (F.col(size_class) == F.col("at_class")) & (F.col(cell) == F.col("at_cell"))
-    # A multiple of 2 ** -20, so adding it to a whole number of copies is exact.
-    offset = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) + 0.5) / float(1 << 20)
+    in_place = numbered.join(placed, same_cell)
     upto = F.col(first) + F.col(rank)
-    copies = F.floor(upto * F.col(rate) + offset) - F.floor((upto - 1) * F.col(rate) + offset)
-    return numbered.join(placed, same_cell).select(*own, "size", "source_size", "target", copies.cast("int").alias("copies"))
+
+    def copies(offset: Column) -> Column:
+        return F.floor(upto * F.col(rate) + offset) - F.floor((upto - 1) * F.col(rate) + offset)
+
+    # Multiples of 2 ** -20, so adding one to a whole number of copies is exact.
+    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit((1 << 20) // OFFSETS)) / float(1 << 20)
+    offsets = [start + k / OFFSETS for k in range(OFFSETS)]
+    sums = in_place.groupBy("source").agg(F.first("target").alias("aim"), *[F.sum(F.col("size") * copies(o)).alias(f"words_{k}") for k, o in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"words_{k}") - F.col("aim")).alias("off"), F.lit(k).alias("k")) for k in range(OFFSETS)]))["k"]
+    choice = materialize(sums.select(F.col("source").alias("chosen_for"), nearest.alias("choice")), "mix-offsets")
+    placed = placed.join(choice, F.col("at_source").eqNullSafe(F.col("chosen_for"))).drop("chosen_for")
+    taken = copies(start + F.col("choice") / float(OFFSETS)).cast("int").alias("copies")
+    return numbered.join(placed, same_cell).select(*own, "size", "source_size", "target", taken)
 
 
 def repeat_rows(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
