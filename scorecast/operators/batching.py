@@ -3,8 +3,10 @@
 The producer numbers rows in a total order and cuts them into messages of k records,
 dropping the incomplete remainder. A global row number with a single-partition window would
 put the whole table in one task; instead rows are range-partitioned on the order keys, sorted
-within each partition, and numbered as (rows in earlier partitions) + (position in the
-partition). Only the per-partition counts (one number per partition) reach the driver.
+within each partition, written once with their partition and position, and numbered as (rows in
+earlier partitions) + (position in the partition). Spark samples new range limits whenever the
+partitioning runs, so counts and positions must come from the one stored run. Only the
+per-partition counts (one number per partition) reach the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorecast.session import materialize
+
 _LOW_33_BITS = (1 << 33) - 1
 
 
@@ -28,12 +32,13 @@ def ordered_index(df: DataFrame, order: Sequence[Column], num_partitions: int |
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order) + [F.col("_tie").asc()]
-    ranged = (
+    ranged = materialize(
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_mid"), 33).cast("int"))
+        .withColumn("_pid", F.shiftright(F.col("_mid"), 33).cast("int")),
+        "ordered-rows",
     )
     counts = {r["_pid"]: r["count"] for r in ranged.groupBy("_pid").count().collect()}
     offsets, total = [], 0

@@ -38,3 +38,17 @@ def test_fixed_size_groups_drop_remainder(spark):
         counts[r.message_id] = counts.get(r.message_id, 0) + 1
         assert r.record_key == r.id % 10 and r.message_id == r.id // 10
     assert counts == {0: 10, 1: 10}
+
+
+def test_every_row_number_comes_once_beyond_the_range_sample(spark):
+    df = spark.range(300_000).withColumn("k", F.xxhash64("id"))
+    got = ordered_index(df, [F.col("k").asc()], num_partitions=16)
+    row = got.agg(F.count("*").alias("n"), F.count_distinct("ix").alias("d"), F.min("ix").alias("a"), F.max("ix").alias("b")).first()
+    assert tuple(row) == (300_000, 300_000, 0, 299_999)
+
+
+def test_all_full_messages_hold_k_rows(spark, data_root):
+    from scorecast.plans.producer import fixed_size_messages
+
+    sizes = fixed_size_messages(spark, f"{data_root}/sf0.1").groupBy("message_id").count()
+    assert [tuple(r) for r in sizes.groupBy("count").agg(F.count("*")).collect()] == [(10, 409)]
