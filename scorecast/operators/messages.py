@@ -69,6 +69,10 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+def _has_java_suffix(text: Column) -> Column:
+    return text.rlike(r"(?i)([0-9.][df]|0x.*)\s*$")
+
+
 def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns``, each evaluated once per row.
 
@@ -97,6 +101,7 @@ def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) ->
     """
     rec = F.expr("try_variant_get(_member, '$', 'map<string,variant>')")
     out = computed_once(members, {"_rec": rec})
+    quoted_suffix = F.coalesce(F.col("value").rlike(r"[0-9.][dDfF]\s*\""), F.lit(False)) if "value" in members.columns else F.lit(False)
     keys = F.filter(F.map_keys(F.col("_rec")), lambda k: k.startswith(FEATURE_PREFIX))
     d = F.size(keys).cast("int")
     # General path: look every feature-i key up in the record's map.
@@ -105,7 +110,11 @@ def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) ->
         lambda _, i: F.try_element_at(F.col("_rec"), F.concat(F.lit(FEATURE_PREFIX), i.cast("string"))),
     )
     # Numbers, quoted numbers and true/false (1.0/0.0) cast to double; anything else is null.
-    slow_vals = F.transform(raw, lambda x: F.call_function("try_variant_get", x, F.lit("$"), F.lit("double")))
+    # A text such as "5d" is a number to Java but not to a reader of JSON.
+    slow_vals = F.transform(
+        raw,
+        lambda x: F.when(~_has_java_suffix(F.call_function("try_variant_get", x, F.lit("$"), F.lit("string"))), F.call_function("try_variant_get", x, F.lit("$"), F.lit("double"))),
+    )
     slow_label = F.expr("try_variant_get(try_element_at(_rec, 'label'), '$', 'string')")
     if isinstance(width, Column):
         out = computed_once(out, {"d": d})
@@ -114,7 +123,7 @@ def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) ->
     else:
         fast = F.expr(f"try_variant_get(_member, '$', '{_struct_type(int(width))}')")
         out = computed_once(out, {"d": d, "_w": F.lit(int(width))})
-        out = computed_once(out, {"_fast": F.when(F.col("d") == F.col("_w"), fast)})
+        out = computed_once(out, {"_fast": F.when((F.col("d") == F.col("_w")) & ~quoted_suffix, fast)})
         fast_vals = [F.col("_fast").getField(f"{FEATURE_PREFIX}{j}") for j in range(int(width))]
         fast_ok = F.col("_fast").isNotNull()
         for v in fast_vals:
@@ -128,12 +137,12 @@ def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) ->
             },
         )
         out = computed_once(out, {"_feature_ok": F.col("_fast_ok") | F.forall(F.col("_vals"), _finite)})
-    label_value = F.col("_label_text").try_cast("double")
+    label_value = F.when(~_has_java_suffix(F.col("_label_text")), F.col("_label_text").try_cast("double"))
     reason = (
         F.when(F.col("_rec").isNull(), F.lit(BAD_RECORD))
         .when(~F.col("_feature_ok"), F.lit(BAD_FEATURE))
         .when(F.col("d") != F.col("_w"), F.lit(BAD_WIDTH))
-        .when(~_finite(label_value) | F.col("_label_text").isin("true", "false"), F.lit(BAD_LABEL))
+        .when(~F.coalesce(_finite(label_value), F.lit(False)) | F.col("_label_text").isin("true", "false"), F.lit(BAD_LABEL))
     )
     out = computed_once(out, {"reason": reason, "_label_value": label_value})
     accepted = F.col("reason").isNull()

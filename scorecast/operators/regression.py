@@ -229,6 +229,13 @@ def metric_columns(label: Column, prediction: Column, suffix: str = "", where: C
     ]
 
 
+def variance_of_sums(n: Column, total: Column, squares: Column) -> Column:
+    """Population variance from a count, a sum and a sum of squares; 0 if it is within their rounding error."""
+    mean_square = squares / n
+    variance = mean_square - (total / n) * (total / n)
+    return F.when(variance > 1e-12 * mean_square, variance).otherwise(0.0)
+
+
 def zero_when_empty(df: DataFrame) -> DataFrame:
     """Metrics of an empty evaluation are reported as 0.0, as the training guard returns."""
     out = df

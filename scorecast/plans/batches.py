@@ -18,7 +18,7 @@ from scorecast.functions.formatting import two_decimals
 from scorecast.layout import DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM
 from scorecast.operators import messages as M
 from scorecast.operators.models import dot_literal, load_model
-from scorecast.operators.regression import GROUP_KEY, DEFAULT_MAX_GROUP_ROWS, fit_groups, metric_columns, predict
+from scorecast.operators.regression import GROUP_KEY, DEFAULT_MAX_GROUP_ROWS, fit_groups, metric_columns, predict, variance_of_sums
 from scorecast.operators.timeline import all_windows, batch_start, latest_before, ordinal_from, running_totals
 from scorecast.plans.messages import normalized_split
 from scorecast.session import materialize, work_dir
@@ -274,7 +274,7 @@ def running_metrics(spark: SparkSession, data_dir: str, model_id: int = 1) -> Da
     )
     run = running_totals(filled, "batch_start", list(sums), prefix="c_").filter(F.col("is_test") == 1)
     pooled_mse = F.col("c_sse") / F.col("c_n")
-    pooled_var = F.col("c_syy") / F.col("c_n") - (F.col("c_sy") / F.col("c_n")) ** 2
+    pooled_var = variance_of_sums(F.col("c_n"), F.col("c_sy"), F.col("c_syy"))
     legacy_den = F.greatest(F.col("c_n_train"), F.lit(1))
     return run.select(
         "batch_start",

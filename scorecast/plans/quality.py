@@ -35,10 +35,10 @@ def validation_reasons(
     out_of_range = F.lit(False)
     for c in PERCENT_COLUMNS:
         x = F.col(c).cast("double")
-        out_of_range = out_of_range | (x < 0) | (x > 100)
+        out_of_range = out_of_range | (~F.isnan(x) & ((x < 0) | (x > 100)))
     for c in HOURS_COLUMNS:
         x = F.col(c).cast("double")
-        out_of_range = out_of_range | (x < 0) | (x > 24)
+        out_of_range = out_of_range | (~F.isnan(x) & ((x < 0) | (x > 24)))
     unknown = F.lit(False)
     for c in category_columns:
         allowed = levels.get(c, ())

@@ -45,7 +45,7 @@ def split_fields(text: Column) -> Column:
 
 
 def is_number_text(text: Column) -> Column:
-    return text.try_cast("double").isNotNull()
+    return text.try_cast("double").isNotNull() & ~text.rlike(r"(?i)([0-9.][df]|0x.*)\s*$")
 
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from scorecast.layout import DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM
 from scorecast.operators import messages as M
 from scorecast.operators.models import dot_literal, load_model
-from scorecast.operators.regression import GROUP_KEY, fit_groups, metric_columns, predict
+from scorecast.operators.regression import GROUP_KEY, fit_groups, metric_columns, predict, variance_of_sums
 from scorecast.operators.timeline import batch_start, running_totals
 from scorecast.plans.batches import number_windows, window_counts, window_outcomes
 from scorecast.plans.messages import normalized_split
@@ -100,11 +100,10 @@ def _dedupe_within(horizon_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("arrived_at", kind="stable")
-        micros = pdf["arrived_at"].astype("datetime64[us]").astype("int64").to_numpy()
+        pdf = pd.concat(list(frames), ignore_index=True).sort_values("arrived_us", kind="stable")
         kept_at = state.get[0] if state.exists else None
         keep = []
-        for t in micros:
+        for t in pdf["arrived_us"]:
             if kept_at is not None and t - kept_at <= horizon_us:
                 keep.append(False)
             else:
@@ -118,19 +117,21 @@ def _dedupe_within(horizon_us: int):
 
 
 def stream_dedupe_resends(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, horizon_seconds: int = 60
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, horizon_seconds: int = 60,
+    lateness_seconds: int = 86_400,
 ) -> DataFrame:
     """Resent copies dropped from the live stream: a line is dropped when a kept line with the
     same run and sequence number arrived at most ``horizon_seconds`` earlier.
 
     The state per (run_id, seq) is the arrival time of the last kept copy, and is dropped once
-    the watermark on arrival time passes it by the horizon, so state stays bounded.
+    the watermark on arrival time passes it by the horizon, so state stays bounded. Lines may be
+    read up to ``lateness_seconds`` of arrival time after newer ones, as when files land out of order.
     """
     out = _output(spark, output, "deduped-stream")
     ship_library(spark)
     lines = read_message_stream(spark, landing or message_landing(data_dir)).withWatermark(
-        "arrived_at", f"{horizon_seconds} seconds"
-    )
+        "arrived_at", f"{lateness_seconds} seconds"
+    ).withColumn("arrived_us", F.unix_micros("arrived_at"))
     kept = lines.groupBy("run_id", "seq").applyInPandasWithState(
         _dedupe_within(horizon_seconds * 1_000_000),
         _DEDUP_OUT,
@@ -285,7 +286,7 @@ def stream_predict_running_metrics(
     )
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     mse = F.col("sse") / F.col("n")
-    var = F.col("syy") / F.col("n") - (F.col("sy") / F.col("n")) ** 2
+    var = variance_of_sums(F.col("n"), F.col("sy"), F.col("syy"))
     empty = n == 0
     per = windows.select(
         "ordinal",

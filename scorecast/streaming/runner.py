@@ -71,7 +71,7 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructTyp
         return spark.read.parquet(path)
     except Exception as exc:  # no micro-batch has written this table yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema.add("batch_id", T.IntegerType()))
+            return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
         raise
 
 

@@ -72,3 +72,19 @@ def test_validation_reasons(spark, sf0001):
         "D": ["missing_value", "out_of_range"],
     }
     assert not math.isnan(clean["age"])
+
+
+def test_a_missing_number_is_not_out_of_range(spark, sf0001):
+    row = spark.read.parquet(f"{sf0001}/student_habits.parquet").withColumn("sleep_hours", F.lit(float("nan"))).limit(5)
+    for r in row.select(quality.validation_reasons(row.withColumn("attendance_percentage", F.lit(50.0))).alias("reasons"), "attendance_percentage").collect():
+        if 0 <= (r.attendance_percentage or 0) <= 100:
+            assert "missing_value" in r.reasons and "out_of_range" not in r.reasons
+
+
+def test_equal_labels_have_no_variance(spark):
+    from scorecast.operators.regression import variance_of_sums
+
+    labels = spark.createDataFrame([("same", 63.7)] * 5 + [("near", 63.7), ("near", 63.8)], "g string, y double")
+    sums = labels.groupBy("g").agg(F.count("y").alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("q"))
+    got = {r.g: r.v for r in sums.select("g", variance_of_sums(F.col("n"), F.col("s"), F.col("q")).alias("v")).collect()}
+    assert got["same"] == 0.0 and abs(got["near"] - 0.0025) < 1e-9

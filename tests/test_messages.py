@@ -26,6 +26,8 @@ CASES = [
     ('{"0":{"label":1.0}}', [("0", None, None, "bad_width")]),
     ('{"0":{"feature-0":1,"feature-1":2,"label":NaN}}', [("0", None, None, "bad_label")]),
     ('{"0":"text"}', [("0", None, None, "bad_record")]),
+    ('{"0":{"feature-0":"5d","feature-1":2,"label":1.0}}', [("0", None, None, "bad_feature")]),
+    ('{"0":{"feature-0":1,"feature-1":2,"label":"7f"}}', [("0", None, None, "bad_label")]),
 ]
 
 
