@@ -134,6 +134,27 @@ def feed_quality_report(spark: SparkSession, data_dir: str, width: int = M.DEFAU
     )
 
 
+def run_split_record_counts(spark: SparkSession, data_dir: str, width: int = M.DEFAULT_WIDTH) -> DataFrame:
+    """Lines, accepted records and rejected records of train, test and unknown runs, always three rows.
+
+    A run whose flag is neither train nor test, or that is not in the run table, is unknown.
+    """
+    outcomes = M.parse_outcomes(read_messages(spark, data_dir), width, keep_empty_lines=True)
+    record, accepted = M.is_record(), F.col("reason").isNull()
+    counts = outcomes.groupBy("run_id").agg(
+        F.count_if(M.is_first_row_of_line()).alias("n_lines"),
+        F.count_if(record & accepted).alias("n_accepted"),
+        F.count_if(record & ~accepted).alias("n_rejected"),
+    )
+    flag = F.lower(F.trim("split"))
+    runs = read_feed_runs(spark, data_dir).select("run_id", F.when(flag.isin("train", "test"), flag).alias("known"))
+    by_split = counts.join(runs, "run_id", "left").groupBy(F.coalesce("known", F.lit("unknown")).alias("split")).agg(
+        *[F.sum(c).alias(c) for c in ("n_lines", "n_accepted", "n_rejected")]
+    )
+    splits = spark.range(1).select(F.explode(F.array(*map(F.lit, ("train", "test", "unknown")))).alias("split"))
+    return splits.join(by_split, "split", "left").fillna(0)
+
+
 def sequence_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence numbers missing from each producer run; repeats are not gaps."""
     per_run = read_messages(spark, data_dir).groupBy("run_id").agg(

@@ -82,3 +82,14 @@ def test_decode_counts_members(lines):
     assert rows[0].ok and rows[0].n_records == 2
     assert rows[10].ok and rows[10].n_records == 0
     assert not rows[7].ok and rows[7].n_records is None
+
+
+def test_split_counts_add_up_to_the_table(spark, sf0001):
+    from scorecast.plans.messages import run_split_record_counts
+
+    rows = {r.split: r for r in run_split_record_counts(spark, sf0001).collect()}
+    lines = spark.read.parquet(f"{sf0001}/habit_messages.parquet")
+    members = M.explode_members(M.decode_lines(lines)).count()
+    assert set(rows) == {"train", "test", "unknown"}
+    assert sum(r.n_lines for r in rows.values()) == lines.count()
+    assert sum(r.n_accepted + r.n_rejected for r in rows.values()) == members
