@@ -108,7 +108,7 @@ def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[
 
 
 def _group_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of set ids that agree on a part, as a chain through the sets of each part."""
+    """Pairs of set ids that agree on a part, each with the smallest set of its part."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds, seen = SizeBounds(percent), set()
@@ -122,8 +122,8 @@ def _group_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.record_batch({"part": np.concatenate(keys).view(np.int64), "set_id": np.concatenate(owners)})
 
     parts = docs.select("text").mapInArrow(hashes, "part bigint, set_id bigint")
-    before = F.lag("set_id").over(Window.partitionBy("part").orderBy("set_id"))
-    return parts.withColumn("b", before).filter("b <> set_id").select(F.col("set_id").alias("a"), "b").distinct()
+    least = F.min("set_id").over(Window.partitionBy("part").orderBy("set_id"))  # running, so no part is held whole
+    return parts.withColumn("b", least).filter("b <> set_id").select(F.col("set_id").alias("a"), "b").distinct()
 
 
 def _multiply(table: pa.Table, percent: int) -> pa.Table:
