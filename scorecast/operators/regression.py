@@ -1,14 +1,8 @@
 """Grouped elastic-net fits, scoring and regression metrics as Spark jobs.
 
-A fit needs the rows of a group together only through their second moments. Groups are
-routed by size:
-
-* Groups with at most ``max_group_rows`` rows are shuffled to one task each and solved there
-  from their rows (``applyInArrow``), which is cheapest for the many small 10-second batches.
-* Larger groups (a hot producer run, a whole table) never meet in one task. Each task sums
-  the raw moments of its slice of the group in Arrow batches (``mapInArrow``); the sums are
-  combined by a keyed aggregation over moment positions and the small dense problem is then
-  solved in an executor.
+A fit needs the rows of a group only through their second moments. Each task adds up the moments
+of the groups it meets; a group's partial sums then stream into one small solve. A hot group costs
+that solve one row per task, so groups of every size take the same path.
 
 Scoring joins the fitted coefficients back to the rows on the group key and takes a dot
 product; metrics are ordinary partial aggregations, so a hot group costs one partial row per
@@ -17,6 +11,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,11 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecast.functions.scaling import dot
-from scorecast.operators.solver import fit_from_raw_sums, fit_from_rows
-from scorecast.session import ship_library
-
-GROUP_KEY = "_gk"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+from scorecast.operators.moments import GROUP_KEY, partial_moments, total
 
 FIT_SCHEMA = T.StructType(
     [
@@ -61,141 +53,19 @@ def _guarded_fit(fit, *args) -> tuple[float | None, list[float] | None, str | No
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
-def _matrix(col: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
-    arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
-    values = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return values.reshape(n, -1) if n else np.zeros((0, 0))
-
-
-def _fit_rows_fn(reg_param: float, elastic_net_param: float):
-    def fit(table: pa.Table) -> pa.Table:
-        n = table.num_rows
-        key = table.column(GROUP_KEY)[0].as_py()
-        X = _matrix(table.column("features"), n)
-        y = table.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-        intercept, w, error = _guarded_fit(fit_from_rows, X, y, reg_param, elastic_net_param)
-        return pa.table(
-            [
-                pa.array([key], pa.int64()),
-                pa.array([n], pa.int64()),
-                pa.array([intercept], pa.float64()),
-                pa.array([w], pa.list_(pa.float64())),
-                pa.array([error], pa.string()),
-            ],
-            schema=_ARROW_FIT_SCHEMA,
-        )
-
-    return fit
-
-
-def _partial_moments(batches):
-    """Per Arrow batch and group: n, sum y, sum y^2, sum x, sum x*y and the upper triangle of X'X."""
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        keys = batch.column(GROUP_KEY).to_numpy(zero_copy_only=False)
-        X = _matrix(batch.column("features"), n)
-        y = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-        p = X.shape[1]
-        iu = np.triu_indices(p)
-        order = np.argsort(keys, kind="stable")
-        keys, X, y = keys[order], X[order], y[order]
-        uniq, starts = np.unique(keys, return_index=True)
-        ends = np.append(starts[1:], n)
-        rows = []
-        for s, e in zip(starts, ends):
-            Xi, yi = X[s:e], y[s:e]
-            rows.append(np.concatenate([[e - s, yi.sum(), yi @ yi], Xi.sum(axis=0), Xi.T @ yi, (Xi.T @ Xi)[iu]]))
-        moments = np.vstack(rows)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(uniq, pa.int64()), pa.array(list(moments), pa.list_(pa.float64()))], names=[GROUP_KEY, "m"]
-        )
-
-
-def _solve_moments_fn(reg_param: float, elastic_net_param: float):
-    def solve(batches):
-        for batch in batches:
-            keys = batch.column(GROUP_KEY).to_pylist()
-            ms = batch.column("m").to_pylist()
-            out_n, out_b, out_w, out_e = [], [], [], []
-            for m in ms:
-                m = np.asarray(m, dtype=np.float64)
-                # len(m) = 3 + 2p + p(p+1)/2
-                p = int(round((-5 + np.sqrt(25 + 8 * (len(m) - 3))) / 2))
-                n = m[0]
-                sum_y, sum_yy = m[1], m[2]
-                sum_x = m[3 : 3 + p]
-                sum_xy = m[3 + p : 3 + 2 * p]
-                sxx = np.zeros((p, p))
-                sxx[np.triu_indices(p)] = m[3 + 2 * p :]
-                sxx = sxx + np.triu(sxx, 1).T
-                intercept, w, error = _guarded_fit(
-                    fit_from_raw_sums, n, sum_x, sum_y, sxx, sum_xy, sum_yy, reg_param, elastic_net_param
-                )
-                out_n.append(int(n))
-                out_b.append(intercept)
-                out_w.append(w)
-                out_e.append(error)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(keys, pa.int64()),
-                    pa.array(out_n, pa.int64()),
-                    pa.array(out_b, pa.float64()),
-                    pa.array(out_w, pa.list_(pa.float64())),
-                    pa.array(out_e, pa.string()),
-                ],
-                schema=_ARROW_FIT_SCHEMA,
-            )
-
-    return solve
-
-
-def fit_large_groups(records: DataFrame, reg_param: float, elastic_net_param: float) -> DataFrame:
-    """Fit groups of any size from moments combined across tasks (``_gk``, features, label)."""
-    ship_library(records.sparkSession)
-    partial = records.select(GROUP_KEY, "features", "label").mapInArrow(
-        _partial_moments, f"{GROUP_KEY} long, m array<double>"
-    )
-    summed = (
-        partial.select(GROUP_KEY, F.posexplode("m").alias("k", "v"))
-        .groupBy(GROUP_KEY, "k")
-        .agg(F.sum("v").alias("v"))
-    )
-    combined = summed.groupBy(GROUP_KEY).agg(F.array_sort(F.collect_list(F.struct("k", "v"))).alias("kv"))
-    moments = combined.select(GROUP_KEY, F.col("kv.v").alias("m"))
-    return moments.mapInArrow(_solve_moments_fn(reg_param, elastic_net_param), FIT_SCHEMA)
-
-
-def fit_small_groups(records: DataFrame, reg_param: float, elastic_net_param: float) -> DataFrame:
-    """Fit each group in one task from its rows; for groups known to be small."""
-    ship_library(records.sparkSession)
-    return (
-        records.select(GROUP_KEY, "features", "label")
-        .groupBy(GROUP_KEY)
-        .applyInArrow(_fit_rows_fn(reg_param, elastic_net_param), FIT_SCHEMA)
-    )
-
-
-def fit_groups(
-    records: DataFrame,
-    reg_param: float,
-    elastic_net_param: float,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-) -> DataFrame:
+def fit_groups(records: DataFrame, reg_param: float, elastic_net_param: float) -> DataFrame:
     """Fit one model per ``_gk`` group of (``_gk``, features array, label) rows.
 
-    Returns ``_gk, n, intercept, coefficients``. Group sizes are counted first; groups above
-    ``max_group_rows`` take the moment-combining path so no task ever holds a whole hot group.
+    Returns ``_gk, n, intercept, coefficients, error``; a group that cannot be solved has only an error.
     """
-    rows = records.select(GROUP_KEY, "features", "label")
-    sizes = rows.groupBy(GROUP_KEY).agg(F.count("*").alias("_rows"))
-    large_keys = sizes.filter(F.col("_rows") > max_group_rows).select(GROUP_KEY)
-    small = rows.join(large_keys, GROUP_KEY, "left_anti")
-    large = rows.join(large_keys, GROUP_KEY, "left_semi")
-    return fit_small_groups(small, reg_param, elastic_net_param).unionByName(
-        fit_large_groups(large, reg_param, elastic_net_param)
-    )
+
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = total(batches)
+        intercept, w, error = _guarded_fit(moments.fit, reg_param, elastic_net_param)
+        columns = zip([key[0].as_py(), int(moments.n), intercept, w, error], _ARROW_FIT_SCHEMA.types)
+        yield pa.record_batch([pa.array([value], kind) for value, kind in columns], schema=_ARROW_FIT_SCHEMA)
+
+    return partial_moments(records).groupBy(GROUP_KEY).applyInArrow(solve, FIT_SCHEMA)
 
 
 def predict(records: DataFrame, fits: DataFrame) -> DataFrame:

@@ -197,22 +197,3 @@ def fit_from_rows(X: np.ndarray, y: np.ndarray, reg_param: float, elastic_net_pa
     Xc = X - xm
     yc = y - ym
     return fit_from_moments(n, xm, ym, Xc.T @ Xc / n, Xc.T @ yc / n, float(yc @ yc / n), reg_param, elastic_net_param)
-
-
-def fit_from_raw_sums(
-    n: float,
-    sum_x: np.ndarray,
-    sum_y: float,
-    sum_xx: np.ndarray,
-    sum_xy: np.ndarray,
-    sum_yy: float,
-    reg_param: float,
-    elastic_net_param: float,
-) -> tuple[float, np.ndarray]:
-    """Fit from summed raw moments, as combined across tasks for a large group."""
-    xm = sum_x / n
-    ym = sum_y / n
-    cov_xx = sum_xx / n - np.outer(xm, xm)
-    cov_xy = sum_xy / n - xm * ym
-    var_y = sum_yy / n - ym * ym
-    return fit_from_moments(n, xm, ym, cov_xx, cov_xy, var_y, reg_param, elastic_net_param)

@@ -1,58 +1,34 @@
 """Whole-table regression: one pass for moments, a driver-side solve, one pass for metrics.
 
-A single model over a whole table is a group of unbounded size, so its moments are summed
-across tasks (see ``regression.fit_large_groups``). Only the combined moments (a width x
-width matrix, independent of the row count) are collected. Scoring uses the coefficients as
-literals, so the metric pass is a plain projection plus a partial aggregation.
+A single model over a whole table is a group of unbounded size, so its moments are added up across
+tasks. Only the combined moments (a width x width matrix, independent of the row count) are
+collected. Scoring uses the coefficients as literals, so the metric pass is a plain projection plus
+a partial aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecast.operators.regression import GROUP_KEY, _partial_moments
-from scorecast.operators.solver import fit_from_raw_sums
-from scorecast.session import ship_library
+from scorecast.operators.moments import GROUP_KEY, Moments, partial_moments, total
 
 
-@dataclass(frozen=True)
-class TableMoments:
-    n: float
-    sum_x: np.ndarray
-    sum_y: float
-    sum_xx: np.ndarray
-    sum_xy: np.ndarray
-    sum_yy: float
+def _one_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"sums": pa.array([total(batches).pack()], pa.list_(pa.float64()))})
 
-    def fit(self, reg_param: float, elastic_net_param: float) -> tuple[float, np.ndarray]:
-        if self.n == 0:
-            return float("nan"), np.zeros(len(self.sum_x))
-        return fit_from_raw_sums(
-            self.n, self.sum_x, self.sum_y, self.sum_xx, self.sum_xy, self.sum_yy, reg_param, elastic_net_param
-        )
 
-
-def table_moments(data: DataFrame, width: int) -> TableMoments:
-    """Raw moments of (features, label) rows over the whole frame."""
-    ship_library(data.sparkSession)
-    partial = data.select(F.lit(0).cast("long").alias(GROUP_KEY), "features", "label").mapInArrow(
-        _partial_moments, f"{GROUP_KEY} long, m array<double>"
-    )
-    summed = partial.select(F.posexplode("m").alias("k", "v")).groupBy("k").agg(F.sum("v").alias("v"))
-    m_len = 3 + 2 * width + width * (width + 1) // 2
-    m = np.zeros(m_len)
-    for row in summed.collect():
-        m[row["k"]] = row["v"]
-    p = width
-    sxx = np.zeros((p, p))
-    sxx[np.triu_indices(p)] = m[3 + 2 * p :]
-    sxx = sxx + np.triu(sxx, 1).T
-    return TableMoments(m[0], m[3 : 3 + p], m[1], sxx, m[3 + p : 3 + 2 * p], m[2])
+def table_moments(data: DataFrame, width: int) -> Moments:
+    """Moments of the (features, label) rows of the whole frame; without rows, fits are NaN."""
+    rows = data.withColumn(GROUP_KEY, F.lit(0).cast("long"))
+    found = partial_moments(rows).groupBy(GROUP_KEY).applyInArrow(_one_total, "sums array<double>").first()
+    if found is None:
+        return Moments(0.0, np.zeros(width + 1), np.zeros(width + 1), np.zeros((width + 1, width + 1)))
+    return Moments.unpack(np.array(found.sums))
 
 
 def linear_combination(exprs: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:

@@ -18,7 +18,7 @@ from scorecast.functions.formatting import two_decimals
 from scorecast.layout import DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM
 from scorecast.operators import messages as M
 from scorecast.operators.models import dot_literal, load_model
-from scorecast.operators.regression import GROUP_KEY, DEFAULT_MAX_GROUP_ROWS, fit_groups, metric_columns, predict, variance_of_sums
+from scorecast.operators.regression import GROUP_KEY, fit_groups, metric_columns, predict, variance_of_sums
 from scorecast.operators.timeline import all_windows, batch_start, latest_before, ordinal_from, running_totals
 from scorecast.plans.messages import normalized_split
 from scorecast.session import materialize, work_dir
@@ -62,10 +62,12 @@ def batch_fits(
     records: DataFrame,
     reg_param: float = DEFAULT_REG_PARAM,
     elastic_net_param: float = DEFAULT_ELASTIC_NET_PARAM,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """One fit per batch: ``_gk`` (batch start in microseconds), n, intercept, coefficients, error."""
-    return fit_groups(_keyed(records), reg_param, elastic_net_param, max_group_rows)
+    """One fit per batch: ``_gk`` (batch start in microseconds), n, intercept, coefficients, error.
+
+    The fits are written once, as scoring and reports both read them.
+    """
+    return materialize(fit_groups(_keyed(records), reg_param, elastic_net_param), "batch-fits")
 
 
 def batch_report(records: DataFrame, fits: DataFrame) -> DataFrame:
@@ -78,10 +80,10 @@ def batch_report(records: DataFrame, fits: DataFrame) -> DataFrame:
     )
 
 
-def train_per_batch(spark: SparkSession, data_dir: str, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def train_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch elastic-net fits and in-sample metrics for all batches of the stored table."""
     records = training_records(spark, data_dir)
-    return batch_report(records, batch_fits(records, max_group_rows=max_group_rows))
+    return batch_report(records, batch_fits(records))
 
 
 def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,14 +342,10 @@ def prequential_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_per_run(spark: SparkSession, data_dir: str, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """One elastic net per producer run on all of its accepted records, with in-sample error.
-
-    A hot run (one endless producer may send a large share of all messages) takes the
-    moment-combining path once it exceeds ``max_group_rows``.
-    """
+def train_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One elastic net per producer run on all of its accepted records, with in-sample error."""
     records = training_records(spark, data_dir).withColumn(GROUP_KEY, F.col("run_id"))
-    fits = fit_groups(records, DEFAULT_REG_PARAM, DEFAULT_ELASTIC_NET_PARAM, max_group_rows)
+    fits = materialize(fit_groups(records, DEFAULT_REG_PARAM, DEFAULT_ELASTIC_NET_PARAM), "run-fits")
     scored = predict(records, fits)
     metrics = scored.groupBy(GROUP_KEY).agg(*metric_columns(F.col("label"), F.col("prediction")))
     ok = fits.filter(F.col("error").isNull()).select(GROUP_KEY, "intercept", "coefficients")

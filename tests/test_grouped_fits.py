@@ -17,11 +17,9 @@ def _records(spark, sizes, width=5, seed=0):
     return spark.createDataFrame(rows, f"{GROUP_KEY} long, features array<double>, label double").repartition(3), blocks
 
 
-@pytest.mark.parametrize("max_group_rows", [1_000_000, 25])
-def test_group_fits_match_local_fit(spark, max_group_rows):
-    # With a cap of 25 rows the large groups take the moment-combining path.
+def test_group_fits_match_local_fit(spark):
     df, blocks = _records(spark, [3, 20, 60, 200])
-    fits = {r[GROUP_KEY]: r for r in fit_groups(df, 0.1, 0.1, max_group_rows).collect()}
+    fits = {r[GROUP_KEY]: r for r in fit_groups(df, 0.1, 0.1).collect()}
     for g, (X, y) in blocks.items():
         b0, w = fit_from_rows(X, y, 0.1, 0.1)
         assert fits[g].n == len(y) and fits[g].error is None
@@ -53,15 +51,25 @@ def test_metric_values_and_constant_label(spark):
     assert const.agg(*metric_columns(F.col("label"), F.col("prediction"))).first().r2 is None
 
 
-def test_per_run_fits_agree_across_group_paths(spark, sf0001):
-    from scorecast.plans.batches import train_per_run
+def test_equal_labels_and_failed_groups(spark):
+    # Five equal labels leave nothing to fit; an infinite feature cannot be solved, and the other groups still are.
+    rows = [(1, [float(i), 0.1], 63.7) for i in range(5)] + [(2, [float("inf"), 1.0], 1.0), (2, [1.0, 2.0], 2.0)]
+    fits = {r[GROUP_KEY]: r for r in fit_groups(spark.createDataFrame(rows, f"{GROUP_KEY} long, features array<double>, label double").repartition(3), 0.1, 0.1).collect()}
+    assert (fits[1].n, fits[1].intercept, fits[1].coefficients, fits[1].error) == (5, 63.7, [0.0, 0.0], None)
+    assert fits[2].n == 2 and fits[2].error and fits[2].coefficients is None
 
-    # A cap of 20 rows sends every sizeable run through the moment-combining path.
-    small = {r.run_id: r for r in train_per_run(spark, sf0001).collect()}
-    large = {r.run_id: r for r in train_per_run(spark, sf0001, max_group_rows=20).collect()}
-    assert small.keys() == large.keys()
-    for run_id, a in small.items():
-        b = large[run_id]
-        assert a.n == b.n
-        assert np.allclose(a.coefficients, b.coefficients, atol=1e-6)
-        assert a.rmse == pytest.approx(b.rmse, abs=1e-6)
+
+def test_per_run_fits_match_local_fits(spark, sf0001):
+    from scorecast.plans.batches import train_per_run, training_records
+
+    fits = {r.run_id: r for r in train_per_run(spark, sf0001).collect()}
+    runs = {}
+    for r in training_records(spark, sf0001).select("run_id", "features", "label").collect():
+        runs.setdefault(r.run_id, []).append([*r.features, r.label])
+    assert fits.keys() == runs.keys()
+    for run_id, rows in runs.items():
+        rows = np.array(rows)
+        b0, w = fit_from_rows(rows[:, :-1], rows[:, -1], 0.1, 0.1)
+        e = rows[:, -1] - b0 - rows[:, :-1] @ w
+        assert fits[run_id].n == len(rows) and np.allclose(fits[run_id].coefficients, w, atol=1e-6)
+        assert fits[run_id].rmse == pytest.approx(np.sqrt(np.mean(e * e)), abs=1e-6)

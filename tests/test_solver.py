@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from scorecast.operators.solver import _kkt_violation, _objective, _proximal_gradient, fit_from_raw_sums, fit_from_rows
+from scorecast.operators.moments import Moments
+from scorecast.operators.solver import _kkt_violation, _objective, _proximal_gradient, fit_from_rows
 
 X1 = np.array([[1.0], [2.0], [3.0], [4.0], [5.0]])
 Y1 = np.array([2.0, 4.0, 5.0, 4.0, 5.0])
@@ -60,12 +61,16 @@ def test_matches_brute_force_optimum_on_collinear_one_hot(n, reg, alpha):
     assert _kkt_violation(Q, c, tau, b) < 1e-8
 
 
-def test_raw_sums_agree_with_rows():
+def test_added_moments_agree_with_rows():
     rng = np.random.default_rng(3)
     X = rng.normal(size=(200, 5))
+    X[:, 2] = 1 / 3  # never changes, so its weight is 0
     y = X @ np.arange(5.0) + rng.normal(size=200)
     b0, w = fit_from_rows(X, y, 0.1, 0.1)
-    b1, w1 = fit_from_raw_sums(200.0, X.sum(0), y.sum(), X.T @ X, X.T @ y, y @ y, 0.1, 0.1)
+    parts = [Moments.of_rows(part) for part in np.array_split(np.column_stack([X, y]), [3, 4, 90])]
+    added = Moments.unpack((parts[0] + parts[1] + (parts[2] + parts[3])).pack())
+    b1, w1 = added.fit(0.1, 0.1)
+    assert added.n == 200 and w1[2] == 0.0
     assert np.allclose(w, w1, atol=1e-9) and b0 == pytest.approx(b1, abs=1e-9)
 
 
