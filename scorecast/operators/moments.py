@@ -57,6 +57,11 @@ class Moments:
         return fit_from_moments(self.n, mean[:-1], float(mean[-1]), cov[:-1, :-1], cov[:-1, -1], float(cov[-1, -1]), reg_param, elastic_net_param)
 
 
+def feature_matrix(features: pa.ListArray) -> np.ndarray:
+    """Feature arrays of equal length, of one row at least, as the rows of a matrix."""
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+
+
 def _packed(held: dict[int, Moments]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(list(held), pa.int64()), pa.array([m.pack() for m in held.values()], pa.list_(pa.float64()))], schema=_SUMS)
 
@@ -67,8 +72,8 @@ def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         keys = batch.column(GROUP_KEY).to_numpy(zero_copy_only=False)
-        features = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(len(keys), -1)
-        rows = np.column_stack([features, batch.column("label").to_numpy(zero_copy_only=False)]).astype(np.float64)
+        label = batch.column("label").to_numpy(zero_copy_only=False)
+        rows = np.column_stack([feature_matrix(batch.column("features")), label]).astype(np.float64)
         order = np.argsort(keys, kind="stable")
         found, starts = np.unique(keys[order], return_index=True)
         for key, own in zip(found.tolist(), np.split(rows[order], starts[1:])):

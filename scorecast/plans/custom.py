@@ -25,7 +25,8 @@ from scorecast.functions.scaling import zscore_array
 from scorecast.layout import DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM
 from scorecast.operators import messages as M
 from scorecast.operators.models import load_model
-from scorecast.operators.regression import GROUP_KEY, _matrix, metric_columns
+from scorecast.operators.moments import feature_matrix
+from scorecast.operators.regression import GROUP_KEY, metric_columns
 from scorecast.operators.solver import fit_from_rows
 from scorecast.plans.batches import training_records
 from scorecast.session import ship_library
@@ -95,29 +96,37 @@ class ElasticNet:
         return self.intercept + X @ self.coefficients
 
 
-_SCORED = pa.schema([(GROUP_KEY, pa.int64()), ("label", pa.float64()), ("prediction", pa.float64())])
+_SCORED = pa.schema([(GROUP_KEY, pa.int64()), ("label", pa.float64()), ("prediction", pa.float64()), ("error", pa.string())])
 
 
 def score_per_group(records: DataFrame, make_estimator: Callable[[], Estimator]) -> DataFrame:
-    """Fit a fresh estimator on each ``_gk`` group and return its in-sample predictions."""
+    """Fit a fresh estimator on each ``_gk`` group and return its in-sample predictions.
+
+    If the estimator fails on a group, that group has no predictions but the ``error``.
+    """
     ship_library(records.sparkSession)
 
     def fit_and_score(table: pa.Table) -> pa.Table:
-        n = table.num_rows
-        X = _matrix(table.column("features"), n)
+        X = feature_matrix(table.column("features").combine_chunks()).astype(np.float64)
         y = table.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-        fitted = make_estimator().fit(X, y)
-        pred = np.asarray(fitted.predict(X), dtype=np.float64)
-        return pa.table([table.column(GROUP_KEY), pa.array(y), pa.array(pred)], schema=_SCORED)
+        try:
+            prediction, error = pa.array(np.asarray(make_estimator().fit(X, y).predict(X), dtype=np.float64)), None
+        except Exception as exc:  # the user's code; other groups go on
+            prediction, error = pa.nulls(len(y), pa.float64()), f"{type(exc).__name__}: {exc}"
+        return pa.table([table.column(GROUP_KEY), pa.array(y), prediction, pa.array([error] * len(y), pa.string())], schema=_SCORED)
 
     return records.select(GROUP_KEY, "features", "label").groupBy(GROUP_KEY).applyInArrow(
-        fit_and_score, f"{GROUP_KEY} long, label double, prediction double"
+        fit_and_score, f"{GROUP_KEY} long, label double, prediction double, error string"
     )
 
 
 def custom_estimator(spark: SparkSession, data_dir: str, make_estimator: Callable[[], Estimator] = ElasticNet) -> DataFrame:
-    """Per-batch train and in-sample score with any estimator; by default the elastic net."""
+    """Per-batch train and in-sample score with any estimator; by default the elastic net.
+
+    A batch on which the estimator fails has null metrics and the ``error``.
+    """
     records = training_records(spark, data_dir).withColumn(GROUP_KEY, F.unix_micros("batch_start"))
     scored = score_per_group(records, make_estimator)
-    metrics = scored.groupBy(GROUP_KEY).agg(*metric_columns(F.col("label"), F.col("prediction")))
-    return metrics.select(F.timestamp_micros(GROUP_KEY).alias("batch_start"), "n", "rmse", "mse", "mae", "r2")
+    metrics = scored.groupBy(GROUP_KEY).agg(F.count("label").alias("rows"), *metric_columns(F.col("label"), F.col("prediction")), F.first("error").alias("error"))
+    r2 = F.when(F.col("error").isNull(), F.col("r2")).alias("r2")
+    return metrics.select(F.timestamp_micros(GROUP_KEY).alias("batch_start"), F.col("rows").alias("n"), "rmse", "mse", "mae", r2, "error")

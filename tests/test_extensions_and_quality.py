@@ -88,3 +88,16 @@ def test_equal_labels_have_no_variance(spark):
     sums = labels.groupBy("g").agg(F.count("y").alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("q"))
     got = {r.g: r.v for r in sums.select("g", variance_of_sums(F.col("n"), F.col("s"), F.col("q")).alias("v")).collect()}
     assert got["same"] == 0.0 and abs(got["near"] - 0.0025) < 1e-9
+
+
+class FailsOnFive(MeanOnly):
+    def fit(self, X, y):
+        if len(y) == 5:
+            raise ValueError("five rows")
+        return super().fit(X, y)
+
+
+def test_a_failing_estimator_leaves_other_groups(spark):
+    rows = [(n, [1.0], float(i)) for n in (4, 5) for i in range(n)]
+    scored = custom.score_per_group(spark.createDataFrame(rows, "_gk long, features array<double>, label double"), FailsOnFive).collect()
+    assert {(r["_gk"], r.prediction, r.error) for r in scored} == {(4, 1.5, None), (5, None, "ValueError: five rows")}
