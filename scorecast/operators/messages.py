@@ -20,7 +20,7 @@ Other keys are ignored. All of it is built-in column expressions: no Python runs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,29 +34,52 @@ BAD_WIDTH = "bad_width"
 BAD_LABEL = "bad_label"
 RECORD_REASONS = (BAD_RECORD, BAD_FEATURE, BAD_WIDTH, BAD_LABEL)
 DEFAULT_WIDTH = 57
+_END = "end of line"
 FEATURE_PREFIX = "feature-"
 
 
 def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_members`` (map of member key to JSON variant), ``ok`` and ``n_records``.
 
-    ``ok`` is true when the line is one JSON object; ``n_records`` counts its distinct member
-    keys and is null otherwise.
+    ``ok`` is true when the whole line is one JSON object; ``n_records`` counts its distinct member
+    keys and is null otherwise. Of a key that a record repeats, the last value counts.
     """
-    members = F.from_json(F.col(value_col), "map<string,variant>")
-    return (
-        lines.withColumn("_members", members)
-        .withColumn("ok", F.col("_members").isNotNull())
-        .withColumn("n_records", F.when(F.col("ok"), F.size("_members")).cast("int"))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    strict = {"allowSingleQuotes": "false"}
+    # The parser stops after the first value. As the first of two items of an array, a line with
+    # anything after its object is a fault or moves the second item. Members are skipped here.
+    framed = F.concat(F.lit("["), F.col(value_col), F.lit(f',{{"{_END}":0}}]'))
+    items = F.from_json(framed, f"array<struct<`{_END}`:int>>", strict)
+    checked = computed_once(lines, {"_whole": F.get(items, F.lit(1)).getField(_END) == 0})
+    members = F.when(F.col("_whole"), F.from_json(F.col(value_col), "map<string,variant>", strict))
+    decoded = computed_once(checked, {"_members": members})
+    distinct = computed_once(decoded, {"n_records": F.size(F.array_distinct(F.map_keys("_members"))).cast("int")})
+    ok = F.col("_members").isNotNull()
+    return distinct.drop("_whole").withColumn("ok", ok).withColumn("n_records", F.when(ok, F.col("n_records")))
+
+
+def _last_position(keys: Column, key: Column) -> Column:
+    return (F.size(keys) - F.array_position(F.reverse(keys), key)).cast("int")
+
+
+def _exploded(decoded: DataFrame, explode: Callable[[str], Column]) -> DataFrame:
+    """One row per member; of a repeated key the last member stays, with its own position.
+
+    ``_first`` is the position of the line's first remaining member.
+    """
+    keys = F.when(F.size("_members") > F.col("n_records"), F.map_keys("_members"))
+    rows = decoded.withColumn("_repeats", keys).select(
+        *[c for c in decoded.columns if c != "_members"], "_repeats", explode("_members").alias("position", "record_key", "_member")
     )
+    repeats = F.col("_repeats")
+    first = F.array_min(F.transform(F.array_distinct(repeats), lambda key: _last_position(repeats, key)))
+    kept = rows.filter(repeats.isNull() | (F.col("position") == _last_position(repeats, F.col("record_key"))))
+    return kept.withColumn("_first", F.coalesce(first, F.lit(0))).drop("_repeats")
 
 
 def explode_members(decoded: DataFrame) -> DataFrame:
     """One row per member of each object line: ``position``, ``record_key`` and ``_member``."""
-    return decoded.filter(F.col("ok")).select(
-        *[c for c in decoded.columns if c not in ("_members",)],
-        F.posexplode("_members").alias("position", "record_key", "_member"),
-    )
+    return _exploded(decoded.filter(F.col("ok")), F.posexplode).drop("_first")
 
 
 def member_json(member: Column) -> Column:
@@ -174,14 +197,11 @@ def parse_outcomes(lines: DataFrame, width: int | Column = DEFAULT_WIDTH, keep_e
     ``reason`` bad_message, a null ``record_key`` and the line as ``raw``. With
     ``keep_empty_lines``, an object line without members (``{}``) also gives one row, with
     null ``record_key`` and ``reason``, so that every line has at least one row and
-    ``is_first_row_of_line`` counts lines. The variant columns are dropped, so the result can
+    ``is_first_row_of_line`` counts lines. ``position`` counts from the line's first record. The variant columns are dropped, so the result can
     be cached or written as is.
     """
     decoded = decode_lines(lines)
-    exploded = decoded.select(
-        *[c for c in decoded.columns if c != "_members"],
-        F.posexplode_outer("_members").alias("position", "record_key", "_member"),
-    )
+    exploded = _exploded(decoded, F.posexplode_outer).withColumn("position", F.col("position") - F.col("_first")).drop("_first")
     if not keep_empty_lines:
         exploded = exploded.filter(~F.col("ok") | F.col("record_key").isNotNull())
     records = extract_records(exploded, width)

@@ -28,6 +28,13 @@ CASES = [
     ('{"0":"text"}', [("0", None, None, "bad_record")]),
     ('{"0":{"feature-0":"5d","feature-1":2,"label":1.0}}', [("0", None, None, "bad_feature")]),
     ('{"0":{"feature-0":1,"feature-1":2,"label":"7f"}}', [("0", None, None, "bad_label")]),
+    ('{"0":{"feature-0":1,"feature-1":2,"label":1.0}} and more', "bad_message"),
+    ('{"0":{"feature-0":1,"feature-1":2,"label":1.0}}{"1":5}', "bad_message"),
+    ('{"0":{"feature-0":1,"feature-1":2,"label":1.0}},{"1":5}', "bad_message"),
+    ("{'0':{'feature-0':1,'feature-1':2,'label':1.0}}", "bad_message"),
+    ('{"0":5,"1":{"feature-0":1,"feature-1":2,"label":1.0},"0":{"feature-0":3,"feature-1":4,"label":2.0}}',
+     [("0", [3.0, 4.0], 2.0, None), ("1", [1.0, 2.0], 1.0, None)]),
+    (' {"0":{"feature-0":9,"feature-0":1,"feature-1":2,"label":1.0},"1":7} ', [("0", [1.0, 2.0], 1.0, None), ("1", None, None, "bad_record")]),
 ]
 
 
@@ -84,6 +91,20 @@ def test_decode_counts_members(lines):
     assert not rows[7].ok and rows[7].n_records is None
 
 
+def test_every_line_has_one_first_row(lines):
+    outcomes = M.parse_outcomes(lines, 2, keep_empty_lines=True)
+    firsts = outcomes.filter(M.is_first_row_of_line()).groupBy("seq").count().collect()
+    assert sorted((r.seq, r["count"]) for r in firsts) == [(i, 1) for i in range(len(CASES))]
+
+
+def test_last_of_repeated_keys_keeps_its_position(spark):
+    lines = spark.createDataFrame([('{"0":1,"1":2,"0":3,"2":4}',), (None,)], "value string")
+    decoded = M.decode_lines(lines)
+    assert [(r.ok, r.n_records) for r in decoded.collect()] == [(True, 3), (False, None)]
+    members = M.explode_members(decoded).select("position", "record_key", M.member_json(F.col("_member")).alias("raw"))
+    assert sorted(map(tuple, members.collect())) == [(1, "1", "2"), (2, "0", "3"), (3, "2", "4")]
+
+
 def test_split_counts_add_up_to_the_table(spark, sf0001):
     from scorecast.plans.messages import run_split_record_counts
 
