@@ -14,9 +14,9 @@ DEFAULT_SEED = 42
 DEFAULT_TRAIN_PERCENT = 80
 
 
-def hash_bucket(key: Column, seed: int = DEFAULT_SEED) -> Column:
+def hash_bucket(key: Column, seed: int = DEFAULT_SEED, buckets: int = 100) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets
 
 
 def is_train(key: Column, seed: int = DEFAULT_SEED, train_percent: int = DEFAULT_TRAIN_PERCENT) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecast.functions.formatting import two_decimals
+from scorecast.functions.scaling import dot
 from scorecast.layout import DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM
 from scorecast.operators import messages as M
 from scorecast.operators.models import dot_literal, load_model
@@ -86,6 +87,31 @@ def train_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_report(records, batch_fits(records))
 
 
+def batch_fit_stability(spark: SparkSession, data_dir: str, min_cosine: float = 0.0, max_ratio: float = 10.0) -> DataFrame:
+    """Each batch's coefficients against those of the latest earlier batch with a fit.
+
+    A model jumps when the cosine of the two coefficient arrays is below ``min_cosine`` or their
+    lengths differ by more than ``max_ratio`` times. Arrays of length zero have no direction: null.
+    """
+    fits = batch_fits(training_records(spark, data_dir)).filter(F.col("error").isNull())
+    fits = fits.select(F.timestamp_micros(GROUP_KEY).alias("batch_start"), "coefficients")
+    starts = fits.select("batch_start")
+    previous = latest_before(starts, "batch_start", starts, "batch_start", "prev_batch").filter(F.col("prev_batch").isNotNull())
+    before = fits.select(F.col("batch_start").alias("prev_batch"), F.col("coefficients").alias("_before"))
+    pairs = previous.join(fits, "batch_start").join(before, "prev_batch").select(
+        "batch_start",
+        "prev_batch",
+        dot(F.col("coefficients"), F.col("_before")).alias("_dot"),
+        F.sqrt(dot(F.col("coefficients"), F.col("coefficients"))).alias("norm"),
+        F.sqrt(dot(F.col("_before"), F.col("_before"))).alias("prev_norm"),
+    )
+    moving = (F.col("norm") > 0) & (F.col("prev_norm") > 0)
+    cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_dot") / F.col("norm") / F.col("prev_norm")))
+    compared = pairs.withColumn("cosine", F.when(moving, cosine)).withColumn("norm_ratio", F.when(moving, F.col("norm") / F.col("prev_norm")))
+    jump = (F.col("cosine") < min_cosine) | (F.col("norm_ratio") > max_ratio) | (F.col("norm_ratio") < 1.0 / max_ratio)
+    return compared.select("batch_start", "prev_batch", "cosine", "norm", "prev_norm", "norm_ratio", jump.alias("jump"))
+
+
 def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted record's in-sample prediction from its own batch's model."""
     records = training_records(spark, data_dir)

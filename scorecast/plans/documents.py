@@ -2,9 +2,8 @@
 
 Rows with null text or null length are dropped. The features are the word count (pieces of
 the text split at every single space, empty pieces included) and one indicator per distinct
-non-null language code in code-point order. They are z-scored with the rows' own means and
-guarded sample deviations, and an elastic net (L = A = 0.1) predicts ``n_chars``. The result
-is one row of in-sample error.
+non-null language code in code-point order. An elastic net (L = A = 0.1), which scales features
+itself, predicts ``n_chars``. The result is one row of in-sample error.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecast.operators.encoding import MAX_LEVELS, FeatureLayout
-from scorecast.operators.regression import metric_columns
-from scorecast.operators.stats import collect_stats, feature_statistics
-from scorecast.operators.tablefit import linear_combination, table_moments
+from scorecast.operators.moments import GROUP_KEY
+from scorecast.operators.tablefit import METRICS, metrics_of, no_rows, part_moments, prediction_errors, stack_models
 from scorecast.session import materialize
 from scorecast.sources.tables import read_table
 
@@ -28,7 +26,7 @@ def word_count(text):
 def document_length_regression(
     spark: SparkSession, data_dir: str, reg_param: float = 0.1, elastic_net_param: float = 0.1
 ) -> DataFrame:
-    # The text is read once; the levels, statistics, moments and metrics passes read the
+    # The text is read once; the levels, moments and errors passes read the
     # three small columns written here.
     docs = materialize(
         read_table(spark, data_dir, "documents", ["text", "lang", "n_chars"])
@@ -40,11 +38,7 @@ def document_length_regression(
     if len(langs) > MAX_LEVELS:
         raise ValueError("too many distinct languages to encode")
     layout = FeatureLayout.of(["words"], [("lang", lvl) for lvl in sorted(r["lang"] for r in langs)])
-    stats = collect_stats(feature_statistics(docs, layout))
-    data = docs.select(layout.scaled_features(stats.means, stats.stds).alias("features"), "label")
-    intercept, w = table_moments(data, layout.width).fit(reg_param, elastic_net_param)
-    scaled = [F.element_at(F.col("features"), j + 1) for j in range(layout.width)]
-    scored = data.select("label", linear_combination(scaled, w.tolist(), intercept).alias("prediction"))
-    return scored.agg(*metric_columns(F.col("label"), F.col("prediction"))).select(
-        F.col("n").cast("bigint").alias("n"), "rmse", "mse", "mae", "r2"
-    )
+    data = docs.select(F.lit(0).cast("long").alias(GROUP_KEY), layout.features().alias("features"), "label")
+    moments = part_moments(data).get(0) or no_rows(layout.width)
+    squared, absolute = prediction_errors(data, {0: stack_models([moments.fit(reg_param, elastic_net_param)])})[:, 0]
+    return spark.createDataFrame([(int(moments.n), *metrics_of(moments, squared, absolute))], f"n long, {METRICS}")

@@ -8,12 +8,16 @@ below 1e-8.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from scorecast.functions.split import is_train, split_label
+from scorecast.functions.split import hash_bucket, is_train, split_label
 from scorecast.layout import (
     CATEGORY_COLUMNS,
     DEFAULT_ELASTIC_NET_PARAM,
@@ -24,12 +28,15 @@ from scorecast.layout import (
     REGULARIZATION_GRID,
 )
 from scorecast.operators.encoding import FeatureLayout, build_layout, category_levels as level_table
-from scorecast.operators.regression import metric_columns
-from scorecast.operators.stats import FeatureStats, collect_stats, feature_statistics, identity_stats
-from scorecast.operators.tablefit import linear_combination, table_moments
+from scorecast.operators.moments import GROUP_KEY
+from scorecast.operators.stats import collect_stats, feature_statistics, identity_stats
+from scorecast.operators.tablefit import METRICS, add_up, metrics_of, no_rows, part_moments, prediction_errors, scaled_model, stack_models
 from scorecast.session import work_dir
 from scorecast.sources.tables import read_students
 
+#: Penalty strengths and mixes to choose from.
+PENALTIES = tuple((strength, mix) for strength in (0.1, 1.0) for mix in (0.0, 0.1, 1.0))
+
 CATEGORY_LEVELS_SQL = """
 WITH long AS (
   SELECT column_name AS "column", level
@@ -153,30 +160,10 @@ def train_split_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_stats_table(train, student_layout(train))
 
 
-def _prepared(rows: DataFrame) -> tuple[FeatureLayout, FeatureStats, DataFrame]:
-    layout = student_layout(rows)
-    stats = collect_stats(feature_statistics(rows, layout))
-    data = rows.select(
-        layout.scaled_features(stats.means, stats.stds).alias("features"),
-        F.col(LABEL_COLUMN).cast("double").alias("label"),
-    )
-    return layout, stats, data
-
-
-def _fit_report(rows: DataFrame, reg_param: float, elastic_net_param: float) -> DataFrame:
-    layout, _, data = _prepared(rows)
-    intercept, w = table_moments(data, layout.width).fit(reg_param, elastic_net_param)
-    exprs = [F.element_at(F.col("features"), j + 1) for j in range(layout.width)]
-    scored = data.select("label", linear_combination(exprs, w.tolist(), intercept).alias("prediction"))
-    return scored.agg(*metric_columns(F.col("label"), F.col("prediction"))).select(
-        F.col("n").cast("bigint").alias("n"),
-        F.lit(float(intercept)).alias("intercept"),
-        F.array(*[F.lit(float(x)) for x in w]).alias("coefficients"),
-        "rmse",
-        "mse",
-        "mae",
-        "r2",
-    )
+def encoded_rows(rows: DataFrame, layout: FeatureLayout, part: Column | None = None) -> DataFrame:
+    """Unscaled features and label of each row, with the part of the table that it belongs to."""
+    part = F.lit(0) if part is None else part
+    return rows.select(part.cast("long").alias(GROUP_KEY), layout.features().alias("features"), F.col(LABEL_COLUMN).cast("double").alias("label"))
 
 
 def fit_elastic_net(
@@ -186,7 +173,15 @@ def fit_elastic_net(
     elastic_net_param: float = DEFAULT_ELASTIC_NET_PARAM,
 ) -> DataFrame:
     """One elastic-net model of exam score on all complete rows, with in-sample error."""
-    return _fit_report(_habits_complete(read_students(spark, data_dir)), reg_param, elastic_net_param)
+    rows = _habits_complete(read_students(spark, data_dir))
+    layout = student_layout(rows)
+    data = encoded_rows(rows, layout)
+    moments = part_moments(data).get(0) or no_rows(layout.width)
+    fit = moments.fit(reg_param, elastic_net_param)
+    squared, absolute = prediction_errors(data, {0: stack_models([fit])})[:, 0]
+    intercept, weights = scaled_model(moments, *fit)
+    report = (int(moments.n), intercept, weights.tolist(), *metrics_of(moments, squared, absolute))
+    return spark.createDataFrame([report], f"n long, intercept double, coefficients array<double>, {METRICS}")
 
 
 def fit_ridge(spark: SparkSession, data_dir: str, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
@@ -202,35 +197,38 @@ def fit_lasso(spark: SparkSession, data_dir: str, reg_param: float = DEFAULT_REG
 def regularization_path(spark: SparkSession, data_dir: str, grid=REGULARIZATION_GRID) -> DataFrame:
     """In-sample error at each named penalty setting.
 
-    The moments are computed once and every setting is solved from them; the metrics of all
+    The moments are computed once and every setting is solved from them; the errors of all
     settings come from a single pass over the rows.
     """
     rows = _habits_complete(read_students(spark, data_dir))
-    layout, _, data = _prepared(rows)
-    moments = table_moments(data, layout.width)
-    exprs = [F.element_at(F.col("features"), j + 1) for j in range(layout.width)]
-    preds = []
-    for i, (reg, alpha) in enumerate(grid):
-        intercept, w = moments.fit(reg, alpha)
-        preds.append(linear_combination(exprs, w.tolist(), intercept).alias(f"p{i}"))
-    scored = data.select("label", *preds)
-    aggs = []
-    for i in range(len(grid)):
-        aggs += metric_columns(F.col("label"), F.col(f"p{i}"), suffix=f"_{i}")
-    wide = scored.agg(*aggs)
-    per_setting = [
-        F.struct(
-            F.lit(float(reg)).alias("reg_param"),
-            F.lit(float(alpha)).alias("elastic_net_param"),
-            F.col(f"n_{i}").cast("bigint").alias("n"),
-            F.col(f"rmse_{i}").alias("rmse"),
-            F.col(f"mse_{i}").alias("mse"),
-            F.col(f"mae_{i}").alias("mae"),
-            F.col(f"r2_{i}").alias("r2"),
-        )
-        for i, (reg, alpha) in enumerate(grid)
-    ]
-    return wide.select(F.explode(F.array(*per_setting)).alias("s")).select("s.*")
+    layout = student_layout(rows)
+    data = encoded_rows(rows, layout)
+    moments = part_moments(data).get(0) or no_rows(layout.width)
+    errors = prediction_errors(data, {0: stack_models([moments.fit(*penalty) for penalty in grid])})
+    report = [(float(l), float(a), int(moments.n), *metrics_of(moments, *errors[:, i])) for i, (l, a) in enumerate(grid)]
+    return spark.createDataFrame(report, f"reg_param double, elastic_net_param double, n long, {METRICS}")
+
+
+def tune_penalties(spark: SparkSession, data_dir: str, grid: Sequence[tuple[float, float]] = PENALTIES, folds: int = 5) -> DataFrame:
+    """Error of each penalty setting on rows that its fits have not seen, and the best setting.
+
+    A student's rows share a fold. Each fold is predicted by a fit on the others, whose moments are
+    added up from one pass; a level that the others lack is constant there and gets no weight.
+    """
+    rows = _habits_complete(read_students(spark, data_dir))
+    layout = student_layout(rows)
+    data = encoded_rows(rows, layout, hash_bucket(F.col(ID_COLUMN), buckets=folds))
+    parts = part_moments(data)
+    everything = add_up(parts.values(), layout.width)
+    models = {}
+    for fold in parts:
+        others = add_up((moments for other, moments in parts.items() if other != fold), layout.width)
+        models[fold] = stack_models([others.fit(*penalty) for penalty in grid])
+    errors = prediction_errors(data, models) if models else np.zeros((2, len(grid)))
+    report = [(float(l), float(a), int(everything.n), *metrics_of(everything, *errors[:, i])) for i, (l, a) in enumerate(grid)]
+    best = min(report, key=lambda r: (math.inf if r[3] is None else r[3], r[0], r[1]))
+    schema = f"reg_param double, elastic_net_param double, n long, {METRICS}, best boolean"
+    return spark.createDataFrame([(*r, r is best) for r in report], schema)
 
 
 def train_test_evaluation(
@@ -240,18 +238,12 @@ def train_test_evaluation(
     elastic_net_param: float = DEFAULT_ELASTIC_NET_PARAM,
 ) -> DataFrame:
     """Fit on the train part (levels and scaling from train rows) and report test error."""
-    rows = _habits_complete(read_students(spark, data_dir)).withColumn("_train", is_train(F.col(ID_COLUMN)))
-    train = rows.filter("_train")
-    layout, stats, train_data = _prepared(train)
-    intercept, w = table_moments(train_data, layout.width).fit(reg_param, elastic_net_param)
-    scaled = layout.scaled_features(stats.means, stats.stds)
-    exprs = [F.element_at(F.col("features"), j + 1) for j in range(layout.width)]
-    scored = rows.select(
-        "_train",
-        scaled.alias("features"),
-        F.col(LABEL_COLUMN).cast("double").alias("label"),
-    ).select("_train", "label", linear_combination(exprs, w.tolist(), intercept).alias("prediction"))
-    test = metric_columns(F.col("label"), F.col("prediction"), where=~F.col("_train"))
-    return scored.agg(F.count_if(F.col("_train")).cast("bigint").alias("n_train"), *test).select(
-        "n_train", F.col("n").alias("n_test"), "rmse", "mse", "mae", "r2"
-    )
+    rows = _habits_complete(read_students(spark, data_dir))
+    seen = is_train(F.col(ID_COLUMN))
+    layout = student_layout(rows.filter(seen))
+    data = encoded_rows(rows, layout, seen.cast("int"))
+    parts = part_moments(data)
+    train, test = parts.get(1) or no_rows(layout.width), parts.get(0) or no_rows(layout.width)
+    squared, absolute = prediction_errors(data, {0: stack_models([train.fit(reg_param, elastic_net_param)])})[:, 0]
+    report = (int(train.n), int(test.n), *metrics_of(test, squared, absolute))
+    return spark.createDataFrame([report], f"n_train long, n_test long, {METRICS}")

@@ -1,4 +1,4 @@
-"""Landed habit CSV files stored as raw lines (file_name, line_no, line, landed_at).
+"""Landed habit CSV files, stored as raw lines (file_name, line_no, line, landed_at) or as files.
 
 Line 1 of each file is its header; header order differs between files, some headers start
 with a byte-order mark and some files end every line with a carriage return. Fields are split
@@ -8,17 +8,22 @@ columns by its own file's header, so shuffled headers read correctly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecast.functions.missing import MISSING_TOKENS
 from scorecast.layout import CATEGORY_COLUMNS, HABIT_COLUMNS, ID_COLUMN, LABEL_COLUMN
+from scorecast.session import materialize
 from scorecast.sources.tables import read_table
 
 BOM = "﻿"
 NOTES_COLUMN = "notes"
-# Split at commas followed by an even number of quotes up to the end of the line.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Cell texts read as null when rows are typed.
+NULL_TEXTS = (
+    "", "None", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 EXPECTED_COLUMNS = (ID_COLUMN, *HABIT_COLUMNS, *CATEGORY_COLUMNS, LABEL_COLUMN)
 NUMBER_COLUMNS = (*HABIT_COLUMNS, LABEL_COLUMN)
 # The order of the original export: id, age, gender, major, the other habits, the other
@@ -40,30 +45,62 @@ def strip_line(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Raw CSV fields of a line (quotes still in place)."""
-    return F.split(text, FIELD_SPLIT, -1)
+    """Raw CSV fields of a line (quotes still in place), in one pass however long the line is.
+
+    Cut at its quotes, a line is outside and inside of them in turn. The pieces are joined so that
+    a quote followed by a comma ends a field, and one followed by a q is a quote of the line.
+    """
+    pieces = F.transform(
+        F.split(text, '"'), lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit('",'))).otherwise(p)
+    )
+    fields = F.split(F.array_join(pieces, '"q'), '",')
+    quoted = F.transform(fields, lambda f: F.replace(f, F.lit('"q'), F.lit('"')))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
 
 
 def is_number_text(text: Column) -> Column:
-    return text.try_cast("double").isNotNull() & ~text.rlike(r"(?i)([0-9.][df]|0x.*)\s*$")
+    return text.rlike(DECIMAL_NUMBER)
 
 
-def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines with the line text cleaned and split into fields."""
-    lines = read_table(spark, data_dir, "habit_csv_files", ["file_name", "line_no", "line"])
+def with_fields(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line, landed_at) with the cleaned ``text`` and its ``fields``."""
     clean = strip_line(F.col("line"))
     return lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        clean.alias("text"),
-        F.transform(split_fields(clean), _field_value).alias("fields"),
+        "file_name", "line_no", "line", "landed_at", clean.alias("text"), F.transform(split_fields(clean), _field_value).alias("fields")
     )
 
 
+def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored raw lines with their fields."""
+    return with_fields(read_table(spark, data_dir, "habit_csv_files", ["file_name", "line_no", "line", "landed_at"]))
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all files in ``folder`` with their fields; ``file_name`` is the whole path.
+
+    Large files are read in blocks by many tasks. Lines are numbered within their block first, and
+    the line counts of a file's earlier blocks (one row for each block) are then added.
+    """
+    meta = F.col("_metadata")
+    lines = materialize(
+        spark.read.option("lineSep", "\n").text(folder).select(
+            meta["file_path"].alias("file_name"),
+            meta["file_block_start"].alias("_block"),
+            F.monotonically_increasing_id().alias("_at"),
+            meta["file_modification_time"].alias("landed_at"),
+            F.col("value").alias("line"),
+        ),
+        "csv-lines",
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    shifts = blocks.select("file_name", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return with_fields(lines.join(shifts, ["file_name", "_block"]).withColumn("line_no", F.col("_at") + F.col("_shift")))
+
+
 def _field_value(f: Column) -> Column:
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
+    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(f)
 
 
@@ -105,25 +142,36 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return data.withColumn("kind", kind)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of well-formed data lines in files with a valid header.
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """One typed row for each well-formed data line, fields matched to columns by the file's header.
 
-    Fields are mapped by the file's header; missing tokens become null; numbers are doubles.
+    Texts of ``NULL_TEXTS`` become null and other names in a header are ignored. No row comes from blank
+    lines, lines with another number of fields than their header, lines with anything but a decimal
+    number in a number column, or files whose header lacks or repeats a column.
     """
-    lines = read_landed_lines(spark, data_dir)
-    headers = file_headers(lines)
-    rows = classify_lines(lines, headers.filter("header_ok")).filter(F.col("kind") == "row")
-
-    def field(c: str) -> Column:
-        v = F.element_at(F.col("fields"), F.array_position(F.col("header"), c).cast("int"))
-        return F.when(F.array_position(F.col("header"), c) > 0, F.when(~v.isin(*MISSING_TOKENS), v))
-
-    return rows.select(
+    columns = (*NUMBER_COLUMNS, ID_COLUMN, *CATEGORY_COLUMNS)
+    header = F.col("fields")
+    own = F.filter(header, lambda name: name.isin(*columns))
+    headers = lines.filter(F.col("line_no") == 1).filter((F.size(own) == len(columns)) & (F.size(F.array_distinct(own)) == len(columns)))
+    places = headers.select(
+        "file_name", F.size(header).alias("_width"), F.array(*[F.array_position(header, c).cast("int") for c in columns]).alias("_places")
+    ).dropDuplicates(["file_name"])
+    data = lines.filter((F.col("line_no") > 1) & (F.trim("text") != "")).join(places, "file_name").filter(F.size("fields") == F.col("_width"))
+
+    def value(place: Column) -> Column:
+        text = F.element_at(F.col("fields"), place)
+        return F.when(~text.isin(*NULL_TEXTS), text)
+
+    values = data.select("file_name", "line_no", "landed_at", F.transform("_places", value).alias("_values"))
+    numbers = F.slice("_values", 1, len(NUMBER_COLUMNS))
+    good = values.filter(F.forall(numbers, lambda v: v.isNull() | is_number_text(v)))
+    cell = {c: F.get("_values", F.lit(i)) for i, c in enumerate(columns)}
+    return good.select(
         "file_name",
         "line_no",
-        field(ID_COLUMN).alias(ID_COLUMN),
-        *[field(c).try_cast("double").alias(c) for c in HABIT_COLUMNS],
-        *[field(c).alias(c) for c in CATEGORY_COLUMNS],
-        field(LABEL_COLUMN).try_cast("double").alias(LABEL_COLUMN),
-        field(NOTES_COLUMN).alias(NOTES_COLUMN),
+        "landed_at",
+        cell[ID_COLUMN].alias(ID_COLUMN),
+        *[cell[c].cast("double").alias(c) for c in HABIT_COLUMNS],
+        *[cell[c].alias(c) for c in CATEGORY_COLUMNS],
+        cell[LABEL_COLUMN].cast("double").alias(LABEL_COLUMN),
     )

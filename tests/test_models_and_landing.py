@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from scorecast.plans import landing, models, students
 from scorecast.plans.documents import document_length_regression, word_count
 from scorecast.operators.encoding import FeatureLayout
 from scorecast.operators.regression import metric_columns
-from scorecast.operators.tablefit import linear_combination, table_moments
+from scorecast.operators.stats import collect_stats, feature_statistics
+from scorecast.operators.tablefit import part_moments
 from scorecast.sources.tables import read_messages, read_table
 
 
@@ -48,7 +50,9 @@ def test_fit_elastic_net_matches_mllib(spark, sf001):
 
     ours = students.fit_elastic_net(spark, sf001).first()
     rows = students._habits_complete(students.read_students(spark, sf001))
-    _, _, data = students._prepared(rows)
+    layout = students.student_layout(rows)
+    stats = collect_stats(feature_statistics(rows, layout))
+    data = rows.select(layout.scaled_features(stats.means, stats.stds).alias("features"), F.col("exam_score").alias("label"))
     mllib = LinearRegression(maxIter=1000, tol=1e-12, regParam=0.1, elasticNetParam=0.1).fit(
         data.select(array_to_vector("features").alias("features"), "label")
     )
@@ -60,9 +64,9 @@ def test_word_count_regression_matches_known_values(spark, sf0001):
     # Word count alone; the fit is invariant to feature scaling, so raw words give the same error.
     docs = read_table(spark, sf0001, "documents", ["text", "n_chars"]).filter("text IS NOT NULL AND n_chars IS NOT NULL")
     data = docs.select(F.array(word_count(F.col("text")).cast("double")).alias("features"), F.col("n_chars").cast("double").alias("label"))
-    b0, w = table_moments(data, 1).fit(0.1, 0.1)
+    b0, w = part_moments(data.withColumn("_gk", F.lit(0).cast("long")))[0].fit(0.1, 0.1)
     assert w[0] == pytest.approx(6.1548, abs=1e-4) and b0 == pytest.approx(42.9940, abs=1e-3)
-    pred = linear_combination([F.element_at("features", 1)], w.tolist(), b0)
+    pred = F.element_at("features", 1) * float(w[0]) + b0
     row = data.select("label", pred.alias("p")).agg(*metric_columns(F.col("label"), F.col("p"))).first()
     assert row.rmse == pytest.approx(199.0694, abs=1e-3) and row.r2 == pytest.approx(0.9949, abs=1e-4)
     flagship = document_length_regression(spark, sf0001).first()
@@ -107,3 +111,70 @@ def test_csv_schema_report_and_levels(spark, scratch):
     levels = {(r.file_name, r.column, r.level): (r.n, r.width) for r in landing.csv_category_levels(spark, scratch).collect()}
     assert levels[("a.csv", "gender", "Female")] == (1, 17 + 12) and ("a.csv", "gender", "NA") not in levels
     assert levels[("b.csv", "gender", "Male")] == (1, 17 + 12)
+
+
+def _student_line(order, sid, score, **cells):
+    values = {c: "2.5" for c in order} | {"student_id": sid, "exam_score": score, "gender": "Male", "major": "Law"} | cells
+    return ",".join(values[c] for c in order)
+
+
+def test_csv_files_become_typed_rows_and_update_students(spark, scratch, sf0001):
+    from scorecast.sources.csv_landing import CANONICAL_ORDER
+
+    order, turned = list(CANONICAL_ORDER), list(reversed(CANONICAL_ORDER))
+    known = students.read_students(spark, sf0001).first().student_id
+    # Made-up survey files: one in the usual order, one turned round with a mark, carriage returns and another column,
+    # one whose header repeats a column.
+    files = {
+        "a.csv": [",".join(order), _student_line(order, known, "70.5", gender="#NA"), "", "S2,short", _student_line(order, "S3", "7d"),
+                  _student_line(order, "S4", " 1e1 ", major='"Law, ""old"""')],
+        "b.csv": ["\ufeff" + ",".join([*turned, "x"]) + "\r", _student_line(turned, known, "-nan") + ",1\r", _student_line(turned, "NA", "5") + ",\r"],
+        "c.csv": [",".join([*order, "age"]), _student_line(order, "S5", "1") + ",1"],
+    }
+    os.makedirs(f"{scratch}/files")
+    for i, (name, lines) in enumerate(files.items()):
+        with open(f"{scratch}/files/{name}", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(f"{scratch}/files/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    _landing(spark, scratch, files)
+    expected = [("a.csv", 2, known, 70.5, None, "Law"), ("a.csv", 6, "S4", 10.0, "Male", 'Law, "old"'),
+                ("b.csv", 2, known, None, "Male", "Law"), ("b.csv", 3, None, 5.0, "Male", "Law")]
+    # Blocks of 700 bytes cut the files in the middle of lines.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        from_files = landing.csv_scan(spark, scratch, f"{scratch}/files").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for rows in (landing.csv_scan(spark, scratch).collect(), from_files):
+        found = [(r.file_name.rsplit("/")[-1], r.line_no, r.student_id, r.exam_score, r.gender, r.major) for r in rows]
+        assert sorted(found, key=lambda r: r[:2]) == expected
+    before = students.read_students(spark, sf0001)
+    merged = landing.merge_landed_students(spark, sf0001, f"{scratch}/files", f"{scratch}/merged")
+    assert merged.columns == before.columns
+    [row] = merged.filter(F.col("student_id") == known).collect()
+    assert row.exam_score is None and row.gender == "Male" and row.age == 2.5
+    others = before.filter(F.col("student_id") != known)
+    assert merged.count() == others.count() + 2
+    assert others.exceptAll(merged).isEmpty()
+
+
+def test_penalties_are_compared_on_unseen_folds(spark, sf0001):
+    import hashlib
+
+    from scorecast.operators.solver import fit_from_rows
+
+    out = {(r.reg_param, r.elastic_net_param): r for r in students.tune_penalties(spark, sf0001).collect()}
+    rows = students._habits_complete(students.read_students(spark, sf0001))
+    layout = students.student_layout(rows)
+    data = rows.select("student_id", layout.features().alias("x"), "exam_score").collect()
+    X, y = np.array([r.x for r in data]), np.array([r.exam_score for r in data])
+    fold = np.array([int(hashlib.md5(f"42:{r.student_id}".encode()).hexdigest()[:8], 16) % 5 for r in data])
+    for penalty in ((0.1, 0.0), (1.0, 0.1)):
+        predicted = np.zeros(len(y))
+        for k in range(5):
+            b0, w = fit_from_rows(X[fold != k], y[fold != k], *penalty)
+            predicted[fold == k] = b0 + X[fold == k] @ w
+        found = out[penalty]
+        assert found.n == len(y) and found.mse == pytest.approx(np.mean((y - predicted) ** 2), rel=1e-6)
+        assert found.r2 == pytest.approx(1 - found.mse / y.var(), rel=1e-6)
+    assert [r.rmse for r in out.values() if r.best] == [min(r.rmse for r in out.values())]
