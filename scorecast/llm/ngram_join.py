@@ -126,11 +126,11 @@ def _group_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return parts.withColumn("b", least).filter("b <> set_id").select(F.col("set_id").alias("a"), "b").distinct()
 
 
-def _multiply(table: pa.Table, percent: int) -> pa.Table:
+def _multiply(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links between the rows of one block, or of two if both sides are there, as (a, b) to the smallest of each tree."""
     bounds = SizeBounds(percent)
     ids, side = table["set_id"].to_numpy(), table["side"].to_numpy()
-    sets = [np.frombuffer(s.as_py(), dtype=np.uint64) for s in table["ngrams"]]
+    sets = [ngrams for _, ngrams in shingle_sets(table["text"], width)]
     sizes = np.array([len(s) for s in sets])
     rows = np.repeat(np.arange(len(sets)), sizes)
     _, column, used = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -231,15 +231,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         described.join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("group_id")), "set_id")
         .groupBy("set_id", "group_id", "n", "size_class").agg(F.min(F.struct("k1", "k2")).alias("row")).select("*", "row.*").drop("row")
     )
-    texts = docs.select("text", *_row_keys()).join(_deal(chosen), ["k1", "k2"]).select("set_id", "group_id", "size_class", "blocks", "below", "above", "text")
-
-    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in _documents(batches, width):
-            yield rows.set_column(rows.num_columns - 1, "ngrams", pa.array([s.tobytes() for s in sets], pa.binary()))
-
-    rows = texts.mapInArrow(with_sets, "set_id bigint, group_id bigint, size_class int, blocks int, below int, above int, ngrams binary")
-    dealt = rows.select("group_id", "set_id", "ngrams", F.inline(_meetings()))
-    links = dealt.groupBy("group_id", "c1", "c2", "b1", "b2").applyInArrow(lambda table: _multiply(table, percent), "a bigint, b bigint")
+    # Blocks are sent texts, which compress well, rather than hashes of n-grams, which do not.
+    texts = docs.select("text", *_row_keys()).join(_deal(chosen), ["k1", "k2"])
+    dealt = texts.select("group_id", "set_id", "text", F.inline(_meetings()))
+    links = dealt.groupBy("group_id", "c1", "c2", "b1", "b2").applyInArrow(lambda table: _multiply(table, width, percent), "a bigint, b bigint")
     linked = connected_components(materialize(links, "ngram-links"), "ngram-components")
 
     rooted = described.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("component", "set_id")).drop("component")
