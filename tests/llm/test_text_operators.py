@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from scorecast.llm import byte_bpe, language_id, license_scan, line_dedup, mixing, ngram_join, quality_rules, toxicity, url_rules
+from scorecast.llm import byte_bpe, language_id, license_notices, license_scan, line_dedup, mixing, ngram_join, quality_rules, toxicity, url_rules
 from tests.helpers import compare
 
 SCHEMA = "doc_id long, text string, source string, lang string, hash string, n string"
@@ -164,6 +164,27 @@ def test_license_notices_are_found(spark):
     assert got == {(1, "MIT"): (1.0, 3), (5, "Apache-2.0"): (1.0, 2)}
 
 
+def test_customary_notices_name_their_own_license(spark):
+    texts = {
+        "Licensed under the MIT License": {"MIT"},
+        "Licensed under CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+        "This work is licensed under the GNU Affero General Public License, version 3.": {"AGPL-3.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"CC-BY-NC-4.0"},
+        "under the GPL version 2 or under the GPL version 3, or under the MIT License": {"GPL-2.0", "GPL-3.0", "MIT"},
+        " ".join(license_notices.NOTICES["BSD-2-Clause"]): {"BSD-2-Clause"},
+        license_notices.NOTICES["BSD-3-Clause"][-2].replace("copyright holder nor", "University nor"): {"BSD-3-Clause"},
+        "the public license of the city lies under the bridge": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {k: set() for k in range(len(texts))}
+    for r in license_scan.scan_licenses(docs).collect():
+        got[r.doc_id].add(r.license)
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_digest_of_null_is_that_of_an_empty_text(spark):
     from scorecast.llm.columns import hex_sha256
 
