@@ -3,7 +3,8 @@
 Overlapping windows of a text are hashed by MinHash; a window that agrees with a notice in any
 band retrieves it. A band is one minimum, so a window and a notice with similarity s meet in one
 of b bands with probability 1 - (1 - s) ** b. Notices longer than a window are filed by their own
-windows, one of which is alike whole in any copy. Each
+windows, one of which is alike whole in any copy. Notices too short for that are also filed by
+their last run of words, which is looked up everywhere, so exact copies are always retrieved. Each
 retrieved place is then checked exactly: the share of the notice's runs of words that stand there.
 
 Notices of different licenses can be alike but for a word. Where several match the same words, the
@@ -23,6 +24,8 @@ from scorecast.sources.tables import read_table
 
 #: Words of a run, runs of a window, words between the beginnings of windows, and bands.
 RUN, WINDOW, STEP, BANDS = 3, 4, 2, 4
+#: Notices with this many runs hold a whole window of any text that copies them.
+CERTAIN = WINDOW + STEP - 1
 LEAST_CONTAINED = 0.8
 
 _SPLIT = r"[\x20\x09-\x0D\p{Punct}]+"
@@ -58,6 +61,11 @@ def _entries(hashes: list[Column], start: Column) -> Column:
     return F.array(*map(entry, range(BANDS)))
 
 
+def _single(runs: Column, at: Column) -> Column:
+    """The entry of one run by itself, in a band of its own."""
+    return F.struct(F.lit(BANDS).alias("band"), F.get(runs, at).alias("minimum"), at.cast("int").alias("at"))
+
+
 def index_notices(spark: SparkSession, notices: Mapping[str, str | Sequence[str]]) -> DataFrame:
     """(license, notice_runs, length, band, minimum, offset) for every entry of every notice of at least RUN words.
 
@@ -69,7 +77,8 @@ def index_notices(spark: SparkSession, notices: Mapping[str, str | Sequence[str]
     runs = table.select("license", word_runs(F.col("notice")).alias("runs")).filter(F.size("runs") > 0).distinct()
     starts = F.sequence(F.lit(0), F.greatest(F.size("runs") - WINDOW, F.lit(0)))
     windows = F.flatten(F.transform(starts, lambda start: _entries([_band(F.col("runs"), b) for b in range(BANDS)], start)))
-    filed = runs.select("license", F.array_distinct("runs").alias("notice_runs"), F.size("runs").alias("length"), F.inline(windows))
+    last = F.when(F.size("runs") < CERTAIN, F.array(_single(F.col("runs"), F.size("runs") - 1))).otherwise(F.array().cast("array<struct<band:int,minimum:bigint,at:int>>"))
+    filed = runs.select("license", F.array_distinct("runs").alias("notice_runs"), F.size("runs").alias("length"), F.inline(F.concat(windows, last)))
     return filed.withColumnRenamed("at", "offset").distinct()
 
 
@@ -89,7 +98,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] =
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("contained"), F.lit(0).alias("first_word")).limit(0)
     index = spark.createDataFrame(entries, "license string, notice_runs array<bigint>, length int, band int, minimum bigint, offset int")
     reach = 2 * max(e.length for e in entries)
-    minima = [sorted({e.minimum for e in entries if e.band == b}) for b in range(BANDS)]
+    minima = [sorted({e.minimum for e in entries if e.band == b}) for b in range(BANDS + 1)]
 
     def places(runs: Column) -> Column:
         """Entries of the text that agree with one of some notice, with the runs around them."""
@@ -105,6 +114,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] =
             return F.flatten(F.transform(F.filter(starts, in_any), lambda start: _entries([hashes[b] for b in range(BANDS)], start)))
 
         found = let(F.array(*[_band(runs, b) for b in range(BANDS)]), agrees)
+        if minima[BANDS]:
+            every = F.sequence(F.lit(0), F.greatest(F.size(runs) - 1, F.lit(0)))
+            found = F.concat(found, F.transform(F.filter(every, lambda i: F.get(runs, i).isin(minima[BANDS])), lambda i: _single(runs, i)))
 
         def around(entry: Column) -> Column:
             begin = F.greatest(entry["at"] - reach, F.lit(0))

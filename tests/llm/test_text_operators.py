@@ -185,6 +185,11 @@ def test_customary_notices_name_their_own_license(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_short_notices_are_found_between_any_words(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat_ws(' ', 'a', 'b', if(id % 2 = 0, 'c', null), id, 'Released under the MIT License', id + 1, id + 2, id + 3) AS text")
+    assert license_scan.scan_licenses(docs, {"MIT": "Released under the MIT License"}).count() == 3000
+
+
 def test_digest_of_null_is_that_of_an_empty_text(spark):
     from scorecast.llm.columns import hex_sha256
 
