@@ -109,16 +109,8 @@ class ToxicityModel:
         return 1.0 / (1.0 + math.exp(-min(30.0, max(-30.0, bias + a * amount + d * density))))
 
 
-def choose_entries(counts: Iterable[tuple[str, int, int]], n_toxic: int, n_other: int) -> dict[str, float]:
-    """Lexicon from (entry, toxic documents, other documents): smoothed log ratios of their rates.
-
-    An entry is left out if a shorter beginning of it is about as telling, since that finds it too.
-    """
-    weights = {}
-    for entry, toxic, other in counts:
-        weight = math.log((toxic + 0.5) / (n_toxic + 1.0)) - math.log((other + 0.5) / (n_other + 1.0))
-        if toxic >= LEAST_DOCS and weight >= LEAST_WEIGHT:
-            weights[entry] = weight
+def choose_entries(weights: dict[str, float]) -> dict[str, float]:
+    """Leaves out an entry if a shorter beginning of it is about as telling, since that finds it too."""
     return {e: w for e, w in weights.items() if not any(weights.get(e[:k], -1.0) >= w - 0.1 for k in range(SHORTEST, len(e)))}
 
 
@@ -152,7 +144,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
             seen: Counter = Counter()
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen.update((w[:k], toxic) for w, k in {(w[:LONGEST], k) for w in set(fold(text)) for k in range(SHORTEST, min(LONGEST, len(w)) + 1)})
-                seen["", toxic] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int32()), pa.array(list(seen.values()), pa.int64())],
                 names=["entry", "toxic", "n"],
@@ -160,12 +151,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
 
     by_label = [F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col("n"))), F.lit(0)).alias(name) for k, name in ((1, "toxic"), (0, "other"))]
     counted = sample.mapInArrow(count, "entry string, toxic int, n bigint").groupBy("entry").agg(*by_label)
-    telling = counted.filter((F.col("entry") == "") | ((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") > F.col("other"))))
-    rows = telling.orderBy(F.col("entry") != "", F.col("toxic").desc(), "entry").limit(MAX_ENTRIES).collect()
-    totals = rows[0] if rows and rows[0].entry == "" else None
-    if totals is None or not totals.toxic or not totals.other:
+    totals = sample.groupBy().agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("other")).first()
+    if not totals.toxic or not totals.other:
         return ToxicityModel({}, (-30.0, 0.0, 0.0))
-    lexicon = ToxicityModel(choose_entries([(r.entry, r.toxic, r.other) for r in rows[1:]], totals.toxic, totals.other), (0.0, 0.0, 0.0))
+    # Smoothed log ratio of the rates in toxic and other documents.
+    weight = F.log((F.col("toxic") + 0.5) / (totals.toxic + 1.0)) - F.log((F.col("other") + 0.5) / (totals.other + 1.0))
+    telling = counted.withColumn("weight", weight).filter((F.col("toxic") >= LEAST_DOCS) & (F.col("weight") >= LEAST_WEIGHT))
+    rows = telling.orderBy(F.col("toxic").desc(), "entry").limit(MAX_ENTRIES).collect()
+    lexicon = ToxicityModel(choose_entries({r.entry: r.weight for r in rows}), (0.0, 0.0, 0.0))
     shared = spark.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("amount double, density double")

@@ -139,6 +139,13 @@ def test_toxicity_folds_disguises_and_spares_phrases():
     assert 0.0 <= model.score(None) == model.score("") < 0.5
 
 
+def test_rare_toxic_documents_still_teach_their_words(spark):
+    # Made-up texts: "grobble" is in 12 of 20 toxic and in 14 of 1,980 other documents.
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat('plain words here', if(id < 12 OR id BETWEEN 100 AND 113, ' grobble', '')) AS text")
+    model = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 20) AS toxic"))
+    assert model.evidence("a grobble")[0] > 0 == model.evidence("plain words")[0]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = toxicity.document_toxicity(spark, folder).filter("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
