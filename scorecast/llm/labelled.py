@@ -22,3 +22,11 @@ def sample_share(rows: DataFrame, most: int) -> Column:
     if n <= most:
         return F.lit(True)
     return F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_STEPS)) < int(_STEPS * most / n)
+
+
+def sample_each(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """About ``most`` of the rows of each ``label``, or all where there are fewer, by a hash of ``doc_id``."""
+    counts = rows.groupBy(F.col(label).alias("counted_label")).agg(F.count("*").alias("label_rows"))
+    step = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_STEPS))
+    chosen = (F.col(label) == F.col("counted_label")) & ((F.col("label_rows") <= most) | (step * F.col("label_rows") < _STEPS * most))
+    return rows.join(F.broadcast(counts), chosen).select(*[rows[c] for c in rows.columns])

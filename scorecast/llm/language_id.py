@@ -2,7 +2,7 @@
 
 A word seen in training scores by its log frequency in each language. An unseen word falls back to
 its character n-grams: the longest length of which any n-gram is known, down to single letters.
-The model is fitted on a bounded sample of labelled documents and sent to the tasks.
+The model is fitted on a bounded sample of each language's documents and sent to the tasks.
 """
 
 from __future__ import annotations
@@ -14,18 +14,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecast.llm.columns import free_names
-from scorecast.llm.labelled import held_out, sample_share
+from scorecast.llm.labelled import held_out, sample_each
 from scorecast.session import ship_library
 from scorecast.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Most labelled documents to learn from, and most words and n-grams to remember of them.
+#: Most labelled documents of each language to learn from, and most words and n-grams to remember.
+#: The languages have equal parts of the latter; what one leaves over goes to the others.
 MAX_TRAINING_DOCS = 20_000
 MAX_TERMS = 300_000
+#: Parts in which a language's terms are ranked, so that no task ranks all of them.
+_RANKED_PARTS = 64
 LONGEST_GRAM = 4
 #: Unseen words whose scores a task remembers.
 _REMEMBERED = 200_000
@@ -94,10 +97,10 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_terms: int = MAX_TERMS) -> LanguageModel:
-    """Fit on ``text`` and non-null ``lang`` of at most about ``max_docs`` rows, chosen by hash."""
+    """Fit on ``text`` and non-null ``lang`` of at most about ``max_docs`` rows of each language, chosen by hash."""
     ship_library(docs.sparkSession)
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = labelled.filter(sample_share(labelled, max_docs)).select("lang", "text")
+    labelled = docs.select("doc_id", "lang", "text").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sample = sample_each(labelled, "lang", max_docs).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +118,9 @@ def learn_languages(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_term
             )
 
     counted = sample.mapInArrow(count, "lang string, term string, n bigint").groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    common = counted.filter("n >= 2").orderBy(F.col("n").desc(), "term", "lang").limit(max_terms)
+    part = F.pmod(F.xxhash64("term"), F.lit(_RANKED_PARTS))
+    rank = F.row_number().over(Window.partitionBy("lang", part).orderBy(F.col("n").desc(), "term"))
+    common = counted.filter("n >= 2").withColumn("rank", rank).withColumn("part", part).orderBy("rank", "part", "lang").limit(max_terms)
     return LanguageModel.fit([(r.lang, r.term, r.n) for r in common.collect()])
 
 

@@ -158,6 +158,12 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert found.filter("lang IS NOT NULL").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "if(id % 400 = 0, 'fi', 'en') AS lang", "if(id % 400 = 0, 'hyvää yötä', concat('good night ', chr(97 + id % 26), 'oat')) AS text")
+    assert language_id.learn_languages(docs, max_docs=50).predict("hyvää yötä")[0] == "fi"
+    assert language_id.learn_languages(docs, max_terms=60).predict("hyvää yötä")[0] == "fi"
+
+
 def test_language_of_odd_texts(docs):
     got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, language_id.learn_languages(docs)).collect()}
     assert got[1000] == got[1001] == got[1009] == "und" and got[0] == "en"
