@@ -1,16 +1,18 @@
 """Join documents whose sets of word n-grams overlap, by Jaccard similarity.
 
 The overlaps are the product of the document by n-gram incidence matrix with its transpose. It is
-never formed whole:
-
-1. Bounds from the set sizes tell how many n-grams two linked documents can differ in. The columns
-   are cut into more parts than that, so linked documents agree entirely on some part; documents
-   that agree on none are discarded by one hash per part, without being multiplied. N-grams that
-   thousands of documents share do no harm here, as a part holds several.
-2. The remaining rows are multiplied in blocks, overlap counts adding up over slabs of columns.
-   A large group is dealt to blocks by set size, and only blocks whose sizes allow a link meet.
-   Pairs whose overlap is below the bound of their sizes are dropped in the task, which returns a
-   spanning tree of its links rather than the pairs.
+never formed whole; bounds from the set sizes tell how many n-grams two linked documents can differ
+in, and discard nearly all pairs before anything is multiplied:
+
+1. The columns are cut into parts so small that linked documents agree entirely on some part. Only
+   documents that share a part are looked at further.
+2. Each document has a sketch, the number of its n-grams in each of 128 buckets. Two sets differ by at
+   least as much as their sketches, so sets whose sketches are too far apart are discarded. Sharing
+   a part that holds nothing but common phrases therefore connects no unrelated documents.
+3. Groups connected by what remains are multiplied in blocks, overlap counts adding up over slabs of
+   columns. A large group is dealt to blocks by set size, and only blocks whose sizes allow a link
+   meet. Pairs whose overlap is below the bound of their sizes are dropped in the task, which returns
+   a spanning tree of its links rather than the pairs.
 
 Documents with equal sets are one row of the matrix. Nothing is sampled or capped.
 """
@@ -33,6 +35,13 @@ from scorecast.sources.tables import read_table
 
 #: Rows and n-grams of a block of the product, and columns multiplied at once.
 BLOCK_DOCS, BLOCK_NGRAMS, SLAB = 1024, 400_000, 4096
+#: Buckets of a sketch, and sketches compared in one task.
+BUCKETS, BLOCK_SKETCHES = 128, 4096
+#: Of large sets, only so many parts are looked at, each with so many differences on average. Two linked
+#: sets then differ in all of them with a chance below 1e-12, the order of that of equal hashes.
+FEW_PARTS, MANY_PARTS = (68, 1), (210, 2)
+#: Sets of one part that a task holds at once, and groups whose pairs are all compared side by side.
+_HELD, _SMALL = 20_000, 12
 
 
 class SizeBounds:
@@ -79,9 +88,10 @@ def part_hashes(ngrams: np.ndarray, bounds: SizeBounds) -> np.ndarray:
     """One hash for each part of the columns in which the set has an n-gram.
 
     A set takes part in the cut for its own size class and in that for the next, where it can be
-    the smaller one. d differences leave all but d parts alike. There are spare parts, as two sets
-    also agree where both have nothing; a set with more empty parts than that adds its lowest
-    n-grams, of which two linked sets share one.
+    the smaller one. In a small set, d differences leave all but d parts alike. There are spare parts,
+    as two sets also agree where both have nothing; a set with more empty parts than that adds its
+    lowest n-grams, of which two linked sets share one. In a large set, differences fall into the parts
+    at random, so the first of many parts are enough, and they can hold more n-grams.
     """
     n = len(ngrams)
     own = bounds.size_class(n)
@@ -89,17 +99,27 @@ def part_hashes(ngrams: np.ndarray, bounds: SizeBounds) -> np.ndarray:
     for k in (own, own + 1):
         differ = bounds.most_different(k)
         spare = differ // 16
-        parts = differ + 1 + spare
+        used, load = MANY_PARTS if differ >= MANY_PARTS[0] * MANY_PARTS[1] else FEW_PARTS
+        all_parts = differ < used
+        parts = differ + 1 + spare if all_parts else differ // load
         part = ((ngrams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        begin = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        if not all_parts:
+            part = part[: np.searchsorted(part, used)]
         cut = np.uint64(k * 0x10001 + 1)
-        found.append(mix(np.add.reduceat(mix(ngrams + cut), begin) ^ (part[begin] * np.uint64(0xD6E8FEB86659FD93) + cut)))
-        if parts - len(begin) > spare:
+        begin = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
+        if len(begin):
+            found.append(mix(np.add.reduceat(mix(ngrams[: len(part)] + cut), begin) ^ (part[begin] * np.uint64(0xD6E8FEB86659FD93) + cut)))
+        if all_parts and parts - len(begin) > spare:
             lowest = n - -(-bounds.percent * n // 100) + 1
             found.append(mix(ngrams[:lowest] ^ ~cut))
     return np.concatenate(found)
 
 
+def sketch(ngrams: np.ndarray) -> bytes:
+    """How many n-grams fall into each bucket, 255 at most."""
+    return np.minimum(np.bincount((ngrams % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
 def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
@@ -107,23 +127,115 @@ def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[
             yield rows, [s for _, s in shingle_sets(rows.column("text"), width)]
 
 
-def _group_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of set ids that agree on a part, each with the smallest set of its part."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Sorted rows in tables that end where a value of ``key`` ends.
+
+    More than ``most`` rows of one value come by themselves, in several tables, marked by True.
+    """
+    held, running = None, None
+    for batch in batches:
+        rows = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        if not rows.num_rows:
+            continue
+        keys = rows[key].to_numpy()
+        if running is not None:
+            same = int(np.searchsorted(keys, running, side="right"))
+            if same:
+                yield rows.slice(0, same), True
+            rows, keys = rows.slice(same), keys[same:]
+            if not len(keys):
+                held = None
+                continue
+            running = None
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield rows.slice(0, last), False
+        held = rows.slice(last)
+        if held.num_rows > most:
+            yield held, True
+            held, running = None, keys[-1]
+    if held is not None and held.num_rows:
+        yield held, False
+
+
+def _sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(group_id, set_id) of sets that share a part. Parts with the same sets are one group."""
+    for rows, is_large in _whole_groups(batches, "part", _HELD):
+        part, sets = rows["part"].to_numpy(), rows["set_id"].to_numpy()
+        new = np.concatenate([[True], (part[1:] != part[:-1]) | (sets[1:] != sets[:-1])])
+        part, sets = part[new], sets[new]
+        if not is_large:
+            begin = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+            size = np.diff(np.append(begin, len(part)))
+            name = np.add.reduceat(mix(sets.view(np.uint64)), begin).view(np.int64)
+            shared = np.repeat(size > 1, size)
+            part, sets = np.repeat(name, size)[shared], sets[shared]
+        yield pa.record_batch({"group_id": part, "set_id": sets})
+
+
+def _may_link(sizes: np.ndarray, sketches: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets i and j can link: whether their sketches differ by no more than linked sets of their sizes do."""
+    apart = np.abs(sketches[i].astype(np.int16) - sketches[j]).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * apart <= (100 - percent) * (sizes[i] + sizes[j])
+
+
+def _close_sets(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of one group (``at``) that may link, as pairs that connect all such rows."""
+    at, sizes = rows["at"].to_numpy(), rows["n"].to_numpy()
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, BUCKETS)
+    begin = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    count = np.diff(np.append(begin, len(at)))
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    small = np.flatnonzero(np.repeat(count <= _SMALL, count))
+    for lag in range(1, _SMALL):
+        small = small[small + lag < len(at)]
+        small = small[at[small] == at[small + lag]]
+        for k in range(0, len(small), 50_000):
+            i = small[k : k + 50_000]
+            i = i[_may_link(sizes, sketches, i, i + lag, percent)]
+            left.append(i)
+            right.append(i + lag)
+    for first, n in zip(begin[count > _SMALL].tolist(), count[count > _SMALL].tolist()):
+        # Each set reached looks for more among those that none has reached, so a group of copies takes few looks.
+        rest, reached = np.arange(first + 1, first + n), [first]
+        while len(rest):
+            if not reached:
+                reached, rest = [int(rest[0])], rest[1:]
+                continue
+            i = reached.pop()
+            found = _may_link(sizes, sketches, np.full(len(rest), i), rest, percent)
+            left.append(np.full(found.sum(), i))
+            right.append(rest[found])
+            reached += rest[found].tolist()
+            rest = rest[~found]
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _group_links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of set ids that connect all sets that may link. ``sets`` has (set_id, n, size_class, sketch)."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds, seen = SizeBounds(percent), set()
-        for _, sets in _documents(batches, width):
+        for _, found in _documents(batches, width):
             keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for ngrams in sets:
+            for ngrams in found:
                 if len(ngrams) and (name := set_id(ngrams)) not in seen:
                     seen.add(name)  # copies within a task add nothing new
                     keys.append(part_hashes(ngrams, bounds))
                     owners.append(np.full(len(keys[-1]), name))
             yield pa.record_batch({"part": np.concatenate(keys).view(np.int64), "set_id": np.concatenate(owners)})
 
-    parts = docs.select("text").mapInArrow(hashes, "part bigint, set_id bigint")
-    least = F.min("set_id").over(Window.partitionBy("part").orderBy("set_id"))  # running, so no part is held whole
-    return parts.withColumn("b", least).filter("b <> set_id").select(F.col("set_id").alias("a"), "b").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in _whole_groups(batches, "at", 1 << 60):
+            i, j = _close_sets(rows, percent)
+            ids = rows["set_id"].to_numpy()
+            yield pa.record_batch({"a": ids[i], "b": ids[j]})
+
+    parts = docs.select("text").mapInArrow(hashes, "part bigint, set_id bigint").repartition("part").sortWithinPartitions("part", "set_id")
+    sharers = materialize(parts.mapInArrow(_sharers, "group_id bigint, set_id bigint").distinct(), "ngram-sharers")
+    dealt = _deal(sharers.join(sets, "set_id"), BLOCK_SKETCHES, None).select("group_id", "set_id", "n", "sketch", F.inline(_meetings()))
+    at = F.xxhash64("group_id", "c1", "c2", "b1", "b2").alias("at")
+    return dealt.select(at, "set_id", "n", "sketch").repartition("at").sortWithinPartitions("at").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _multiply(table: pa.Table, width: int, percent: int) -> pa.Table:
@@ -162,15 +274,16 @@ def _multiply(table: pa.Table, width: int, percent: int) -> pa.Table:
 
 
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, k1, k2, n, size_class, set_id) of each row; k1 and k2 name its id and text."""
+    """(doc_id, k1, k2, n, size_class, set_id, sketch) of each row; k1 and k2 name its id and text."""
 
-    @F.arrow_udf("n bigint, size_class int, set_id bigint")
+    @F.arrow_udf("n bigint, size_class int, set_id bigint, sketch binary")
     def describe(texts: pa.Array) -> pa.Array:
         bounds, found = SizeBounds(percent), []
         for at in range(0, len(texts), 500):
-            found += [(len(s), bounds.size_class(len(s)) if len(s) else -1, set_id(s)) for _, s in shingle_sets(texts.slice(at, 500), width)]
-        n, size_class, names = zip(*found) if found else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(size_class, pa.int32()), pa.array(names, pa.int64())], ["n", "size_class", "set_id"])
+            found += [(len(s), bounds.size_class(len(s)) if len(s) else -1, set_id(s), sketch(s)) for _, s in shingle_sets(texts.slice(at, 500), width)]
+        columns = zip(*found) if found else ((), (), (), ())
+        kinds = {"n": pa.int64(), "size_class": pa.int32(), "set_id": pa.int64(), "sketch": pa.binary()}
+        return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], list(kinds))
 
     return docs.select("doc_id", *_row_keys(), describe("text").alias("d")).select("doc_id", "k1", "k2", "d.*")
 
@@ -179,22 +292,23 @@ def _row_keys() -> list[Column]:
     return [F.xxhash64("text").alias("k1"), F.xxhash64("doc_id", F.lit("row"), "text").alias("k2")]
 
 
-def _deal(sets: DataFrame) -> DataFrame:
+def _deal(sets: DataFrame, block_docs: int, block_ngrams: int | None) -> DataFrame:
     """Adds to (group_id, set_id, n, size_class, ...) how many blocks its class and both neighbours have.
 
-    The columns are null in a group that is one block.
+    The columns are null in a group that is one block, of ``block_docs`` sets and ``block_ngrams`` n-grams.
     """
+    too_many = (F.col("docs") > block_docs) | (F.col("ngrams") > block_ngrams if block_ngrams else F.lit(False))
     by_class = sets.groupBy("group_id", "size_class").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("ngrams"))
-    group, in_order = Window.partitionBy("group_id"), Window.partitionBy("group_id").orderBy("size_class")
-    blocks = F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("ngrams") / BLOCK_NGRAMS)).cast("int")
-    large = (
-        by_class.withColumn("blocks", blocks)
+    large = by_class.groupBy("group_id").agg(F.sum("docs").alias("docs"), F.sum("ngrams").alias("ngrams")).filter(too_many).select("group_id")
+    in_order = Window.partitionBy("group_id").orderBy("size_class")
+    blocks = F.greatest(F.ceil(F.col("docs") / block_docs), F.ceil(F.col("ngrams") / block_ngrams) if block_ngrams else F.lit(1)).cast("int")
+    classes = (
+        by_class.join(large, "group_id", "left_semi")
+        .withColumn("blocks", blocks)
         .withColumn("below", F.when(F.lag("size_class").over(in_order) == F.col("size_class") - 1, F.lag("blocks").over(in_order)))
         .withColumn("above", F.when(F.lead("size_class").over(in_order) == F.col("size_class") + 1, F.lead("blocks").over(in_order)))
-        .withColumn("is_large", (F.sum("docs").over(group) > BLOCK_DOCS) | (F.sum("ngrams").over(group) > BLOCK_NGRAMS))
-        .filter("is_large")
     )
-    return sets.join(large.select("group_id", "size_class", "blocks", "below", "above"), ["group_id", "size_class"], "left")
+    return sets.join(materialize(classes.select("group_id", "size_class", "blocks", "below", "above"), "ngram-blocks"), ["group_id", "size_class"], "left")
 
 
 def _meetings() -> Column:
@@ -226,13 +340,11 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     ship_library(spark)
     described = materialize(_describe(docs, width, percent), "ngram-rows")
-    groups = connected_components(_group_links(docs, width, percent), "ngram-groups")
-    chosen = (
-        described.join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("group_id")), "set_id")
-        .groupBy("set_id", "group_id", "n", "size_class").agg(F.min(F.struct("k1", "k2")).alias("row")).select("*", "row.*").drop("row")
-    )
+    sets = described.filter("n > 0").groupBy("set_id", "n", "size_class", "sketch").agg(F.min(F.struct("k1", "k2")).alias("row"))
+    groups = connected_components(_group_links(docs, sets.drop("row"), width, percent), "ngram-groups")
+    chosen = sets.drop("sketch").join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("group_id")), "set_id").select("*", "row.*").drop("row")
     # Blocks are sent texts, which compress well, rather than hashes of n-grams, which do not.
-    texts = docs.select("text", *_row_keys()).join(_deal(chosen), ["k1", "k2"])
+    texts = docs.select("text", *_row_keys()).join(_deal(chosen, BLOCK_DOCS, BLOCK_NGRAMS), ["k1", "k2"])
     dealt = texts.select("group_id", "set_id", "text", F.inline(_meetings()))
     links = dealt.groupBy("group_id", "c1", "c2", "b1", "b2").applyInArrow(lambda table: _multiply(table, width, percent), "a bigint, b bigint")
     linked = connected_components(materialize(links, "ngram-links"), "ngram-components")

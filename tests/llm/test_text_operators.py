@@ -86,6 +86,7 @@ def test_components_match_brute_force(docs):
 def test_large_groups_are_multiplied_in_blocks(docs, monkeypatch):
     expected = sorted(map(str, ngram_join.link_documents(docs, 2, 60).select("doc_id", "component_id").collect()))
     monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(ngram_join, "BLOCK_SKETCHES", 3)
     assert sorted(map(str, ngram_join.link_documents(docs, 2, 60).select("doc_id", "component_id").collect())) == expected
 
 
