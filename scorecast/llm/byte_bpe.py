@@ -94,8 +94,8 @@ class MergeTable:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.union[at], self.none)
 
-    def merge_rows(self, pieces: list[bytes]) -> list[list[int]]:
-        """Token ids of pieces of similar length, of two bytes at least."""
+    def merge_rows(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids, as 32-bit numbers, of pieces of similar length, of two bytes at least."""
         length = np.array(list(map(len, pieces)))
         n, width = len(pieces), int(length.max())
         raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), dtype=np.uint8).reshape(n, width)
@@ -124,7 +124,7 @@ class MergeTable:
             more = left >= 0
             r, k = row[more], left[more]
             leaves[r, k] = np.minimum(none, self.rank(ids[r, k], ids[r, i[more]]) * width + k)
-        flat, ends = ids[part].tolist(), np.cumsum(part.sum(axis=1)).tolist()
+        flat, ends = ids[part].astype(np.int32).tobytes(), (4 * np.cumsum(part.sum(axis=1))).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
@@ -135,7 +135,7 @@ class ByteBpe:
         self.ranks, self.pattern = ranks, pattern
         self._pieces = regex.compile(pattern).findall
         self._table: pa.Array | None = None
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}  # ids as 32-bit numbers; bytes are small and cost the garbage collector nothing
         self._merges: MergeTable | None = None
 
     def __reduce__(self):
@@ -155,9 +155,9 @@ class ByteBpe:
             raw = piece.encode()
             whole = self.ranks.get(raw)
             if whole is not None:
-                self._known[piece] = [whole]
+                self._known[piece] = np.int32(whole).tobytes()
             elif len(raw) > FAN_OUT:
-                self._known[piece] = merge_bytes(raw, self.ranks)
+                self._known[piece] = np.array(merge_bytes(raw, self.ranks), dtype=np.int32).tobytes()
             else:
                 words.append((len(raw), raw, piece))
         words.sort()
@@ -165,8 +165,8 @@ class ByteBpe:
             rows = words[at : at + 2000]
             self._known.update(zip([r[2] for r in rows], self._merges.merge_rows([r[1] for r in rows])))
 
-    def encode_all(self, texts: Sequence[str | None]) -> Iterator[list[int]]:
-        """Token ids of each text; a null text has none."""
+    def encode_all(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """Token ids of each text as 32-bit numbers; a null text has none."""
         for at in range(0, len(texts), _TEXTS):
             pieces = [self._pieces(t or "") for t in texts[at : at + _TEXTS]]
             if len(self._known) > _REMEMBERED:
@@ -174,13 +174,13 @@ class ByteBpe:
             new = set(chain.from_iterable(pieces)).difference(self._known)
             self._learn(new)
             for own in pieces:
-                yield list(chain.from_iterable(map(self._known.__getitem__, own)))
+                yield b"".join(map(self._known.__getitem__, own))
             for piece in new:
                 if len(piece) > FAN_OUT:
                     del self._known[piece]
 
     def encode(self, text: str | None) -> list[int]:
-        return next(self.encode_all([text]))
+        return np.frombuffer(next(self.encode_all([text])), dtype=np.int32).tolist()
 
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each row of token ids; null ids give none.
@@ -209,9 +209,9 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [np.array(found, dtype=np.int32) for found in shared.value.encode_all(texts.to_pylist())]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        ids = [found for at in range(0, len(texts), _TEXTS) for found in shared.value.encode_all(texts.slice(at, _TEXTS).to_pylist())]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
     return docs.withColumn("token_ids", encode("text"))
 

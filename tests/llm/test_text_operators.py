@@ -110,7 +110,9 @@ def test_byte_bpe_matches_the_public_library(docs):
     tokenizer = byte_bpe.load_tokenizer()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    public = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md")) as lines:
+        pattern = re.search(r'PATTERN = r"""(.*)"""', lines.read())[1]
+    public = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     for r in byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, tokenizer), tokenizer).collect():
         assert r.token_ids == public.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
     for n in (63, 64, 65, 66, 4097):
