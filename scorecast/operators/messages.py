@@ -38,11 +38,17 @@ _END = "end of line"
 FEATURE_PREFIX = "feature-"
 
 
+_NOT_FINITE = "(NaN|-?Infinity)"
+#: A quoted text such as "5d" or "0x1p3": a number to Java, but not to a reader of JSON.
+_ODD_TEXT = r'"\s*[+-]?(?:0[xX]|[0-9.][0-9.eE+-]*[dDfF]\s*")'
+
+
 def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_members`` (map of member key to JSON variant), ``ok`` and ``n_records``.
+    """Add ``_members`` (map of member key to JSON variant), ``ok``, ``n_records`` and ``_odd_text``.
 
     ``ok`` is true when the whole line is one JSON object; ``n_records`` counts its distinct member
-    keys and is null otherwise. Of a key that a record repeats, the last value counts.
+    keys and is null otherwise. Of a key that a record repeats, the last value counts. ``_odd_text``
+    tells whether any text in the line is a number to Java only, so that its records need a closer look.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     strict = {"allowSingleQuotes": "false"}
@@ -50,7 +56,8 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     # anything after its object is a fault or moves the second item. Members are skipped here.
     framed = F.concat(F.lit("["), F.col(value_col), F.lit(f',{{"{_END}":0}}]'))
     items = F.from_json(framed, f"array<struct<`{_END}`:int>>", strict)
-    checked = computed_once(lines, {"_whole": F.get(items, F.lit(1)).getField(_END) == 0})
+    odd_text = F.coalesce(F.col(value_col).rlike(_ODD_TEXT), F.lit(False))
+    checked = computed_once(lines, {"_whole": F.get(items, F.lit(1)).getField(_END) == 0, "_odd_text": odd_text})
     members = F.when(F.col("_whole"), F.from_json(F.col(value_col), "map<string,variant>", strict))
     decoded = computed_once(checked, {"_members": members})
     distinct = computed_once(decoded, {"n_records": F.size(F.array_distinct(F.map_keys("_members"))).cast("int")})
@@ -68,8 +75,10 @@ def _exploded(decoded: DataFrame, explode: Callable[[str], Column]) -> DataFrame
     ``_first`` is the position of the line's first remaining member.
     """
     keys = F.when(F.size("_members") > F.col("n_records"), F.map_keys("_members"))
+    # A line that is an object is known by its members; only others are copied to their row.
+    lines = {"value": F.when(~F.col("ok"), F.col("value")).alias("value")} if "value" in decoded.columns else {}
     rows = decoded.withColumn("_repeats", keys).select(
-        *[c for c in decoded.columns if c != "_members"], "_repeats", explode("_members").alias("position", "record_key", "_member")
+        *[lines.get(c, F.col(c)) for c in decoded.columns if c != "_members"], "_repeats", explode("_members").alias("position", "record_key", "_member")
     )
     repeats = F.col("_repeats")
     first = F.array_min(F.transform(F.array_distinct(repeats), lambda key: _last_position(repeats, key)))
@@ -83,9 +92,22 @@ def explode_members(decoded: DataFrame) -> DataFrame:
 
 
 def member_json(member: Column) -> Column:
-    """JSON text of a member. Spark's writer quotes non-finite numbers; they are restored to
-    the bare tokens the producer wrote."""
-    return F.regexp_replace(F.to_json(member), r'"(NaN|-?Infinity)"', "$1")
+    """JSON text of a member.
+
+    Spark's writer quotes non-finite numbers. Those of a record are restored to the bare tokens that
+    the producer wrote, while texts such as "NaN" keep their quotes.
+    """
+    text = F.to_json(member)
+    entries = F.map_entries(F.call_function("try_variant_get", member, F.lit("$"), F.lit("map<string,variant>")))
+    fields = F.transform(entries, lambda e: F.concat(F.regexp_extract(F.to_json(F.array(e["key"])), r"(?s)^\[(.*)\]$", 1), F.lit(":"), _value_json(e["value"])))
+    record = F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))
+    return F.when(text.rlike(f'"{_NOT_FINITE}"'), F.coalesce(record, _value_json(member))).otherwise(text)
+
+
+def _value_json(value: Column) -> Column:
+    """JSON text of a field; a field without a value is null."""
+    text = F.coalesce(F.to_json(value), F.lit("null"))
+    return F.when(F.schema_of_variant(value).isin("DOUBLE", "FLOAT"), F.regexp_replace(text, f'^"{_NOT_FINITE}"$', "$1")).otherwise(text)
 
 
 def _finite(x: Column) -> Column:
@@ -93,7 +115,7 @@ def _finite(x: Column) -> Column:
 
 
 def _has_java_suffix(text: Column) -> Column:
-    return text.rlike(r"(?i)([0-9.][df]|0x.*)\s*$")
+    return text.rlike(r"(?i)([0-9.][df]\s*$|^\s*[+-]?0x)")
 
 
 def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -111,11 +133,12 @@ def _struct_type(width: int) -> str:
     return f"struct<{fields}, label: string>"
 
 
-def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) -> DataFrame:
+def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH, keep_unlabelled: bool = False) -> DataFrame:
     """Add ``d``, ``features``, ``label`` and ``reason`` (null when accepted) to member rows.
 
     ``width`` is the expected feature count: a number, or a column when it varies per row.
-    Rejected records keep null features and label.
+    Rejected records have null features and label; with ``keep_unlabelled``, those rejected only for
+    their label have their features.
 
     With a fixed width, a record is first cast straight to a struct of ``feature-0`` ..
     ``feature-(W-1)`` doubles and a text label: field access then runs in generated code. Only
@@ -124,7 +147,7 @@ def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) ->
     """
     rec = F.expr("try_variant_get(_member, '$', 'map<string,variant>')")
     out = computed_once(members, {"_rec": rec})
-    quoted_suffix = F.coalesce(F.col("value").rlike(r"[0-9.][dDfF]\s*\""), F.lit(False)) if "value" in members.columns else F.lit(False)
+    odd_text = F.col("_odd_text") if "_odd_text" in members.columns else F.to_json("_member").rlike(_ODD_TEXT)
     keys = F.filter(F.map_keys(F.col("_rec")), lambda k: k.startswith(FEATURE_PREFIX))
     d = F.size(keys).cast("int")
     # General path: look every feature-i key up in the record's map.
@@ -146,7 +169,7 @@ def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) ->
     else:
         fast = F.expr(f"try_variant_get(_member, '$', '{_struct_type(int(width))}')")
         out = computed_once(out, {"d": d, "_w": F.lit(int(width))})
-        out = computed_once(out, {"_fast": F.when((F.col("d") == F.col("_w")) & ~quoted_suffix, fast)})
+        out = computed_once(out, {"_fast": F.when((F.col("d") == F.col("_w")) & ~odd_text, fast)})
         fast_vals = [F.col("_fast").getField(f"{FEATURE_PREFIX}{j}") for j in range(int(width))]
         fast_ok = F.col("_fast").isNotNull()
         for v in fast_vals:
@@ -169,13 +192,14 @@ def extract_records(members: DataFrame, width: int | Column = DEFAULT_WIDTH) ->
     )
     out = computed_once(out, {"reason": reason, "_label_value": label_value})
     accepted = F.col("reason").isNull()
-    out = out.withColumn("features", F.when(accepted, F.col("_vals"))).withColumn("label", F.when(accepted, F.col("_label_value")))
-    return out.drop("_rec", "_vals", "_fast", "_fast_ok", "_label_text", "_label_value", "_feature_ok", "_w")
+    has_features = accepted | (F.col("reason") == BAD_LABEL) if keep_unlabelled else accepted
+    out = out.withColumn("features", F.when(has_features, F.col("_vals"))).withColumn("label", F.when(accepted, F.col("_label_value")))
+    return out.drop("_rec", "_odd_text", "_vals", "_fast", "_fast_ok", "_label_text", "_label_value", "_feature_ok", "_w")
 
 
-def parse_records(lines: DataFrame, width: int | Column = DEFAULT_WIDTH) -> DataFrame:
+def parse_records(lines: DataFrame, width: int | Column = DEFAULT_WIDTH, keep_unlabelled: bool = False) -> DataFrame:
     """Decode, explode and extract: one row per member of an object line, with its reason."""
-    return extract_records(explode_members(decode_lines(lines)), width)
+    return extract_records(explode_members(decode_lines(lines)), width, keep_unlabelled)
 
 
 def accepted(records: DataFrame) -> DataFrame:

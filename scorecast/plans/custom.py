@@ -4,19 +4,17 @@ A feature transform is any function from a feature-array column to a feature-arr
 applied left to right; built-in column expressions stay inside the JVM, and a Python function
 over whole batches of rows enters as an Arrow-batched pandas UDF.
 
-An estimator is any object with ``fit(X, y)`` returning a fitted object with ``predict(X)``
-(NumPy arrays). It runs once per batch inside a grouped Arrow task, so a batch's rows must
-fit in one task; the built-in elastic net has no such limit.
+An estimator is any object with ``fit(X, y)`` returning a fitted object with ``predict(X)`` (NumPy
+arrays); a batch's rows must then fit in one task. One that can summarize rows, merge summaries and fit
+from a summary, as the built-in elastic net does, takes batches of any size (``operators.partial_fits``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Protocol
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +23,11 @@ from scorecast.functions.scaling import zscore_array
 from scorecast.layout import DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM
 from scorecast.operators import messages as M
 from scorecast.operators.models import load_model
-from scorecast.operators.moments import feature_matrix
+from scorecast.operators.moments import Moments
+from scorecast.operators.partial_fits import Estimator, MergeableEstimator, fit_models, score_models
 from scorecast.operators.regression import GROUP_KEY, metric_columns
-from scorecast.operators.solver import fit_from_rows
 from scorecast.plans.batches import training_records
-from scorecast.session import ship_library
+from scorecast.session import materialize, ship_library
 from scorecast.sources.tables import read_messages
 
 FeatureTransform = Callable[[Column], Column]
@@ -73,12 +71,6 @@ def transform_chain(spark: SparkSession, data_dir: str, transforms: Sequence[Fea
     return apply_transforms(records, chain).select("run_id", "seq", "record_key", "features", "label")
 
 
-class Estimator(Protocol):
-    def fit(self, X: np.ndarray, y: np.ndarray) -> "Estimator": ...
-
-    def predict(self, X: np.ndarray) -> np.ndarray: ...
-
-
 class ElasticNet:
     """The library's elastic net behind the estimator interface."""
 
@@ -88,45 +80,39 @@ class ElasticNet:
         self.intercept = 0.0
         self.coefficients = np.zeros(0)
 
-    def fit(self, X: np.ndarray, y: np.ndarray) -> "ElasticNet":
-        self.intercept, self.coefficients = fit_from_rows(X, y, self.reg_param, self.elastic_net_param)
+    def summarize(self, X: np.ndarray, y: np.ndarray) -> Moments:
+        return Moments.of_rows(np.column_stack([X, y]))
+
+    def merge(self, a: Moments, b: Moments) -> Moments:
+        return a + b
+
+    def fit_summary(self, summary: Moments) -> "ElasticNet":
+        self.intercept, self.coefficients = summary.fit(self.reg_param, self.elastic_net_param)
         return self
 
+    def fit(self, X: np.ndarray, y: np.ndarray) -> "ElasticNet":
+        return self.fit_summary(self.summarize(X, y))
+
     def predict(self, X: np.ndarray) -> np.ndarray:
         return self.intercept + X @ self.coefficients
 
 
-_SCORED = pa.schema([(GROUP_KEY, pa.int64()), ("label", pa.float64()), ("prediction", pa.float64()), ("error", pa.string())])
-
-
-def score_per_group(records: DataFrame, make_estimator: Callable[[], Estimator]) -> DataFrame:
+def score_per_group(records: DataFrame, make_estimator: Callable[[], Estimator | MergeableEstimator]) -> DataFrame:
     """Fit a fresh estimator on each ``_gk`` group and return its in-sample predictions.
 
     If the estimator fails on a group, that group has no predictions but the ``error``.
     """
-    ship_library(records.sparkSession)
-
-    def fit_and_score(table: pa.Table) -> pa.Table:
-        X = feature_matrix(table.column("features").combine_chunks()).astype(np.float64)
-        y = table.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-        try:
-            prediction, error = pa.array(np.asarray(make_estimator().fit(X, y).predict(X), dtype=np.float64)), None
-        except Exception as exc:  # the user's code; other groups go on
-            prediction, error = pa.nulls(len(y), pa.float64()), f"{type(exc).__name__}: {exc}"
-        return pa.table([table.column(GROUP_KEY), pa.array(y), prediction, pa.array([error] * len(y), pa.string())], schema=_SCORED)
-
-    return records.select(GROUP_KEY, "features", "label").groupBy(GROUP_KEY).applyInArrow(
-        fit_and_score, f"{GROUP_KEY} long, label double, prediction double, error string"
-    )
+    stored = materialize(records.select(GROUP_KEY, "features", "label"), "estimator-records")
+    return score_models(stored, fit_models(stored, make_estimator))
 
 
-def custom_estimator(spark: SparkSession, data_dir: str, make_estimator: Callable[[], Estimator] = ElasticNet) -> DataFrame:
+def custom_estimator(spark: SparkSession, data_dir: str, make_estimator: Callable[[], Estimator | MergeableEstimator] = ElasticNet) -> DataFrame:
     """Per-batch train and in-sample score with any estimator; by default the elastic net.
 
     A batch on which the estimator fails has null metrics and the ``error``.
     """
     records = training_records(spark, data_dir).withColumn(GROUP_KEY, F.unix_micros("batch_start"))
     scored = score_per_group(records, make_estimator)
-    metrics = scored.groupBy(GROUP_KEY).agg(F.count("label").alias("rows"), *metric_columns(F.col("label"), F.col("prediction")), F.first("error").alias("error"))
+    metrics = scored.groupBy(GROUP_KEY).agg(F.count("label").alias("rows"), *metric_columns(F.col("label"), F.col("prediction")), F.max("error").alias("error"))
     r2 = F.when(F.col("error").isNull(), F.col("r2")).alias("r2")
     return metrics.select(F.timestamp_micros(GROUP_KEY).alias("batch_start"), F.col("rows").alias("n"), "rmse", "mse", "mae", r2, "error")

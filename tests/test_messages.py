@@ -114,3 +114,20 @@ def test_split_counts_add_up_to_the_table(spark, sf0001):
     assert set(rows) == {"train", "test", "unknown"}
     assert sum(r.n_lines for r in rows.values()) == lines.count()
     assert sum(r.n_accepted + r.n_rejected for r in rows.values()) == members
+
+
+def test_texts_that_only_java_reads_as_numbers_are_rejected(spark):
+    # Made-up lines: hexadecimal and suffixed numbers as texts, and "NaN" both as a text and bare.
+    lines = {
+        '{"0":{"feature-0":"0x1p3","label":1}}': (M.BAD_FEATURE, '{"feature-0":"0x1p3","label":1}'),
+        '{"0":{"feature-0":"5","label":"0x10"}}': (M.BAD_LABEL, '{"feature-0":"5","label":"0x10"}'),
+        '{"0":{"feature-0":"5d","label":2}}': (M.BAD_FEATURE, '{"feature-0":"5d","label":2}'),
+        '{"0":{"feature-0":NaN,"label":1,"note":"NaN","z":null}}': (M.BAD_FEATURE, '{"feature-0":NaN,"label":1,"note":"NaN","z":null}'),
+        '{"0":"NaN"}': (M.BAD_RECORD, '"NaN"'), '{"0":NaN}': (M.BAD_RECORD, "NaN"),
+        '{"0":{"feature-0":"1e3","label":" 7 "}}': (None, None),
+    }
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(lines)], "seq long, value string")
+    expected = dict(enumerate(lines.values()))
+    too_narrow = expected | {1: (M.BAD_WIDTH, expected[1][1]), 6: (M.BAD_WIDTH, '{"feature-0":"1e3","label":" 7 "}')}
+    for width, outcome in ((1, expected), (F.lit(1), expected), (2, too_narrow)):
+        assert {r.seq: (r.reason, r.raw) for r in M.parse_outcomes(df, width).collect()} == outcome
