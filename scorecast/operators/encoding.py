@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecast.functions.missing import is_missing_text
+from scorecast.session import materialize
 
-# Largest number of levels collected to the driver to build an encoding. The encoded width
-# grows with it, so a higher count means the table is not categorical in the expected sense.
+# Largest number of levels collected to the driver to build a dense encoding, whose rows and plan
+# grow with it. ``sparse_features`` has no such limit.
 MAX_LEVELS = 20_000
 
 
@@ -97,6 +98,30 @@ def complete_rows(numeric_columns: Sequence[str]) -> Column:
     return FeatureLayout.of(numeric_columns, ()).complete_rows()
 
 
+def sparse_features(df: DataFrame, numeric_columns: Sequence[str], category_columns: Sequence[str], levels: DataFrame | None = None) -> DataFrame:
+    """``df`` with ``width``, ``indices`` and ``values``: the encoded features without the indicators that are 0.
+
+    The layout is that of ``FeatureLayout``, but levels are joined from their table instead of being
+    written into the plan, so a column may have any number of them. Spark broadcasts a column's levels
+    only if they are few. ``indices`` ascend; every numeric column has its value, NaN if it is null.
+    """
+    table = materialize((category_levels(df, category_columns) if levels is None else levels).select("column", "level", "position"), "levels")
+    sizes = {r["column"]: r["count"] for r in table.groupBy("column").count().collect()}
+    taken, width, found, out = set(df.columns), len(numeric_columns), [], df
+    for k, column in enumerate(category_columns):
+        level, index = (next(name for n in range(len(taken) + 1) if (name := f"{part}_{k}{'_' * n}") not in taken) for part in ("level", "index"))
+        own = table.filter(F.col("column") == column).select(F.col("level").alias(level), (F.col("position") + width).alias(index))
+        out = out.join(own, F.col(f"`{column}`") == F.col(level), "left").drop(level)
+        found.append(index)
+        width += sizes.get(column, 0)
+    numbers = FeatureLayout.of(numeric_columns, ()).feature_exprs()
+    indicators = F.array_compact(F.array(*found)) if found else F.array().cast("array<int>")
+    values = F.concat(F.array(*numbers).cast("array<double>"), F.transform(indicators, lambda _: F.lit(1.0)))
+    indices = F.concat(F.array(*[F.lit(j) for j in range(len(numbers))]).cast("array<int>"), indicators)
+    kept = [f"`{c}`" for c in df.columns if c not in ("width", "indices", "values")]
+    return out.select(*kept, F.lit(width).alias("width"), indices.alias("indices"), values.alias("values"))
+
+
 def collect_layout(levels: DataFrame, numeric_columns: Sequence[str], category_columns: Sequence[str]) -> FeatureLayout:
     """Bring the (bounded) level list to the driver and build the layout.
 
@@ -104,7 +129,7 @@ def collect_layout(levels: DataFrame, numeric_columns: Sequence[str], category_c
     """
     rows = levels.select("column", "level", "position").limit(MAX_LEVELS + 1).collect()
     if len(rows) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} category levels; the columns are not categorical")
+        raise ValueError(f"more than {MAX_LEVELS} category levels are too many for dense features; use sparse_features")
     order = {c: i for i, c in enumerate(category_columns)}
     rows = sorted(rows, key=lambda r: (order[r["column"]], r["position"]))
     return FeatureLayout.of(numeric_columns, [(r["column"], r["level"]) for r in rows])

@@ -99,6 +99,21 @@ def metric_columns(label: Column, prediction: Column, suffix: str = "", where: C
     ]
 
 
+def merged_variance(parts: Column) -> Column:
+    """Population variance of values from (n, mean, spread) of parts of them; a spread is a sum of squared deviations from the mean.
+
+    Nothing large cancels out, so values that hardly differ keep their variance. It is null without values.
+    """
+
+    def merge(a: Column, b: Column) -> Column:
+        n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+        share = F.when(n > 0, b["n"] / n).otherwise(0.0)
+        return F.struct(n.alias("n"), (a["mean"] + apart * share).alias("mean"), (a["spread"] + b["spread"] + apart * apart * a["n"] * share).alias("spread"))
+
+    zero = F.struct(*[F.lit(0.0).alias(c) for c in ("n", "mean", "spread")])
+    return F.aggregate(parts, zero, merge, lambda total: F.when(total["n"] > 0, total["spread"] / total["n"]))
+
+
 def variance_of_sums(n: Column, total: Column, squares: Column) -> Column:
     """Population variance from a count, a sum and a sum of squares; 0 if it is within their rounding error."""
     mean_square = squares / n

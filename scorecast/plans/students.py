@@ -27,7 +27,7 @@ from scorecast.layout import (
     LABEL_COLUMN,
     REGULARIZATION_GRID,
 )
-from scorecast.operators.encoding import FeatureLayout, build_layout, category_levels as level_table
+from scorecast.operators.encoding import FeatureLayout, build_layout, category_levels as level_table, sparse_features
 from scorecast.operators.moments import GROUP_KEY
 from scorecast.operators.stats import collect_stats, feature_statistics, identity_stats
 from scorecast.operators.tablefit import METRICS, add_up, metrics_of, no_rows, part_moments, prediction_errors, scaled_model, stack_models
@@ -87,6 +87,12 @@ def feature_label_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.select(ID_COLUMN, layout.features().alias("features"), F.col(LABEL_COLUMN).cast("double").alias("label"))
 
 
+def sparse_student_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student row as the indices and values of its features other than 0, with the exam score as label."""
+    encoded = sparse_features(read_students(spark, data_dir), HABIT_COLUMNS, CATEGORY_COLUMNS)
+    return encoded.select(ID_COLUMN, "width", "indices", "values", F.col(LABEL_COLUMN).cast("double").alias("label"))
+
+
 def feature_stats_table(students: DataFrame, layout: FeatureLayout) -> DataFrame:
     return feature_statistics(students, layout).select("position", "feature", "mean", "std", "n")
 

@@ -22,13 +22,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from scorecast.layout import DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM
 from scorecast.operators import messages as M
 from scorecast.operators.models import dot_literal, load_model
-from scorecast.operators.regression import GROUP_KEY, fit_groups, metric_columns, predict, variance_of_sums
+from scorecast.operators.regression import GROUP_KEY, fit_groups, merged_variance, metric_columns, predict
 from scorecast.operators.timeline import batch_start, running_totals
 from scorecast.plans.batches import number_windows, window_counts, window_outcomes
 from scorecast.plans.messages import normalized_split
 from scorecast.session import ship_library, work_dir
 from scorecast.sources.tables import read_feed_runs
-from scorecast.streaming.runner import latest_rows, message_landing, read_batches, read_message_stream, run_batches, write_batch
+from scorecast.streaming.runner import latest_rows, message_landing, read_batches, read_days, read_message_stream, run_batches, write_batch, write_days
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -101,16 +101,16 @@ def _dedupe_within(horizon_us: int):
             state.remove()
             return
         pdf = pd.concat(list(frames), ignore_index=True).sort_values("arrived_us", kind="stable")
-        kept_at = state.get[0] if state.exists else None
+        # A line that was read late may lie anywhere between the kept ones.
+        oldest = state.getCurrentWatermarkMs() * 1000 - horizon_us
+        kept_at = [t for t in state.get[0] if t >= oldest] if state.exists else []
         keep = []
-        for t in pdf["arrived_us"]:
-            if kept_at is not None and t - kept_at <= horizon_us:
-                keep.append(False)
-            else:
-                keep.append(True)
-                kept_at = int(t)
+        for t in pdf["arrived_us"].tolist():
+            keep.append(all(abs(t - k) > horizon_us for k in reversed(kept_at)))
+            if keep[-1]:
+                kept_at.append(t)
         state.update((kept_at,))
-        state.setTimeoutTimestamp(kept_at // 1000 + horizon_us // 1000 + 1)
+        state.setTimeoutTimestamp(max(max(kept_at) // 1000 + horizon_us // 1000, state.getCurrentWatermarkMs()) + 1)
         yield pdf[keep][["run_id", "seq", "arrived_at", "value"]]
 
     return keep_first
@@ -123,9 +123,10 @@ def stream_dedupe_resends(
     """Resent copies dropped from the live stream: a line is dropped when a kept line with the
     same run and sequence number arrived at most ``horizon_seconds`` earlier.
 
-    The state per (run_id, seq) is the arrival time of the last kept copy, and is dropped once
-    the watermark on arrival time passes it by the horizon, so state stays bounded. Lines may be
-    read up to ``lateness_seconds`` of arrival time after newer ones, as when files land out of order.
+    Lines may be read up to ``lateness_seconds`` of arrival time after newer ones, as when files land out
+    of order; of two copies within the horizon, the one that is read first then stays. The state per
+    (run_id, seq) is the arrival times of its kept copies. Times drop out of it once the watermark on
+    arrival time passes them by the horizon, so state stays bounded.
     """
     out = _output(spark, output, "deduped-stream")
     ship_library(spark)
@@ -135,7 +136,7 @@ def stream_dedupe_resends(
     kept = lines.groupBy("run_id", "seq").applyInPandasWithState(
         _dedupe_within(horizon_seconds * 1_000_000),
         _DEDUP_OUT,
-        "kept_at long",
+        "kept_at array<long>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
@@ -190,22 +191,17 @@ def stream_train_elastic_net(
         try:
             write_batch(_quarantine(outcomes), out, "quarantine", batch_id)
             good = M.scale_records(M.accepted(outcomes), model.means, model.stds)
-            write_batch(
-                good.select("batch_start", *RECORD_SCHEMA.fieldNames()).withColumn("day", F.to_date("batch_start")),
-                out,
-                "records",
-                batch_id,
-                partition_by=["day"],
-            )
-            # A micro-batch touches few days; reading only those day partitions keeps each
-            # refit's scan independent of how much history the stream has stored.
-            days = [r["day"] for r in good.select(F.to_date("batch_start").alias("day")).distinct().collect()]
+            dated = good.select("batch_start", *RECORD_SCHEMA.fieldNames()).withColumn("day", F.to_date("batch_start"))
+            write_days(dated, f"{out}/records", batch_id)
+            # A micro-batch touches few days. Only their folders are listed and read, so a refit
+            # costs the same however much history the stream has stored.
+            days = [r["day"] for r in dated.select("day").distinct().collect()]
         finally:
             outcomes.unpersist()
         if not days:
             return
-        touched = spark.read.parquet(f"{out}/records/batch_id={batch_id}").select("batch_start").distinct()
-        stored = spark.read.parquet(f"{out}/records").filter(F.col("day").isin(days))
+        stored = read_days(spark, f"{out}/records", days)
+        touched = stored.filter(F.col("batch_id") == batch_id).select("batch_start").distinct()
         window_records = stored.join(touched, "batch_start", "left_semi").withColumn(
             GROUP_KEY, F.unix_micros("batch_start")
         )
@@ -238,8 +234,8 @@ _PARTIALS = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("sse", T.DoubleType()),
         T.StructField("sae", T.DoubleType()),
-        T.StructField("sy", T.DoubleType()),
-        T.StructField("syy", T.DoubleType()),
+        T.StructField("label_mean", T.DoubleType()),
+        T.StructField("label_spread", T.DoubleType()),
     ]
 )
 
@@ -249,8 +245,8 @@ def stream_predict_running_metrics(
 ) -> DataFrame:
     """Test-split lines scored by a saved model per 10-second window, with running metrics.
 
-    Each micro-batch stores additive sums per window (lines, n, SSE, SAE, sum and sum of
-    squares of the label); windows are numbered from the first to the last window with a
+    Each micro-batch stores sums per window that can be merged (lines, n, SSE, SAE, and the label's
+    mean and squared deviations from it, exact for nearly equal labels too); windows are numbered from the first to the last window with a
     test line, empty ones included, so a restart leaves ordinals and running values unchanged.
     """
     out = _output(spark, output, "stream-predict")
@@ -269,24 +265,25 @@ def stream_predict_running_metrics(
             F.count("*").alias("n"),
             F.sum(e * e).alias("sse"),
             F.sum(F.abs(e)).alias("sae"),
-            F.sum("label").alias("sy"),
-            F.sum(F.col("label") * F.col("label")).alias("syy"),
+            F.avg("label").alias("label_mean"),
+            (F.var_pop("label") * F.count("label")).alias("label_spread"),
         )
         partial = line_counts.join(sums, "batch_start", "left").select(
             "batch_start", F.col("n_lines").cast("bigint"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("sse", "sae", "sy", "syy")],
+            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("sse", "sae", "label_mean", "label_spread")],
         )
         write_batch(partial, out, "partials", batch_id)
 
     run_batches(lines, process, f"{out}/_checkpoint")
     partials = read_batches(spark, out, "partials", _PARTIALS)
-    per_window = partials.groupBy("batch_start").agg(*[F.sum(c).alias(c) for c in ("n_lines", "n", "sse", "sae", "sy", "syy")])
+    spreads = F.collect_list(F.struct(F.col("n").cast("double").alias("n"), F.col("label_mean").alias("mean"), F.col("label_spread").alias("spread")))
+    per_window = partials.groupBy("batch_start").agg(*[F.sum(c).alias(c) for c in ("n_lines", "n", "sse", "sae")], merged_variance(spreads).alias("label_variance"))
     windows = number_windows(spark, per_window.select("batch_start", "n_lines"), "n_lines").join(
         per_window.drop("n_lines"), "batch_start", "left"
     )
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     mse = F.col("sse") / F.col("n")
-    var = variance_of_sums(F.col("n"), F.col("sy"), F.col("syy"))
+    var = F.col("label_variance")
     empty = n == 0
     per = windows.select(
         "ordinal",

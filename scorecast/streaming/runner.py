@@ -8,7 +8,8 @@ them. The checkpoint folder lets a stopped query resume where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +57,20 @@ def run_batches(
     return writer.trigger(processingTime=processing_time or "10 seconds").start()
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Overwrite this micro-batch's folder of ``table`` (optionally partitioned further)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/{table}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
+    """Overwrite this micro-batch's folder of ``table``."""
+    df.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
+
+
+def write_days(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store rows by ``day``, then micro-batch; a replay overwrites what the micro-batch wrote before."""
+    rows = df.withColumn("batch_id", F.lit(batch_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
+
+
+def read_days(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
+    """The rows of some days, with ``day`` and ``batch_id``. No other day's folder is listed."""
+    return spark.read.option("basePath", path).parquet(*[f"{path}/day={day.isoformat()}" for day in days])
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:

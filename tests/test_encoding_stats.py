@@ -82,3 +82,22 @@ def test_feature_stats_fail_on_unreadable_input_unless_fallback(spark, scratch):
         compute_feature_stats(spark, f"{scratch}/missing")
     rows = compute_feature_stats(spark, f"{scratch}/missing", identity_width=3).orderBy("position").collect()
     assert [(r.position, r.mean, r.std) for r in rows] == [(0, 0.0, 1.0), (1, 0.0, 1.0), (2, 0.0, 1.0)]
+
+
+def test_sparse_features_equal_dense_ones(spark, sf0001):
+    from scorecast.plans import students
+
+    dense = students.feature_label_project(spark, sf0001).selectExpr("student_id", "transform(features, x -> string(x)) AS f", "label")
+    widened = "transform(sequence(0, width - 1), i -> string(coalesce(get(values, int(array_position(indices, i)) - 1), 0.0D))) AS f"
+    sparse = students.sparse_student_features(spark, sf0001).selectExpr("student_id", widened, "label")
+    assert dense.count() == sparse.count() and dense.exceptAll(sparse).count() == 0
+
+
+def test_any_number_of_levels(spark):
+    from scorecast.operators.encoding import sparse_features
+
+    rows = spark.range(100_000).selectExpr("id", "lpad(id, 6, '0') AS code", "if(id % 2 = 0, 'even', NULL) AS level_0", "id / 2 AS half")
+    got = sparse_features(rows, ["half"], ["code", "level_0"])
+    assert got.columns == ["id", "code", "level_0", "half", "width", "indices", "values"]
+    wrong = "width <> 100002 OR indices[1] <> id + 1 OR values[0] <> half OR size(indices) <> if(id % 2 = 0, 3, 2) OR size(values) <> size(indices)"
+    assert got.count() == 100_000 and got.filter(wrong).count() == 0

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,25 @@ def test_predict_stream_numbers_windows_and_keeps_running_means(spark, sf0001, s
             acc.append(r.rmse)
         assert r.mean_rmse == pytest.approx(sum(acc) / len(acc))
     assert all(r.rmse == 0.0 for r in out if r.n == 0)
+
+
+def test_dedupe_takes_files_in_any_order(spark, scratch):
+    # Made-up lines of one message, in seconds; the second file holds older ones, read after newer ones.
+    base = dt.datetime(2026, 9, 1, 12)
+    landing = f"{scratch}/landing"
+    for name, seconds in (("new", (7_200, 7_230, 7_300)), ("old", (0, 50, 100, 7_250, 7_400))):
+        rows = [(1, 5, base.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s), "{}") for s in seconds]
+        spark.createDataFrame(rows, "run_id long, seq long, arrived_at timestamp, value string").coalesce(1).write.parquet(f"{landing}/{name}")
+        kept = jobs.stream_dedupe_resends(spark, "/nonexistent", output=f"{scratch}/out", landing=f"{landing}/*")
+    got = sorted((r.s - int(base.replace(tzinfo=dt.timezone.utc).timestamp())) for r in kept.selectExpr("unix_seconds(arrived_at) AS s").collect())
+    assert got == [0, 100, 7_200, 7_300, 7_400]
+
+
+def test_variance_of_nearly_equal_values_over_parts(spark):
+    from scorecast.operators.regression import merged_variance
+
+    values = [63.7, 63.7, 63.7, 63.7, 63.70001]
+    parts = [(float(len(v)), float(np.mean(v)), float(np.var(v) * len(v))) for v in (values[:2], values[2:4], values[4:])] + [(0.0, 0.0, 0.0)]
+    df = spark.createDataFrame([(parts,), ([],), ([(3.0, 5.0, 0.0)] * 2,)], "parts array<struct<n:double,mean:double,spread:double>>")
+    got = [r.v for r in df.select(merged_variance(df.parts).alias("v")).collect()]
+    assert got[0] == pytest.approx(np.var(values), rel=1e-6) and got[1:] == [None, 0.0]
