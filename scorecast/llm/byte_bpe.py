@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from scorecast.llm.columns import hex_sha256
 from scorecast.session import ship_library
@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_50k.tiktoken"
 FAN_OUT = 64
 #: Pieces that a task remembers with their tokens, and texts it works on at once.
-_REMEMBERED, _TEXTS = 400_000, 500
+_REMEMBERED, _TEXTS = 400_000, 200
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -202,26 +202,31 @@ def load_tokenizer(folder: str | None = None) -> ByteBpe:
     return ByteBpe.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
-def encode_texts(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """``docs`` with ``token_ids`` of each whole text, replacing such a column. A null text has no tokens."""
+def encode_texts(docs: DataFrame, tokenizer: ByteBpe, decode: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids`` of each whole text, replacing such a column. A null text has no tokens.
+
+    With ``decode``, ``decoded`` holds the bytes that the ids stand for; one Python worker does both.
+    """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    kept = docs.drop("token_ids", *["decoded"] * decode)
+    new = [StructField("token_ids", ArrayType(IntegerType())), *[StructField("decoded", BinaryType())] * decode]
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = [found for at in range(0, len(texts), _TEXTS) for found in shared.value.encode_all(texts.slice(at, _TEXTS).to_pylist())]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS):
+                rows = batch.slice(at, _TEXTS)
+                found = list(shared.value.encode_all(rows.column("text").to_pylist()))
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+                rows = rows.append_column("token_ids", ids)
+                yield rows.append_column("decoded", shared.value.decode_all(ids)) if decode else rows
 
-    return docs.withColumn("token_ids", encode("text"))
+    return kept.mapInArrow(encode, StructType([*kept.schema.fields, *new]))
 
 
 def decode_tokens(tokens: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """``tokens`` with ``decoded``, the bytes that ``token_ids`` stand for. Null ids give no bytes.
-
-    This is a step of its own rather than a function of the ids, which Spark would join with the
-    encoder and so encode every text twice.
-    """
+    """``tokens`` with ``decoded``, the bytes that ``token_ids`` stand for. Null ids give no bytes."""
     ship_library(tokens.sparkSession)
     shared = tokens.sparkSession.sparkContext.broadcast(tokenizer)
     tokens = tokens.drop("decoded")
@@ -237,8 +242,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Token count of each document with digests of its ids and of the text they decode to."""
     tokenizer = load_tokenizer(tokenizer_dir)
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    coded = decode_tokens(encode_texts(docs, tokenizer).drop("text"), tokenizer)
-    return coded.select(
+    return encode_texts(docs, tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         hex_sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),

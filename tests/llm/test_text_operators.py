@@ -113,7 +113,8 @@ def test_byte_bpe_matches_the_public_library(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md")) as lines:
         pattern = re.search(r'PATTERN = r"""(.*)"""', lines.read())[1]
     public = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    for r in byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, tokenizer), tokenizer).collect():
+    apart = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, tokenizer), tokenizer)
+    for r in apart.collect() + byte_bpe.encode_texts(docs, tokenizer, decode=True).collect():
         assert r.token_ids == public.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
     for n in (63, 64, 65, 66, 4097):
         text = "".join(random.Random(n).choices("abetinoß", k=n))
