@@ -36,9 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds the token ids of each text and whether they decode to the same bytes."""
-    tokenizer = byte_bpe.load_tokenizer()
-    coded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, tokenizer), tokenizer)
-    return coded.selectExpr("doc_id", "source", "lang", "token_ids", "decoded = cast(coalesce(text, '') AS binary) AS round_trip")
+    return byte_bpe.encode_texts(docs, byte_bpe.load_tokenizer(), decode=True).selectExpr("doc_id", "source", "lang", "token_ids", "decoded = cast(coalesce(text, '') AS binary) AS round_trip")
 
 
 STAGES = [
