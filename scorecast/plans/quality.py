@@ -55,12 +55,18 @@ def validation_reasons(
 def validate_student_records(
     spark: SparkSession, data_dir: str, levels: Mapping[str, Sequence[str]] = CLEAN_LEVELS, output: str | None = None
 ) -> DataFrame:
-    """Every row with its failure reasons; clean rows and quarantined rows are written apart."""
+    """Every row with its failure reasons.
+
+    Valid rows go to the table ``<output>/clean`` with the columns of the student table, failing rows to
+    ``<output>/quarantine`` with their reasons as well.
+    """
     students = read_students(spark, data_dir)
     checked = students.withColumn("reasons", validation_reasons(students, levels))
     path = output or work_dir(spark, "validated-students")
-    checked.withColumn("valid", F.size("reasons") == 0).write.mode("overwrite").partitionBy("valid").parquet(path)
-    return spark.read.parquet(path).select(ID_COLUMN, "reasons")
+    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{path}/clean")
+    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{path}/quarantine")
+    clean = spark.read.parquet(f"{path}/clean").select(ID_COLUMN, F.array().cast("array<string>").alias("reasons"))
+    return clean.unionByName(spark.read.parquet(f"{path}/quarantine").select(ID_COLUMN, "reasons"))
 
 
 def duplicate_student_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Each job reads message lines as a stream with the declared schema, does its per-micro-batch
 work in ``foreachBatch`` (or a stateful operator) and writes replay-safe outputs under one
 output folder. The returned DataFrame is the final result over everything processed so far;
-running a job again with the same output folder resumes from its checkpoint.
+running a job again with the same output folder resumes from its checkpoint. A job reads what is
+present and ends; given ``every`` (such as "10 seconds") it goes on with new files until its query is
+stopped, then returns. ``max_files_per_trigger`` bounds a micro-batch by files instead of bytes.
 
 Window results that can grow across micro-batches (a 10-second window whose lines arrive in
 two micro-batches) are kept as additive partial rows per micro-batch, or refitted from all of
@@ -28,7 +30,7 @@ from scorecast.plans.batches import number_windows, window_counts, window_outcom
 from scorecast.plans.messages import normalized_split
 from scorecast.session import ship_library, work_dir
 from scorecast.sources.tables import read_feed_runs
-from scorecast.streaming.runner import latest_rows, message_landing, read_batches, read_days, read_message_stream, run_batches, write_batch, write_days
+from scorecast.streaming.runner import latest_rows, message_landing, read_batches, read_days, read_message_stream, run_stream, write_batch, write_days
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -46,7 +48,10 @@ def _output(spark: SparkSession, output: str | None, label: str) -> str:
     return output or work_dir(spark, label)
 
 
-def read_message_stream_job(spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None) -> DataFrame:
+def read_message_stream_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None,
+    max_files_per_trigger: int | None = None, every: str | None = None,
+) -> DataFrame:
     """Raw lines as a stream with each run's feed and (trimmed, lower-cased) split.
 
     The stream-static left join keeps every line, known run or not; the file sink's commit log
@@ -54,21 +59,15 @@ def read_message_stream_job(spark: SparkSession, data_dir: str, output: str | No
     """
     out = _output(spark, output, "message-stream")
     runs = read_feed_runs(spark, data_dir).select("run_id", "feed", normalized_split(F.col("split")).alias("split"))
-    lines = read_message_stream(spark, landing or message_landing(data_dir))
+    lines = read_message_stream(spark, landing or message_landing(data_dir), max_files_per_trigger)
     joined = lines.join(runs, "run_id", "left").select("run_id", "seq", "arrived_at", "value", "feed", "split")
-    query = (
-        joined.writeStream.format("parquet")
-        .option("path", f"{out}/lines")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_stream(joined.writeStream.format("parquet").option("path", f"{out}/lines"), f"{out}/_checkpoint", every)
     return spark.read.schema(joined.schema).parquet(f"{out}/lines")
 
 
 def stream_records_to_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, model_id: int = 1
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, model_id: int = 1,
+    max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> DataFrame:
     """Arriving lines parsed into scaled training records; bad input goes to a quarantine table."""
     out = _output(spark, output, "stream-records")
@@ -83,7 +82,7 @@ def stream_records_to_table(
         finally:
             outcomes.unpersist()
 
-    run_batches(read_message_stream(spark, landing or message_landing(data_dir)), process, f"{out}/_checkpoint")
+    run_stream(read_message_stream(spark, landing or message_landing(data_dir), max_files_per_trigger).writeStream.foreachBatch(process), f"{out}/_checkpoint", every)
     return read_batches(spark, out, "records", RECORD_SCHEMA).drop("batch_id")
 
 
@@ -118,7 +117,7 @@ def _dedupe_within(horizon_us: int):
 
 def stream_dedupe_resends(
     spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, horizon_seconds: int = 60,
-    lateness_seconds: int = 86_400,
+    lateness_seconds: int = 86_400, max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> DataFrame:
     """Resent copies dropped from the live stream: a line is dropped when a kept line with the
     same run and sequence number arrived at most ``horizon_seconds`` earlier.
@@ -130,7 +129,7 @@ def stream_dedupe_resends(
     """
     out = _output(spark, output, "deduped-stream")
     ship_library(spark)
-    lines = read_message_stream(spark, landing or message_landing(data_dir)).withWatermark(
+    lines = read_message_stream(spark, landing or message_landing(data_dir), max_files_per_trigger).withWatermark(
         "arrived_at", f"{lateness_seconds} seconds"
     ).withColumn("arrived_us", F.unix_micros("arrived_at"))
     kept = lines.groupBy("run_id", "seq").applyInPandasWithState(
@@ -140,15 +139,7 @@ def stream_dedupe_resends(
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    query = (
-        kept.writeStream.format("parquet")
-        .option("path", f"{out}/lines")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_stream(kept.writeStream.format("parquet").option("path", f"{out}/lines"), f"{out}/_checkpoint", every)
     return spark.read.schema(_DEDUP_OUT).parquet(f"{out}/lines")
 
 
@@ -174,6 +165,8 @@ def stream_train_elastic_net(
     model_id: int = 1,
     reg_param: float = DEFAULT_REG_PARAM,
     elastic_net_param: float = DEFAULT_ELASTIC_NET_PARAM,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """A fresh elastic net per 10-second window of arrival time, fitted as lines stream in.
 
@@ -218,7 +211,7 @@ def stream_train_elastic_net(
             batch_id,
         )
 
-    run_batches(read_message_stream(spark, landing or message_landing(data_dir)), process, f"{out}/_checkpoint")
+    run_stream(read_message_stream(spark, landing or message_landing(data_dir), max_files_per_trigger).writeStream.foreachBatch(process), f"{out}/_checkpoint", every)
     final = latest_rows(read_batches(spark, out, "metrics", _FIT_REPORT), "batch_start")
     with_running = running_totals(final, "batch_start", ["n"])
     return with_running.select(
@@ -241,7 +234,8 @@ _PARTIALS = T.StructType(
 
 
 def stream_predict_running_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, model_id: int = 1
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, model_id: int = 1,
+    max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> DataFrame:
     """Test-split lines scored by a saved model per 10-second window, with running metrics.
 
@@ -252,7 +246,7 @@ def stream_predict_running_metrics(
     out = _output(spark, output, "stream-predict")
     model = load_model(spark, data_dir, model_id)
     test_runs = read_feed_runs(spark, data_dir).filter(normalized_split(F.col("split")) == "test").select("run_id")
-    lines = read_message_stream(spark, landing or message_landing(data_dir)).join(test_runs, "run_id", "left_semi")
+    lines = read_message_stream(spark, landing or message_landing(data_dir), max_files_per_trigger).join(test_runs, "run_id", "left_semi")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         windowed = batch.withColumn("batch_start", batch_start(F.col("arrived_at")))
@@ -274,7 +268,7 @@ def stream_predict_running_metrics(
         )
         write_batch(partial, out, "partials", batch_id)
 
-    run_batches(lines, process, f"{out}/_checkpoint")
+    run_stream(lines.writeStream.foreachBatch(process), f"{out}/_checkpoint", every)
     partials = read_batches(spark, out, "partials", _PARTIALS)
     spreads = F.collect_list(F.struct(F.col("n").cast("double").alias("n"), F.col("label_mean").alias("mean"), F.col("label_spread").alias("spread")))
     per_window = partials.groupBy("batch_start").agg(*[F.sum(c).alias(c) for c in ("n_lines", "n", "sse", "sae")], merged_variance(spreads).alias("label_variance"))
@@ -326,7 +320,8 @@ _COUNTS = T.StructType(
 
 
 def tumbling_batches_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, width: int = M.DEFAULT_WIDTH
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None, width: int = M.DEFAULT_WIDTH,
+    max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> DataFrame:
     """Lines, records and accepted records per 10-second arrival window, over the stream.
 
@@ -339,7 +334,7 @@ def tumbling_batches_stream(
         counts = window_counts(window_outcomes(batch, width)).select("batch_start", "n_lines", "n_records", "n_accepted")
         write_batch(counts, out, "counts", batch_id)
 
-    run_batches(read_message_stream(spark, landing or message_landing(data_dir)), process, f"{out}/_checkpoint")
+    run_stream(read_message_stream(spark, landing or message_landing(data_dir), max_files_per_trigger).writeStream.foreachBatch(process), f"{out}/_checkpoint", every)
     counts = read_batches(spark, out, "counts", _COUNTS).groupBy("batch_start").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_records", "n_accepted")]
     )

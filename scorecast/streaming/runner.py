@@ -14,9 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from scorecast.sources.tables import MESSAGE_SCHEMA, table_path
 
+#: Most bytes of new files that one micro-batch takes, so that a backlog is read in bounded steps.
+STEP_BYTES = 64 << 30
+
 
 def message_landing(data_dir: str) -> str:
     """A file-stream path for the stored message table.
@@ -29,11 +33,12 @@ def message_landing(data_dir: str) -> str:
 
 
 def read_message_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Message lines as a stream, with the declared message schema."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    """Message lines as a stream, with the declared message schema.
+
+    A micro-batch takes at most ``max_files_per_trigger`` new files, by default files of ``STEP_BYTES``.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", STEP_BYTES)
+    return spark.readStream.schema(MESSAGE_SCHEMA).option(*limit).parquet(landing)
 
 
 def run_batches(
@@ -57,6 +62,13 @@ def run_batches(
     return writer.trigger(processingTime=processing_time or "10 seconds").start()
 
 
+def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
+    """Run a stream over all the input present. With ``every``, look for new input at that interval
+    until the query is stopped, for example from another thread by ``spark.streams.active[0].stop()``."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+
+
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Overwrite this micro-batch's folder of ``table``."""
     df.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")

@@ -1,5 +1,7 @@
 import datetime as dt
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import numpy as np
@@ -124,3 +126,48 @@ def test_variance_of_nearly_equal_values_over_parts(spark):
     df = spark.createDataFrame([(parts,), ([],), ([(3.0, 5.0, 0.0)] * 2,)], "parts array<struct<n:double,mean:double,spread:double>>")
     got = [r.v for r in df.select(merged_variance(df.parts).alias("v")).collect()]
     assert got[0] == pytest.approx(np.var(values), rel=1e-6) and got[1:] == [None, 0.0]
+
+
+def _by_steps(spark, data_dir, scratch, job, **options):
+    """The job's rows over all lines at once, and over four files of one micro-batch each."""
+    landing = f"{scratch}/landing"
+    if not os.path.exists(landing):
+        for path in _split_landing(data_dir, landing, 4):
+            _publish(path)
+    steps = job(spark, data_dir, output=f"{scratch}/{job.__name__}", landing=landing, max_files_per_trigger=1, **options)
+    assert len([f for f in os.listdir(f"{scratch}/{job.__name__}/_checkpoint/commits") if f.isdigit()]) >= 4
+    return job(spark, data_dir, **options), steps
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (jobs.read_message_stream_job, ["run_id", "seq", "arrived_at", "value"]),
+        (jobs.stream_records_to_table, ["run_id", "seq", "arrived_at", "record_key", "label"]),
+        (jobs.stream_dedupe_resends, ["run_id", "seq", "arrived_at", "value"]),
+        (jobs.stream_train_elastic_net, ["batch_start", "n", "running_records"]),
+        (jobs.stream_predict_running_metrics, ["ordinal", "batch_start", "n"]),
+        (jobs.tumbling_batches_stream, ["batch_start", "n_lines", "n_records", "n_accepted"]),
+    ],
+)
+def test_bounded_steps_equal_one_run(spark, sf0001, scratch, job, columns):
+    whole, steps = _by_steps(spark, sf0001, scratch, job)
+    assert _rows(steps, columns) == _rows(whole, columns) != []
+
+
+def test_a_live_job_takes_new_files_until_it_is_stopped(spark, sf0001, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/live"
+    first, second = _split_landing(sf0001, landing, 2)
+    _publish(first)
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(jobs.tumbling_batches_stream, spark, sf0001, output=out, landing=landing, every="1 second")
+        while not spark.streams.active and not result.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        query.processAllAvailable()
+        _publish(second)
+        query.processAllAvailable()
+        query.stop()
+        streamed = result.result(timeout=60)
+    cols = ["batch_start", "n_lines", "n_records", "n_accepted"]
+    assert _rows(streamed, cols) == _rows(batches.tumbling_batches(spark, sf0001), cols)
