@@ -144,6 +144,10 @@ def solve_standardized(R: np.ndarray, c: np.ndarray, tau: float, mu: float, tol:
     Q = R + mu * np.eye(p)
     scale = max(1.0, float(np.abs(c).max()))
     tol = tol * scale
+    if tau == 0.0 and mu == 0.0:
+        # The indicators of a column's levels add up to one, so without a penalty Q is often singular
+        # but for rounding, where a plain solve gives huge weights. This gives the shortest ones.
+        return np.linalg.lstsq(Q, c, rcond=1e-12)[0]
     if tau == 0.0:
         return _linear_solve(Q, c)
     b = _feature_sign(Q, c, tau, tol, max_iter=4 * p + 20, start=_warm_start(Q, c, tau))

@@ -87,3 +87,15 @@ def test_matches_mllib_linear_regression(spark):
         b0, w = fit_from_rows(X, y, reg, alpha)
         assert np.allclose(w, model.coefficients.toArray(), atol=1e-5)
         assert b0 == pytest.approx(model.intercept, abs=1e-5)
+
+
+def test_no_penalty_on_dependent_features_gives_small_weights():
+    rng = np.random.default_rng(5)
+    level = rng.integers(0, 3, 40)
+    X = np.column_stack([rng.normal(size=40), *[(level == k).astype(float) for k in range(3)]])
+    y = 2 * X[:, 0] + level + 1.0
+    b0, w = fit_from_rows(X, y, 0.0, 0.1)
+    assert np.allclose(b0 + X @ w, y) and np.abs(w).max() < 10
+    few = rng.normal(size=(5, 30))
+    b0, w = fit_from_rows(few, y[:5], 0.0, 0.0)
+    assert np.allclose(b0 + few @ w, y[:5])
