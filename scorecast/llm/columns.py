@@ -26,6 +26,12 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def other_columns(df: DataFrame, *names: str) -> list[Column]:
+    """All columns but those of the given names, in any case. Dots and other signs in a name are part of it."""
+    left = {n.lower() for n in names}
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns if c.lower() not in left]
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z to a-z; every other character stays."""
     return F.translate(text, _CAPITALS, _CAPITALS.lower())

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecast.llm.columns import free_names
+from scorecast.llm.columns import free_names, other_columns
 from scorecast.llm.components import connected_components
 from scorecast.llm.forest import spanning_forest
 from scorecast.session import materialize, ship_library
@@ -105,7 +105,7 @@ def link_embeddings(vectors: DataFrame, least: float = 0.93, block_rows: int = B
     node, n, component = free_names(vectors, "node", "n", "component")
     linked = linked.toDF(node, n, component)
     component_id = F.coalesce(component, "vec_id")
-    own = [c for c in vectors.columns if c not in ("n_links", "component_id", "kept")]
+    own = other_columns(vectors, "n_links", "component_id", "kept")
     return vectors.join(linked, F.col("vec_id") == F.col(node), "left").select(
         *own, F.coalesce(n, F.lit(0)).cast("bigint").alias("n_links"), component_id.alias("component_id"), F.coalesce(component_id == F.col("vec_id"), F.lit(True)).alias("kept")
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorecast.llm.columns import free_names
+from scorecast.llm.columns import free_names, other_columns
 from scorecast.llm.labelled import held_out, sample_each
 from scorecast.session import ship_library
 from scorecast.sources.tables import read_table
@@ -140,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"lang_pred": [f[0] for f in found], "lang_score": [f[1] for f in found]})
 
     [guess] = free_names(docs, "guess")
-    own = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    own = other_columns(docs, "lang_pred", "lang_score")
     return docs.withColumn(guess, predict("text")).select(*own, f"{guess}.lang_pred", f"{guess}.lang_score")
 
 

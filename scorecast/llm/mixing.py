@@ -19,13 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorecast.llm.columns import WORD_PATTERN, free_names
+from scorecast.llm.columns import WORD_PATTERN, free_names, other_columns
 from scorecast.session import materialize
 from scorecast.sources.tables import read_table
 
 #: Evenly spaced offsets to choose from.
 OFFSETS = 16
-#: Cells of one size class of a source. 100 million documents of a class make cells of 1.5 million.
+#: Cells of one size class of a source: this many, and one more for each million documents.
 CELLS = 64
 
 
@@ -59,12 +59,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     turns it into rows. A null text has size 0; a null source is a source of its own, and rows of a
     source without words are never taken. The same rows and seed give the same mix.
     """
-    size_class, cell, rank, first, rate = free_names(docs, "size_class", "cell", "rank", "first", "rate")
-    out = ["size", "source_size", "target", "copies"]
-    own = [c for c in docs.columns if c not in out]
+    helpers = ("size_class", "cell", "rank", "first", "rate", "at_source", "at_class", "at_cell", "choice")
+    size_class, cell, rank, first, rate, at_source, at_class, at_cell, choice = free_names(docs, *helpers)
+    own = other_columns(docs, "size", "source_size", "target", "copies")
+    n_cells = CELLS + docs.count() // 1_000_000
     identity = F.xxhash64("doc_id", "text")
     sized = docs.select(*own, F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size"))
-    sized = sized.withColumn(size_class, F.floor(F.log2(F.col("size") + 1) * 4).cast("int")).withColumn(cell, F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(CELLS)).cast("int"))
+    sized = sized.withColumn(size_class, F.floor(F.log2(F.col("size") + 1) * 4).cast("int")).withColumn(cell, F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_cells)).cast("int"))
 
     cells = materialize(sized.groupBy(F.col("source"), F.col(size_class), F.col(cell)).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "mix-cells")
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
@@ -72,13 +73,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     starts = cells.withColumn(first, F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     t = targets.withColumnRenamed("source", "of")
     placed = starts.join(t, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("source").alias("at_source"), F.col(size_class).alias("at_class"), F.col(cell).alias("at_cell"), first, "source_size", "target",
+        F.col("source").alias(at_source), F.col(size_class).alias(at_class), F.col(cell).alias(at_cell), first, "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias(rate),
     )
 
     within = Window.partitionBy("source", size_class, cell).orderBy("size", "doc_id", identity)
     numbered = sized.withColumn(rank, F.row_number().over(within))
-    same_cell = F.col("source").eqNullSafe(F.col("at_source")) & (F.col(size_class) == F.col("at_class")) & (F.col(cell) == F.col("at_cell"))
+    same_cell = F.col("source").eqNullSafe(F.col(at_source)) & (F.col(size_class) == F.col(at_class)) & (F.col(cell) == F.col(at_cell))
     in_place = numbered.join(placed, same_cell)
     upto = F.col(first) + F.col(rank)
 
@@ -90,15 +91,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     offsets = [start + k / OFFSETS for k in range(OFFSETS)]
     sums = in_place.groupBy("source").agg(F.first("target").alias("aim"), *[F.sum(F.col("size") * copies(o)).alias(f"words_{k}") for k, o in enumerate(offsets)])
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"words_{k}") - F.col("aim")).alias("off"), F.lit(k).alias("k")) for k in range(OFFSETS)]))["k"]
-    choice = materialize(sums.select(F.col("source").alias("chosen_for"), nearest.alias("choice")), "mix-offsets")
-    placed = placed.join(choice, F.col("at_source").eqNullSafe(F.col("chosen_for"))).drop("chosen_for")
-    taken = copies(start + F.col("choice") / float(OFFSETS)).cast("int").alias("copies")
+    choices = materialize(sums.select(F.col("source").alias("chosen_for"), nearest.alias(choice)), "mix-offsets")
+    placed = placed.join(choices, F.col(at_source).eqNullSafe(F.col("chosen_for"))).drop("chosen_for")
+    taken = copies(start + F.col(choice) / float(OFFSETS)).cast("int").alias("copies")
     return numbered.join(placed, same_cell).select(*own, "size", "source_size", "target", taken)
 
 
 def repeat_rows(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The mix itself: each row as often as its ``copies``, with the given columns."""
-    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*columns)
+    rows = mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return rows.select(*other_columns(rows, *set(rows.columns).difference(columns)))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

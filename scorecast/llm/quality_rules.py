@@ -11,24 +11,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecast.llm.columns import SPACE_PATTERN, SPACES, free_names, let, lower_ascii
+from scorecast.llm.columns import SPACE_PATTERN, SPACES, free_names, let, lower_ascii, other_columns
 from scorecast.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish and Polish.
 STOP_WORDS = (
     "the of and to in a is that for it with as was on be at by this are from or an "
     "der die das und ist von mit ein eine den des im zu auf für nicht auch sich als dem "
     "le la les et des un une est que en du qui dans pour par sur pas au plus ce "
-    "el los las y es por con para se del lo no su al como más o una"
+    "el los las y es por con para se del lo no su al como más o una "
+    "il di che è non per sono della si "
+    "não os uma com do da em um "
+    "het van een dat niet met op te "
+    "och att som det är på inte den "
+    "i w z na nie się jest do że"
 ).split()
+LATIN = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 REPEAT_WINDOW = 8
 
 #: (measure, least, most); null leaves that side open.
 RULES: tuple[tuple[str, float | None, float | None], ...] = (
     ("mean_word_chars", 2.0, 20.0),
     ("symbols_per_word", None, 0.3),
-    ("stop_words_per_word", 0.02, None),
+    ("stop_words_per_word", 0.02, None),  # null, so never broken, in a text mostly of other letters than Latin ones
     ("dup_lines_per_line", None, 0.5),
 )
 
@@ -78,10 +84,11 @@ def judge_quality(docs: DataFrame, rules: Sequence[tuple[str, float | None, floa
         "n_repeat_words": repeated_words(F.col(words)),
         "n_stop_words": F.size(F.filter(words, lambda w: lower_ascii(w).isin(STOP_WORDS))),
         "n_worded_lines": F.size(lines),
+        "n_latin": F.char_length(text) - F.char_length(F.translate(text, LATIN, "")),
     }
-    own = [c for c in docs.columns if c not in (*added, "base_failed", "failed_rules", "kept")]
+    own = other_columns(docs, *added, "base_failed", "failed_rules", "kept")
     split = docs.select(
-        *docs.columns,
+        *other_columns(docs),
         F.array_remove(F.split(text, SPACE_PATTERN), "").alias(words),
         F.filter(F.split(text, "\n"), lambda x: F.char_length(F.btrim(x, F.lit(SPACES))) > 0).alias(lines),
     )
@@ -93,7 +100,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[tuple[str, float | None, floa
     measures = {
         "mean_word_chars": per("word_chars", "n_words"),
         "symbols_per_word": per("n_symbols", "n_words"),
-        "stop_words_per_word": per("n_stop_words", "n_words"),
+        "stop_words_per_word": F.when(2 * F.col("n_latin") >= F.col("word_chars"), per("n_stop_words", "n_words")),
         "dup_lines_per_line": per("n_dup_lines", "n_worded_lines"),
         **{name: F.col(name) for name in added},
     }

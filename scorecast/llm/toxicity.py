@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -29,11 +30,10 @@ from scorecast.session import ship_library
 from scorecast.sources.tables import read_table
 
 MAX_TRAINING_DOCS = 20_000
-#: Entries with the most support that the automaton may hold.
-MAX_ENTRIES = 50_000
 SHORTEST, LONGEST = 3, 12
 #: An entry needs this many toxic documents, and this log ratio of its rates in toxic and other ones.
-LEAST_DOCS, LEAST_WEIGHT = 3, 2.0
+#: With fewer documents, chance entries hide the telling ones.
+LEAST_DOCS, LEAST_WEIGHT = 5, 2.0
 THRESHOLD = 0.7
 
 #: Phrases in which a word of abuse is harmless.
@@ -49,13 +49,18 @@ _FOLD = str.maketrans(LOOK_ALIKES)
 _SIGNS = str.maketrans({"$": "s", "@": "a", "!": "i", "|": "i"})
 _SIGN = re.compile(r"[$@!|](?=[^\W_])")
 _WORD = re.compile(r"[^\W_]+")
+#: Combining accents, soft hyphens and characters without width.
+_UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff]")
 
 
 def fold(text: str) -> list[str]:
     """The words of a text in lower case with look-alikes replaced.
 
     The letter l and the digit 1 both become i. Signs such as $ count as letters before a letter.
+    Accents and invisible characters go, and wide or styled letters become plain ones.
     """
+    if not text.isascii():
+        text = _UNSEEN.sub("", unicodedata.normalize("NFKD", text))
     text = text.lower()
     if _SIGN.search(text):
         text = _SIGN.sub(lambda m: m[0].translate(_SIGNS), text)
@@ -128,9 +133,11 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> tupl
     return tuple(float(b) for b in beta)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS, harmless: Iterable[str] = HARMLESS) -> ToxicityModel:
     """Fit on the texts that ``labels`` marks (``toxic`` 0 or 1), at most about ``max_docs`` of them.
 
+    Words inside the phrases of ``harmless`` do not count.
+
     Without a toxic or without another document the lexicon is empty and every score is 0.
     """
     spark = docs.sparkSession
@@ -157,8 +164,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
     # Smoothed log ratio of the rates in toxic and other documents.
     weight = F.log((F.col("toxic") + 0.5) / (totals.toxic + 1.0)) - F.log((F.col("other") + 0.5) / (totals.other + 1.0))
     telling = counted.withColumn("weight", weight).filter((F.col("toxic") >= LEAST_DOCS) & (F.col("weight") >= LEAST_WEIGHT))
-    rows = telling.orderBy(F.col("toxic").desc(), "entry").limit(MAX_ENTRIES).collect()
-    lexicon = ToxicityModel(choose_entries({r.entry: r.weight for r in rows}), (0.0, 0.0, 0.0))
+    # The bounded sample bounds the entries too.
+    lexicon = ToxicityModel(choose_entries({r.entry: r.weight for r in telling.collect()}), (0.0, 0.0, 0.0), tuple(harmless))
     shared = spark.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("amount double, density double")
@@ -168,7 +175,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
     found = sample.select("toxic", weigh("text").alias("e")).select("toxic", "e.amount", "e.density").groupBy("toxic", "amount", "density").count()
     rows = [r for r in found.collect() for _ in range(r["count"])]
     curve = fit_curve(np.array([[r.amount, r.density] for r in rows]), np.array([r.toxic for r in rows]))
-    return ToxicityModel(lexicon.entries, curve)
+    return ToxicityModel(lexicon.entries, curve, lexicon.harmless)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecast.llm.columns import free_names, lower_ascii
+from scorecast.llm.columns import free_names, lower_ascii, other_columns
 from scorecast.session import ship_library
 from scorecast.sources.tables import read_table
 
@@ -107,7 +107,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[UrlRule] = DEFAULT_RULES) -> D
     ship_library(pages.sparkSession)
     [judged] = free_names(pages, "judged")
     host, path = url_parts(F.col("url"))
-    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    own = other_columns(pages, "host", "path", "rule", "verdict")
     parts = pages.select(*own, host.alias("host"), path.alias("path"))
     shared = pages.sparkSession.sparkContext.broadcast(index_rules(parts, rules))
 

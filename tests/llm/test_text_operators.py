@@ -104,6 +104,16 @@ def test_quality_measures_match_brute_force(docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_quality_keeps_plain_texts_of_any_language(spark):
+    texts = {
+        "ru": "Вчера вечером мы долго гуляли вдоль реки и говорили о том, как быстро прошло лето. Дома нас ждал горячий чай, свежий хлеб и старая собака, которая всегда радуется гостям.",
+        "pl": "Wczoraj wieczorem poszliśmy na długi spacer nad rzekę i rozmawialiśmy o tym, jak szybko minęło lato. W domu czekała na nas gorąca herbata, świeży chleb oraz stary pies.",
+        "junk": "xq zzt " + " ".join(f"kx{i}q" for i in range(40)),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).collect()} == {"ru": True, "pl": True, "junk": False}
+
+
 def test_byte_bpe_matches_the_public_library(docs):
     import tiktoken
 
@@ -139,6 +149,8 @@ def test_url_rules(spark):
 def test_toxicity_folds_disguises_and_spares_phrases():
     model = toxicity.ToxicityModel({"".join(toxicity.fold(w)): 4.0 for w in ("idiot", "trash")}, (-3.0, 2.0, 0.5))
     assert model.score("what an idiot") == model.score("what an 1d10t") == model.score("what an іdiоt") > 0.5
+    for disguised in ("ｉｄｉｏｔ", "ídïöt", "id\u200bi\u00adot", "𝐢𝐝𝐢𝐨𝐭"):
+        assert model.score(f"what an {disguised}") == model.score("what an idiot")
     assert model.score("the trash can is full") == model.score("the tray cap is full") < 0.5
     assert 0.0 <= model.score(None) == model.score("") < 0.5
 
