@@ -66,6 +66,7 @@ def _feature_sign(Q: np.ndarray, c: np.ndarray, tau: float, tol: float, max_iter
     b = np.zeros(p) if start is None else start.copy()
     theta = np.sign(b)
     active = b != 0
+    left = 4 * max_iter  # with more features than rows the search can go in circles
     for _ in range(max_iter):
         g = Q @ b - c
         zero = ~active
@@ -77,6 +78,9 @@ def _feature_sign(Q: np.ndarray, c: np.ndarray, tau: float, tol: float, max_iter
         elif not active.any():
             return b
         for _ in range(max_iter):
+            left -= 1
+            if left < 0:
+                return b
             A = np.flatnonzero(active)
             b_old = b[A].copy()
             b_new = _linear_solve(Q[np.ix_(A, A)], c[A] - tau * theta[A])
