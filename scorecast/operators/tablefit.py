@@ -44,15 +44,21 @@ def add_up(parts: Iterable[Moments], width: int) -> Moments:
     return reduce(add, parts) if parts else no_rows(width)
 
 
-def scaled_model(moments: Moments, intercept: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The same model over features that are z-scored with the statistics of the rows in ``moments``."""
-    if moments.n < 1:
-        return intercept, weights
+def feature_scaling(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """Means and guarded sample deviations of the features of the rows in ``moments``."""
     moved = moments.sums[:-1] / moments.n
     squares = np.diag(moments.products)[:-1] - moments.n * moved**2
     stds = np.sqrt(np.maximum(squares, 0.0) / max(1.0, moments.n - 1))
     stds[stds < MIN_STD] = 1.0
-    return float(intercept + weights @ (moments.origin[:-1] + moved)), weights * (stds + EPSILON)
+    return moments.origin[:-1] + moved, stds
+
+
+def scaled_model(moments: Moments, intercept: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The same model over features that are z-scored with the statistics of the rows in ``moments``."""
+    if moments.n < 1:
+        return intercept, weights
+    means, stds = feature_scaling(moments)
+    return float(intercept + weights @ means), weights * (stds + EPSILON)
 
 
 #: Models of one part: an intercept for each, and their weights as the columns of a matrix.

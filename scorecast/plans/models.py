@@ -27,7 +27,8 @@ def model_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(read_models(spark, data_dir))
 
 
-def _student_prediction(model, students: DataFrame):
+def student_prediction(model, students: DataFrame):
+    """A saved model's prediction for each student row, null when a habit that it uses is missing."""
     layout = layout_from_names(model.feature_names, HABIT_COLUMNS, CATEGORY_COLUMNS)
     exprs = layout.feature_exprs()
     used = layout.complete_rows()
@@ -39,7 +40,7 @@ def predict_rows(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataF
     model = load_model(spark, data_dir, model_id)
     students = read_students(spark, data_dir)
     return students.select(
-        ID_COLUMN, F.col(LABEL_COLUMN).cast("double").alias("label"), _student_prediction(model, students).alias("prediction")
+        ID_COLUMN, F.col(LABEL_COLUMN).cast("double").alias("label"), student_prediction(model, students).alias("prediction")
     )
 
 

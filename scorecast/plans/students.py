@@ -62,7 +62,8 @@ FROM student_habits
 """
 
 
-def _habits_complete(df: DataFrame, with_label: bool = True) -> DataFrame:
+def complete_students(df: DataFrame, with_label: bool = True) -> DataFrame:
+    """Rows without null or NaN habits and, ``with_label``, with an exam score."""
     cond = FeatureLayout.of(HABIT_COLUMNS, ()).complete_rows()
     if with_label:
         y = F.col(LABEL_COLUMN).cast("double")
@@ -148,7 +149,7 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed model input: a dense vector of encoded (unscaled) features and a double label per complete row."""
     students = read_students(spark, data_dir)
     layout = student_layout(students)
-    return _habits_complete(students).select(
+    return complete_students(students).select(
         ID_COLUMN,
         array_to_vector(layout.features()).alias("features"),
         F.col(LABEL_COLUMN).cast("double").alias("label"),
@@ -179,7 +180,7 @@ def fit_elastic_net(
     elastic_net_param: float = DEFAULT_ELASTIC_NET_PARAM,
 ) -> DataFrame:
     """One elastic-net model of exam score on all complete rows, with in-sample error."""
-    rows = _habits_complete(read_students(spark, data_dir))
+    rows = complete_students(read_students(spark, data_dir))
     layout = student_layout(rows)
     data = encoded_rows(rows, layout)
     moments = part_moments(data).get(0) or no_rows(layout.width)
@@ -206,7 +207,7 @@ def regularization_path(spark: SparkSession, data_dir: str, grid=REGULARIZATION_
     The moments are computed once and every setting is solved from them; the errors of all
     settings come from a single pass over the rows.
     """
-    rows = _habits_complete(read_students(spark, data_dir))
+    rows = complete_students(read_students(spark, data_dir))
     layout = student_layout(rows)
     data = encoded_rows(rows, layout)
     moments = part_moments(data).get(0) or no_rows(layout.width)
@@ -221,7 +222,7 @@ def tune_penalties(spark: SparkSession, data_dir: str, grid: Sequence[tuple[floa
     A student's rows share a fold. Each fold is predicted by a fit on the others, whose moments are
     added up from one pass; a level that the others lack is constant there and gets no weight.
     """
-    rows = _habits_complete(read_students(spark, data_dir))
+    rows = complete_students(read_students(spark, data_dir))
     layout = student_layout(rows)
     data = encoded_rows(rows, layout, hash_bucket(F.col(ID_COLUMN), buckets=folds))
     parts = part_moments(data)
@@ -244,7 +245,7 @@ def train_test_evaluation(
     elastic_net_param: float = DEFAULT_ELASTIC_NET_PARAM,
 ) -> DataFrame:
     """Fit on the train part (levels and scaling from train rows) and report test error."""
-    rows = _habits_complete(read_students(spark, data_dir))
+    rows = complete_students(read_students(spark, data_dir))
     seen = is_train(F.col(ID_COLUMN))
     layout = student_layout(rows.filter(seen))
     data = encoded_rows(rows, layout, seen.cast("int"))

@@ -49,7 +49,7 @@ def test_fit_elastic_net_matches_mllib(spark, sf001):
     from pyspark.ml.regression import LinearRegression
 
     ours = students.fit_elastic_net(spark, sf001).first()
-    rows = students._habits_complete(students.read_students(spark, sf001))
+    rows = students.complete_students(students.read_students(spark, sf001))
     layout = students.student_layout(rows)
     stats = collect_stats(feature_statistics(rows, layout))
     data = rows.select(layout.scaled_features(stats.means, stats.stds).alias("features"), F.col("exam_score").alias("label"))
@@ -164,7 +164,7 @@ def test_penalties_are_compared_on_unseen_folds(spark, sf0001):
     from scorecast.operators.solver import fit_from_rows
 
     out = {(r.reg_param, r.elastic_net_param): r for r in students.tune_penalties(spark, sf0001).collect()}
-    rows = students._habits_complete(students.read_students(spark, sf0001))
+    rows = students.complete_students(students.read_students(spark, sf0001))
     layout = students.student_layout(rows)
     data = rows.select("student_id", layout.features().alias("x"), "exam_score").collect()
     X, y = np.array([r.x for r in data]), np.array([r.exam_score for r in data])
