@@ -28,10 +28,15 @@ def _one_total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     yield pa.record_batch({GROUP_KEY: pa.array([key[0].as_py()], pa.int64()), "sums": pa.array([total(batches).pack()], pa.list_(pa.float64()))})
 
 
+def total_moments(partials: DataFrame) -> dict[int, Moments]:
+    """Moments of each of a few parts from (``_gk``, sums) rows, as ``partial_moments`` gives them."""
+    found = partials.groupBy(GROUP_KEY).applyInArrow(_one_total, _TOTALS).collect()
+    return {row[GROUP_KEY]: Moments.unpack(np.array(row.sums)) for row in found}
+
+
 def part_moments(data: DataFrame) -> dict[int, Moments]:
     """Moments of each of a few parts (``_gk``) of (``_gk``, features, label) rows."""
-    found = partial_moments(data).groupBy(GROUP_KEY).applyInArrow(_one_total, _TOTALS).collect()
-    return {row[GROUP_KEY]: Moments.unpack(np.array(row.sums)) for row in found}
+    return total_moments(partial_moments(data))
 
 
 def no_rows(width: int) -> Moments:

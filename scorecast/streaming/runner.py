@@ -76,8 +76,12 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 def write_days(df: DataFrame, path: str, batch_id: int) -> None:
     """Store rows by ``day``, then micro-batch; a replay overwrites what the micro-batch wrote before."""
-    rows = df.withColumn("batch_id", F.lit(batch_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
+    replace_days(df.withColumn("batch_id", F.lit(batch_id)), path, "day", "batch_id")
+
+
+def replace_days(df: DataFrame, path: str, *folders: str) -> None:
+    """Store rows in a folder for each ``day``, or for each value of ``folders``, in place of what that folder holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders or ["day"]).parquet(path)
 
 
 def read_days(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
