@@ -105,65 +105,6 @@ def coefficient_table(models: DataFrame) -> DataFrame:
     )
 
 
-def scaled_dot(features: Column, means: Column, stds: Column, coefficients: Column, intercept: Column) -> Column:
-    """``intercept + sum(coefficient_j * (x_j - mean_j) / (std_j + 1e-8))`` over array columns."""
-    zipped = F.arrays_zip(
-        features.alias("x"), means.alias("m"), stds.alias("s"), coefficients.alias("w")
-    )
-    return F.aggregate(
-        zipped, intercept, lambda acc, z: acc + z["w"] * ((z["x"] - z["m"]) / (z["s"] + F.lit(EPSILON)))
-    )
-
-
-def models_frame(spark: SparkSession, models: Sequence[SavedModel], index: dict[str, int] | None = None) -> DataFrame:
-    """The (already collected, bounded) models as a small frame for a broadcast join.
-
-    With ``index``, each model also carries ``idx``: the 1-based position of each of its
-    features in a shared feature array.
-    """
-    rows = [
-        (
-            m.model_id,
-            m.width,
-            m.means,
-            m.stds,
-            m.coefficients,
-            m.intercept,
-            [index[n] + 1 for n in m.feature_names] if index is not None else None,
-        )
-        for m in models
-    ]
-    schema = (
-        "model_id bigint, width int, means array<double>, stds array<double>, "
-        "coefficients array<double>, intercept double, idx array<int>"
-    )
-    return F.broadcast(spark.createDataFrame(rows, schema))
-
-
-def models_literal(models: Sequence[SavedModel], index: dict[str, int]) -> Column:
-    """The (collected, bounded) models as a literal array of structs, for ``explode`` per row.
-
-    ``idx`` holds the 1-based position of each model feature in a shared feature array.
-    """
-
-    def doubles(xs):
-        return F.array(*[F.lit(float(x)) for x in xs])
-
-    return F.array(
-        *[
-            F.struct(
-                F.lit(m.model_id).cast("bigint").alias("model_id"),
-                F.array(*[F.lit(index[n] + 1) for n in m.feature_names]).alias("idx"),
-                doubles(m.means).alias("means"),
-                doubles(m.stds).alias("stds"),
-                doubles(m.coefficients).alias("coefficients"),
-                F.lit(float(m.intercept)).alias("intercept"),
-            )
-            for m in models
-        ]
-    )
-
-
 def dot_literal(features: Column, coefficients: Sequence[float], intercept: float) -> Column:
     """``intercept + sum(w_j * x_j)`` with literal weights as one compact array expression."""
     weights = F.array(*[F.lit(float(w)) for w in coefficients])

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecast.functions.missing import is_missing_number
-from scorecast.functions.scaling import EPSILON
 from scorecast.functions.split import is_train
 from scorecast.layout import CATEGORY_COLUMNS, DEFAULT_ELASTIC_NET_PARAM, DEFAULT_REG_PARAM, HABIT_COLUMNS, ID_COLUMN, LABEL_COLUMN
 from scorecast.operators.encoding import layout_from_names
+from scorecast.operators.model_metrics import model_metrics
 from scorecast.operators.models import SavedModel, load_model, load_models
 from scorecast.operators.spellings import category_spellings
-from scorecast.operators.tablefit import METRICS, feature_scaling, part_moments, prediction_errors, scaled_model, stack_models
+from scorecast.operators.tablefit import METRICS, feature_scaling, part_moments, scaled_model
 from scorecast.plans.landing import merge_landed_students
 from scorecast.plans.models import student_prediction
 from scorecast.plans.students import complete_students, encoded_rows, student_layout
@@ -63,27 +61,6 @@ def model_error_by_group(spark: SparkSession, data_dir: str, model_id: int = 1)
     return levels.agg(n.alias("n"), F.sqrt(F.sum("squared") / n).alias("rmse"), (F.sum("absolute") / n).alias("mae"), (F.sum("e") / n).alias("bias"))
 
 
-def _over_raw_features(model: SavedModel, names: Sequence[str]) -> tuple[float, np.ndarray]:
-    """The model's intercept and weights over unscaled features in the order of ``names``."""
-    weights = np.array(model.coefficients) / (np.array(model.stds) + EPSILON)
-    placed = np.zeros(len(names))
-    np.add.at(placed, [names.index(n) for n in model.feature_names], weights)
-    return model.intercept - float(weights @ np.array(model.means)), placed
-
-
-def _held_out_metrics(test: DataFrame, models: Sequence[SavedModel]) -> list[tuple]:
-    """(n, rmse, mse, mae, r2) of each model on the same rows, all scored in one pass; zeros without rows."""
-    if not models:
-        return []
-    names = list(dict.fromkeys(n for m in models for n in m.feature_names))
-    data = encoded_rows(test, layout_from_names(names, HABIT_COLUMNS, CATEGORY_COLUMNS))
-    n, variance = data.agg(F.count("*"), F.var_pop("label")).first()
-    if not n:
-        return [(0, 0.0, 0.0, 0.0, 0.0)] * len(models)
-    squared, absolute = prediction_errors(data, {0: stack_models([_over_raw_features(m, names) for m in models])}) / n
-    return [(n, float(s) ** 0.5, float(s), float(a), 1 - float(s) / variance if variance > 0 else None) for s, a in zip(squared, absolute)]
-
-
 def retrain_and_publish_model(
     spark: SparkSession,
     data_dir: str,
@@ -110,11 +87,13 @@ def retrain_and_publish_model(
         new_id = max((m.model_id for m in models), default=0) + 1
         new = SavedModel(new_id, reg_param, elastic_net_param, layout.names, means.tolist(), stds.tolist(), weights.tolist(), intercept)
         models.append(new)
-    metrics = _held_out_metrics(rows.filter(~seen), models)
-    better = new is not None and all(metrics[-1][1] < saved[1] for saved in metrics[:-1])
+    names = list(dict.fromkeys(n for m in models for n in m.feature_names))
+    test = encoded_rows(rows.filter(~seen), layout_from_names(names, HABIT_COLUMNS, CATEGORY_COLUMNS))
+    metrics = {row.model_id: row for row in model_metrics(test, models, names).collect()}
+    better = new is not None and all(metrics[new.model_id].rmse < row.rmse for i, row in metrics.items() if i != new.model_id)
     table = read_models(spark, data_dir)
     if better:
         row = asdict(new) | {"trained_at": datetime.now(timezone.utc)}
         table = table.unionByName(spark.createDataFrame([tuple(row.get(c) for c in table.columns)], table.schema))
     table.write.parquet(table_path(out, "scoring_models"))
-    return spark.createDataFrame([(m.model_id, *found, better and m is new) for m, found in zip(models, metrics)], f"model_id long, n long, {METRICS}, published boolean")
+    return spark.createDataFrame([(*row, better and i == new.model_id) for i, row in metrics.items()], f"model_id long, n long, {METRICS}, published boolean")

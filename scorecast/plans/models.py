@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecast.functions.missing import is_missing_number
 from scorecast.layout import CATEGORY_COLUMNS, HABIT_COLUMNS, ID_COLUMN, LABEL_COLUMN
 from scorecast.operators import messages as M
 from scorecast.operators.encoding import layout_from_names
-from scorecast.operators.models import coefficient_table, load_model, load_models, models_frame, models_literal, scaled_dot
-from scorecast.operators.regression import metric_columns, zero_when_empty
+from scorecast.operators.model_metrics import model_metrics
+from scorecast.operators.models import coefficient_table, load_model, load_models
 from scorecast.plans.messages import KEYS, normalized_split
 from scorecast.sources.tables import read_feed_runs, read_messages, read_models, read_students
 
@@ -44,36 +43,16 @@ def predict_rows(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataF
     )
 
 
-def _metrics_by_model(scored: DataFrame, model_ids: Sequence[int]) -> DataFrame:
-    """Metrics per model_id over rows with a prediction; a model without rows gets n = 0 and zeros."""
-    spark = scored.sparkSession
-    per_model = scored.groupBy("model_id").agg(*metric_columns(F.col("label"), F.col("prediction")))
-    ids = F.broadcast(spark.createDataFrame([(int(i),) for i in model_ids], "model_id bigint"))
-    return zero_when_empty(
-        ids.join(per_model, "model_id", "left").select(
-            "model_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "rmse", "mse", "mae", "r2"
-        )
-    )
-
-
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MSE, MAE and R-squared of every saved model on the student table, in one pass.
 
-    Each row carries the union of all models' features once and is expanded once per model
-    (the models are a checked, bounded literal); every model picks its own positions from
-    that array.
+    Each row carries the union of all models' features once.
     """
     models = load_models(spark, data_dir)
     names = list(dict.fromkeys(n for m in models for n in m.feature_names))
     layout = layout_from_names(names, HABIT_COLUMNS, CATEGORY_COLUMNS)
-    label = F.col(LABEL_COLUMN).cast("double")
-    students = read_students(spark, data_dir).select(label.alias("label"), layout.features().alias("_all"))
-    students = students.filter(F.col("label").isNotNull() & ~F.isnan("label"))
-    expanded = students.select("label", "_all", F.explode(models_literal(models, {n: i for i, n in enumerate(names)})).alias("m"))
-    feats = F.transform(F.col("m.idx"), lambda i: F.element_at(F.col("_all"), i))
-    pred = scaled_dot(feats, F.col("m.means"), F.col("m.stds"), F.col("m.coefficients"), F.col("m.intercept"))
-    scored = expanded.select("m.model_id", "label", pred.alias("prediction")).filter(~F.isnan("prediction"))
-    return _metrics_by_model(scored, [m.model_id for m in models])
+    students = read_students(spark, data_dir).select(F.col(LABEL_COLUMN).cast("double").alias("label"), layout.features().alias("features"))
+    return model_metrics(students.filter(~is_missing_number(F.col("label"))), models, names)
 
 
 def _records_without_width(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
@@ -84,19 +63,11 @@ def _records_without_width(spark: SparkSession, data_dir: str, lines: DataFrame
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of every saved model on the records of test-split runs.
-
-    Each model has its own width, so a record is scored by the models whose width equals its
-    feature count: an equi-join with the broadcast models frame.
-    """
-    models = load_models(spark, data_dir)
+    """Held-out error of every saved model on the records of test-split runs that have the model's width."""
     runs = read_feed_runs(spark, data_dir).filter(normalized_split(F.col("split")) == "test").select("run_id")
     lines = read_messages(spark, data_dir).join(runs, "run_id", "left_semi")
     records = _records_without_width(spark, data_dir, lines).filter(F.col("reason").isNull())
-    joined = records.join(models_frame(spark, models), F.col("d") == F.col("width"))
-    pred = scaled_dot(F.col("features"), F.col("means"), F.col("stds"), F.col("coefficients"), F.col("intercept"))
-    scored = joined.select("model_id", "label", pred.alias("prediction"))
-    return _metrics_by_model(scored, [m.model_id for m in models])
+    return model_metrics(records, load_models(spark, data_dir))
 
 
 def score_message_records(spark: SparkSession, data_dir: str, model_id: int = 1) -> DataFrame:
