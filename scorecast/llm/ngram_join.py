@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorecast.llm.columns import free_names
+from scorecast.llm.columns import free_names, other_columns
 from scorecast.llm.components import connected_components
 from scorecast.llm.forest import spanning_forest
 from scorecast.llm.words import mix, shingle_sets
@@ -362,7 +362,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     keyed = docs.withColumns({k1: F.xxhash64("text"), k2: F.xxhash64("doc_id", F.lit("row"), "text")})
     joined = keyed.join(named.toDF(k1, k2, n, component, leads), [k1, k2])
     numbered = joined.withColumn(copy, F.row_number().over(Window.partitionBy(k1, k2).orderBy(k1)))
-    own = [c for c in docs.columns if c not in ("n_shingles", "component_id", "is_first")]
+    own = other_columns(docs, "n_shingles", "component_id", "is_first")
     is_first = (F.col(n) == 0) | (F.col(leads) & (F.col(copy) == 1))
     return numbered.select(*own, F.col(n).alias("n_shingles"), F.col(component).alias("component_id"), is_first.alias("is_first"))
 
