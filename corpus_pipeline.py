@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorecast.llm import byte_bpe, line_dedup, mixing, ngram_join, toxicity
+from scorecast.llm.columns import other_columns
 from scorecast.session import materialize
 from scorecast.sources.tables import read_table
 
@@ -16,17 +17,17 @@ from scorecast.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that score as toxic, by a lexicon learned from the labelled ones."""
     model = toxicity.learn_toxicity(docs, read_table(spark, data_dir, "labels", ["doc_id", "toxic"]))
-    return toxicity.score_toxicity(docs, model).filter(f"toxicity < {toxicity.THRESHOLD}").select(*docs.columns)
+    return toxicity.score_toxicity(docs, model).filter(f"toxicity < {toxicity.THRESHOLD}").select(*other_columns(docs))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops lines that ten or more documents share. Documents stay, with ``n_chars`` as it was."""
-    return line_dedup.drop_repeated_lines(docs).select(*docs.columns)
+    return line_dedup.drop_repeated_lines(docs).select(*other_columns(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group that shares 80% of its runs of five words."""
-    return ngram_join.link_documents(docs).filter("is_first").select(*docs.columns)
+    return ngram_join.link_documents(docs).filter("is_first").select(*other_columns(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
