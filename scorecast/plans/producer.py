@@ -113,7 +113,8 @@ def message_round_trip_check(spark: SparkSession, data_dir: str, k: int = DEFAUL
     decoded = M.accepted(M.parse_records(lines.select("message_id", "value"), width)).select(
         "message_id", F.col("record_key").cast("int").alias("record_key"), F.col("features").alias("d_features"), F.col("label").alias("d_label")
     )
-    joined = sent.join(decoded, ["message_id", "record_key"], "left")
+    # Decoded records look small to the planner, which cannot tell how many a line holds; a broadcast would hold them all.
+    joined = sent.join(decoded.hint("merge"), ["message_id", "record_key"], "left")
     matched = F.col("d_features").isNotNull()
     differs = matched & ~((F.col("features") == F.col("d_features")) & (F.col("label") == F.col("d_label")))
     counts = joined.agg(

@@ -126,3 +126,10 @@ def test_valid_and_failing_students_go_to_tables_of_their_own(spark, sf0001, tab
     kept = clean.toPandas()
     assert kept[[*HABIT_COLUMNS, "exam_score"]].notna().all(axis=None)
     assert all(kept[c].isin(CLEAN_LEVELS[c]).all() for c in CATEGORY_COLUMNS)
+
+
+def test_round_trip_check_does_not_broadcast_the_records(spark, sf0001):
+    check = producer.message_round_trip_check(spark, sf0001)
+    check.collect()
+    plan = check._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
