@@ -1,5 +1,7 @@
 """Second moments of groups of rows, added up across tasks.
 
+A group of a few rows takes less room than its moments, so its rows are passed on as they are.
+
 Sums are taken relative to the first row seen, so a column that never changes has a deviation of
 exactly zero however many rows and tasks there are.
 """
@@ -30,7 +32,7 @@ class Moments:
     @classmethod
     def of_rows(cls, rows: np.ndarray) -> Moments:
         moved = rows - rows[0]
-        return cls(float(len(rows)), rows[0], moved.sum(axis=0), moved.T @ moved)
+        return cls(float(len(rows)), rows[0].copy(), moved.sum(axis=0), moved.T @ moved)
 
     def __add__(self, other: Moments) -> Moments:
         by = other.origin - self.origin
@@ -38,11 +40,16 @@ class Moments:
         products = self.products + other.products + cross + cross.T + other.n * np.outer(by, by)
         return Moments(self.n + other.n, self.origin, self.sums + other.sums + other.n * by, products)
 
+    def __reduce__(self):
+        return Moments.unpack, (self.pack(),)
+
     def pack(self) -> np.ndarray:
         return np.concatenate([[self.n], self.origin, self.sums, self.products[np.triu_indices(len(self.sums))]])
 
     @classmethod
     def unpack(cls, packed: np.ndarray) -> Moments:
+        if packed[0] < 0:  # rows, see _pack
+            return cls.of_rows(packed[1:].reshape(int(-packed[0]), -1))
         width = int(round((np.sqrt(25 + 8 * (len(packed) - 1)) - 5) / 2))  # 1 + 2w + w(w+1)/2 numbers
         upper = np.zeros((width, width))
         upper[np.triu_indices(width)] = packed[1 + 2 * width :]
@@ -62,12 +69,25 @@ def feature_matrix(features: pa.ListArray) -> np.ndarray:
     return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
 
 
-def _packed(held: dict[int, Moments]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(list(held), pa.int64()), pa.array([m.pack() for m in held.values()], pa.list_(pa.float64()))], schema=_SUMS)
+def _joined(a: Moments | np.ndarray, b: Moments | np.ndarray) -> Moments | np.ndarray:
+    """Both parts of a group as one: as rows while they are few, then as moments."""
+    if isinstance(a, np.ndarray) and isinstance(b, np.ndarray) and 2 * (len(a) + len(b)) <= a.shape[1]:
+        return np.concatenate([a, b])
+    a, b = (Moments.of_rows(part) if isinstance(part, np.ndarray) else part for part in (a, b))
+    return a + b
+
+
+def _pack(part: Moments | np.ndarray) -> np.ndarray:
+    """Moments, or rows after their negative number."""
+    return np.concatenate([[-len(part)], part.ravel()]) if isinstance(part, np.ndarray) else part.pack()
+
+
+def _packed(held: dict[int, Moments | np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(list(held), pa.int64()), pa.array([_pack(m) for m in held.values()], pa.list_(pa.float64()))], schema=_SUMS)
 
 
 def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, Moments] = {}
+    held: dict[int, Moments | np.ndarray] = {}
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -77,11 +97,12 @@ def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(keys, kind="stable")
         found, starts = np.unique(keys[order], return_index=True)
         for key, own in zip(found.tolist(), np.split(rows[order], starts[1:])):
-            added = Moments.of_rows(own)
-            held[key] = held[key] + added if key in held else added
-        if len(held) > HELD_GROUPS:
-            yield _packed(held)
-            held = {}
+            # A copy, as a part of the batch would keep all of it in memory.
+            added = own.copy() if 2 * len(own) <= own.shape[1] else Moments.of_rows(own)
+            held[key] = _joined(held[key], added) if key in held else added
+            if len(held) >= HELD_GROUPS:
+                yield _packed(held)
+                held = {}
     yield _packed(held)
 
 

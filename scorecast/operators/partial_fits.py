@@ -91,9 +91,9 @@ def fit_models(records: DataFrame, make_estimator: Callable[[], Estimator | Merg
             for key, own in _by_group(batch):
                 new = _guarded(lambda: estimator.summarize(*_matrix(own)))
                 held[key] = _merged(estimator, held[key], new) if key in held else new
-            if len(held) > HELD_GROUPS:
-                yield _rows(held, part)
-                held = {}
+                if len(held) >= HELD_GROUPS:
+                    yield _rows(held, part)
+                    held = {}
         yield _rows(held, part)
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,11 @@
+import pickle
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from scorecast.operators import moments
 from scorecast.operators.regression import GROUP_KEY, fit_groups, metric_columns, predict
 from scorecast.operators.solver import fit_from_rows
 
@@ -73,3 +77,25 @@ def test_per_run_fits_match_local_fits(spark, sf0001):
         e = rows[:, -1] - b0 - rows[:, :-1] @ w
         assert fits[run_id].n == len(rows) and np.allclose(fits[run_id].coefficients, w, atol=1e-6)
         assert fits[run_id].rmse == pytest.approx(np.sqrt(np.mean(e * e)), abs=1e-6)
+
+
+def test_many_small_groups_take_no_more_room_than_their_rows():
+    n, width = 5000, 57
+    rng = np.random.default_rng(1)
+    features = pa.array(list(rng.normal(size=(n, width))), pa.list_(pa.float64()))
+    batch = pa.record_batch({GROUP_KEY: pa.array(range(n)), "features": features, "label": pa.array(rng.normal(size=n))})
+    parts = list(moments._add_rows(iter([batch, batch])))
+    assert max(part.num_rows for part in parts) <= moments.HELD_GROUPS
+    assert sum(len(part["sums"].flatten()) for part in parts) <= 2 * n * (width + 2)
+
+
+def test_moments_of_few_rows_equal_those_of_all_rows():
+    rows = np.random.default_rng(2).normal(size=(40, 6))
+    batches = [
+        pa.record_batch({GROUP_KEY: pa.array([7] * len(own)), "features": pa.array(list(own[:, :-1]), pa.list_(pa.float64())), "label": pa.array(own[:, -1])})
+        for own in (rows[:1], rows[1:3], rows[3:30], rows[30:])
+    ]
+    found = moments.total(part for batch in batches for part in moments._add_rows(iter([batch])))
+    assert found.n == 40 and np.allclose(found.fit(0.1, 0.1)[1], moments.Moments.of_rows(rows).fit(0.1, 0.1)[1])
+    whole = moments.Moments.of_rows(np.ones((100, 58)))
+    assert len(pickle.dumps(whole)) < 0.6 * whole.products.nbytes
