@@ -131,3 +131,9 @@ def test_texts_that_only_java_reads_as_numbers_are_rejected(spark):
     too_narrow = expected | {1: (M.BAD_WIDTH, expected[1][1]), 6: (M.BAD_WIDTH, '{"feature-0":"1e3","label":" 7 "}')}
     for width, outcome in ((1, expected), (F.lit(1), expected), (2, too_narrow)):
         assert {r.seq: (r.reason, r.raw) for r in M.parse_outcomes(df, width).collect()} == outcome
+
+
+def test_order_of_keys_and_other_keys_do_not_matter(spark):
+    value = '{"0": {"feature-1": 2, "label": 3, "feature-0": true}, "1": {"label": "4", "feature-0": "1", "x": {}, "feature-1": 2.0}, "2": {"feature-0": 1, "feature-1": 2}}'
+    found = M.parse_records(spark.createDataFrame([(value,)], "value string"), 2).orderBy("record_key").select("d", "features", "label", "reason").collect()
+    assert [tuple(r) for r in found] == [(2, [1.0, 2.0], 3.0, None), (2, [1.0, 2.0], 4.0, None), (2, None, None, "bad_label")]
