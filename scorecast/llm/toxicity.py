@@ -144,7 +144,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
     ship_library(spark)
     marked = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = sample_share(marked, max_docs)
-    sample = docs.filter("text IS NOT NULL").filter(chosen).select("doc_id", "text").join(marked.filter(chosen), "doc_id").select("toxic", "text")
+    # The sample's labels are few, so they go to the texts; no text is shuffled.
+    sample = docs.filter("text IS NOT NULL").filter(chosen).select("doc_id", "text").join(F.broadcast(marked.filter(chosen)), "doc_id").select("toxic", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -223,3 +223,19 @@ def test_digest_of_null_is_that_of_an_empty_text(spark):
     from scorecast.llm.columns import hex_sha256
 
     assert spark.range(1).select(hex_sha256(F.lit(None).cast("string"))).first()[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_learning_toxicity_shuffles_no_texts(spark, monkeypatch):
+    # Made-up documents.
+    docs = spark.createDataFrame([(i, "you fool" if i % 2 else "a fine day") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    plans, collect = [], type(docs).collect
+
+    def noted(self):
+        plans.append(self._jdf.queryExecution().optimizedPlan().toString())
+        return collect(self)
+
+    monkeypatch.setattr(type(docs), "collect", noted)
+    toxicity.learn_toxicity(docs, labels)
+    joins = [line for plan in plans for line in plan.splitlines() if "Join Inner" in line]
+    assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)
