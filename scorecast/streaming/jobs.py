@@ -14,6 +14,8 @@ the window's stored records, so the final result equals that of one uninterrupte
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -94,22 +96,32 @@ def _quarantine(outcomes: DataFrame) -> DataFrame:
 _DEDUP_OUT = "run_id long, seq long, arrived_at timestamp, value string"
 
 
+#: A run's sequence numbers share a state by 2 ** SEQ_BITS, so that a call of Python takes many lines and yet a bounded number of them.
+SEQ_BITS = 11
+
+
 def _dedupe_within(horizon_us: int):
     def keep_first(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
         pdf = pd.concat(list(frames), ignore_index=True).sort_values("arrived_us", kind="stable")
-        # A line that was read late may lie anywhere between the kept ones.
         oldest = state.getCurrentWatermarkMs() * 1000 - horizon_us
-        kept_at = [t for t in state.get[0] if t >= oldest] if state.exists else []
+        kept_at: dict[int, list[int]] = {}
+        for place, t in zip(*state.get) if state.exists else ():
+            if t >= oldest:
+                kept_at.setdefault(place, []).append(t)
         keep = []
-        for t in pdf["arrived_us"].tolist():
-            keep.append(all(abs(t - k) > horizon_us for k in reversed(kept_at)))
+        for place, t in zip(pdf["place"].tolist(), pdf["arrived_us"].tolist()):
+            times = kept_at.setdefault(place, [])
+            # A line that was read late may lie anywhere between the kept ones.
+            near = bisect_left(times, t - horizon_us)
+            keep.append(near == len(times) or times[near] > t + horizon_us)
             if keep[-1]:
-                kept_at.append(t)
-        state.update((kept_at,))
-        state.setTimeoutTimestamp(max(max(kept_at) // 1000 + horizon_us // 1000, state.getCurrentWatermarkMs()) + 1)
+                insort(times, t)
+        places, times = zip(*[(place, t) for place, own in kept_at.items() for t in own])
+        state.update((list(places), list(times)))
+        state.setTimeoutTimestamp(max(max(times) // 1000 + horizon_us // 1000, state.getCurrentWatermarkMs()) + 1)
         yield pdf[keep][["run_id", "seq", "arrived_at", "value"]]
 
     return keep_first
@@ -123,19 +135,21 @@ def stream_dedupe_resends(
     same run and sequence number arrived at most ``horizon_seconds`` earlier.
 
     Lines may be read up to ``lateness_seconds`` of arrival time after newer ones, as when files land out
-    of order; of two copies within the horizon, the one that is read first then stays. The state per
-    (run_id, seq) is the arrival times of its kept copies. Times drop out of it once the watermark on
-    arrival time passes them by the horizon, so state stays bounded.
+    of order; of two copies within the horizon, the one that is read first then stays. The state of
+    neighbouring sequence numbers of a run is the arrival times of their kept copies. Times drop out of it once
+    the watermark on arrival time passes them by the horizon, so state stays bounded.
     """
     out = _output(spark, output, "deduped-stream")
     ship_library(spark)
     lines = read_message_stream(spark, landing or message_landing(data_dir), max_files_per_trigger).withWatermark(
         "arrived_at", f"{lateness_seconds} seconds"
     ).withColumn("arrived_us", F.unix_micros("arrived_at"))
-    kept = lines.groupBy("run_id", "seq").applyInPandasWithState(
+    place = F.coalesce(F.col("seq").bitwiseAND((1 << SEQ_BITS) - 1), F.lit(0))
+    lines = lines.withColumn("neighbours", F.shiftright("seq", SEQ_BITS)).withColumn("place", place)
+    kept = lines.groupBy("run_id", "neighbours").applyInPandasWithState(
         _dedupe_within(horizon_seconds * 1_000_000),
         _DEDUP_OUT,
-        "kept_at array<long>",
+        "places array<long>, kept_at array<long>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )

@@ -118,6 +118,14 @@ def test_dedupe_takes_files_in_any_order(spark, scratch):
     assert got == [0, 100, 7_200, 7_300, 7_400]
 
 
+def test_dedupe_shares_state_among_neighbouring_numbers(spark, scratch):
+    lines = spark.range(3_000).selectExpr("1L AS run_id", "id - 1000 AS seq", "timestamp_seconds(1788264000 + id div 100) AS arrived_at", "'{}' AS value")
+    lines.union(lines).coalesce(1).write.parquet(f"{scratch}/landing")
+    kept = jobs.stream_dedupe_resends(spark, "/nonexistent", output=f"{scratch}/out", landing=f"{scratch}/landing")
+    assert sorted(r.seq for r in kept.collect()) == list(range(-1_000, 2_000))
+    assert spark.read.format("statestore").load(f"{scratch}/out/_checkpoint").count() == 2
+
+
 def test_variance_of_nearly_equal_values_over_parts(spark):
     from scorecast.operators.regression import merged_variance
 
