@@ -35,6 +35,10 @@ CASES = [
     ('{"0":5,"1":{"feature-0":1,"feature-1":2,"label":1.0},"0":{"feature-0":3,"feature-1":4,"label":2.0}}',
      [("0", [3.0, 4.0], 2.0, None), ("1", [1.0, 2.0], 1.0, None)]),
     (' {"0":{"feature-0":9,"feature-0":1,"feature-1":2,"label":1.0},"1":7} ', [("0", [1.0, 2.0], 1.0, None), ("1", None, None, "bad_record")]),
+    ('{"0":{"feature-0":1,"feature-1":2,"feature-2":NaN,"label":1.0}}', [("0", None, None, "bad_feature")]),
+    ('{"0":{"feature-0":1,"feature-1":2,"feature-3":3,"label":1.0}}', [("0", None, None, "bad_feature")]),
+    ('{"0":{"feature-0,feature-1":1,"label":1.0}}', [("0", None, None, "bad_feature")]),
+    ('{"0":{"feature-0":1,"feature-1":2,"feature-2":3,"feature-3":4,"feature-4":5,"label":1.0}}', [("0", None, None, "bad_width")]),
 ]
 
 
