@@ -86,12 +86,19 @@ def record_json(values: Sequence[Column], is_indicator: Sequence[bool], label: C
     return F.regexp_replace(F.to_json(F.struct(*fields)), r'"(NaN|-?Infinity)"', "$1")
 
 
-def message_lines(records: DataFrame, json_col: str = "record") -> DataFrame:
+def message_lines(records: DataFrame, is_indicator: Sequence[bool]) -> DataFrame:
     """Pack each message's records into one JSON object line keyed "0" .. "k-1".
 
-    A message holds exactly k records, so collecting one message's records is bounded by k.
+    A message holds exactly k records, so collecting one message's records is bounded by k. Their
+    ``features`` and ``label`` are brought together as numbers and written as JSON only then, as the
+    text is several times as large. The line keeps them, in order, as ``records``.
     """
-    entry = F.struct(F.col("record_key").alias("key"), F.col(json_col).alias("json"))
-    grouped = records.groupBy("message_id").agg(F.array_sort(F.collect_list(entry)).alias("_entries"), F.count("*").alias("n_records"))
-    body = F.concat_ws(",", F.transform("_entries", lambda e: F.concat(F.lit('"'), e["key"].cast("string"), F.lit('": '), e["json"])))
-    return grouped.select("message_id", F.col("n_records").cast("int").alias("n_records"), F.concat(F.lit("{"), body, F.lit("}")).alias("value"))
+    entry = F.struct("record_key", "features", "label")
+    grouped = records.groupBy("message_id").agg(F.array_sort(F.collect_list(entry)).alias("records"), F.count("*").alias("n_records"))
+
+    def member(e: Column) -> Column:
+        values = [F.get(e["features"], F.lit(j)) for j in range(len(is_indicator))]
+        return F.concat(F.lit('"'), e["record_key"].cast("string"), F.lit('": '), record_json(values, is_indicator, e["label"]))
+
+    body = F.concat_ws(",", F.transform("records", member))
+    return grouped.select("message_id", F.col("n_records").cast("int").alias("n_records"), F.concat(F.lit("{"), body, F.lit("}")).alias("value"), "records")

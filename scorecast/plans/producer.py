@@ -72,17 +72,10 @@ def encoded_messages(students: DataFrame, k: int) -> tuple[DataFrame, DataFrame,
     layout = student_layout(students)
     indexed, total = _indexed(students)
     groups = fixed_size_groups(indexed, k, total)
-    values = layout.feature_exprs()
     is_ind = [lvl is not None for _, lvl in layout.specs]
     label = F.nanvl(F.col(LABEL_COLUMN).cast("double"), F.lit(float("nan")))
-    sent = groups.select(
-        "message_id",
-        "record_key",
-        record_json(values, is_ind, F.col(LABEL_COLUMN).cast("double")).alias("record"),
-        F.array(*values).alias("features"),
-        label.alias("label"),
-    )
-    return message_lines(sent), sent.drop("record"), layout.width, total
+    sent = groups.select("message_id", "record_key", layout.features().alias("features"), label.alias("label"))
+    return message_lines(sent, is_ind), sent, layout.width, total
 
 
 def produce_habit_messages(
@@ -95,7 +88,7 @@ def produce_habit_messages(
     """
     lines, _, _, total = encoded_messages(read_students(spark, data_dir), k)
     path = output or work_dir(spark, "habit-messages")
-    lines.write.mode("overwrite").parquet(path)
+    lines.drop("records").write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     written.orderBy("message_id").select("value").write.mode("overwrite").text(path + "-lines")
     spark.range(1).select(*manifest(F.lit(total), k)).write.mode("overwrite").parquet(path + "-manifest")
@@ -107,18 +100,20 @@ def message_round_trip_check(spark: SparkSession, data_dir: str, k: int = DEFAUL
 
     Records holding a NaN are rejected by the decoder (bad_feature or bad_label), so only
     complete records are compared. Spark's double equality treats NaN as equal to NaN.
+    A line takes its encoded records along to be compared where it is decoded, so that the join
+    with the sent records moves only their keys.
     """
     students = read_students(spark, data_dir)
     lines, sent, width, total = encoded_messages(students, k)
-    decoded = M.accepted(M.parse_records(lines.select("message_id", "value"), width)).select(
-        "message_id", F.col("record_key").cast("int").alias("record_key"), F.col("features").alias("d_features"), F.col("label").alias("d_label")
-    )
+    decoded = M.accepted(M.parse_records(lines.select("message_id", "value", "records"), width))
+    key = F.col("record_key").cast("int")
+    original = F.get(F.col("records"), key)
+    equal = (original["features"] == F.col("features")) & (original["label"] == F.col("label"))
+    compared = decoded.select("message_id", key.alias("record_key"), equal.alias("equal"))
     # Decoded records look small to the planner, which cannot tell how many a line holds; a broadcast would hold them all.
-    joined = sent.join(decoded.hint("merge"), ["message_id", "record_key"], "left")
-    matched = F.col("d_features").isNotNull()
-    differs = matched & ~((F.col("features") == F.col("d_features")) & (F.col("label") == F.col("d_label")))
+    joined = sent.select("message_id", "record_key").join(compared.hint("merge"), ["message_id", "record_key"], "left")
     counts = joined.agg(
-        F.count("*").alias("n_sent"), F.count_if(matched).alias("n_decoded"), F.count_if(differs).alias("n_mismatched")
+        F.count("*").alias("n_sent"), F.count("equal").alias("n_decoded"), F.count_if(~F.col("equal")).alias("n_mismatched")
     )
     return counts.select(
         F.lit(total).cast("bigint").alias("n_rows"),

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 
 import numpy as np
 import pandas as pd
@@ -133,3 +134,26 @@ def test_round_trip_check_does_not_broadcast_the_records(spark, sf0001):
     check.collect()
     plan = check._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_round_trip_check_joins_keys_only(spark, sf0001):
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    plan = producer.message_round_trip_check(spark, sf0001)._jdf.queryExecution().optimizedPlan()
+    joined = [n.output() for n in nodes(plan) if n.nodeName() == "Join"]
+    assert len(joined) == 1
+    names = {joined[0].apply(i).name() for i in range(joined[0].size())}
+    assert names <= {"message_id", "record_key", "equal"}
+
+
+def test_round_trip_of_repeated_and_incomplete_rows(spark, scratch):
+    whole = {"student_id": "a", **dict.fromkeys(HABIT_COLUMNS, 0.1), **{c: levels[0] for c, levels in CLEAN_LEVELS.items()}, "exam_score": 70.5}
+    gaps = [{"age": None}, {"age": math.nan}, {"exam_score": None}, {"exam_score": math.nan}, {"age": math.inf}]
+    odd = [{**whole, "student_id": f"b{i}", **gap} for i, gap in enumerate(gaps)]
+    rows = [whole, whole, *odd, {**whole, "student_id": "c", "gender": None, "major": "NaN"}, {**whole, "student_id": "d"}]
+    schema = ", ".join(f"{c} {'string' if isinstance(v, str) else 'double'}" for c, v in whole.items())
+    spark.createDataFrame([tuple(r.values()) for r in rows], schema).write.parquet(f"{scratch}/student_habits.parquet")
+    assert [tuple(producer.message_round_trip_check(spark, scratch, k=k).first()) for k in (2, 4, 10)] == [(9, 8, 3, 0), (9, 8, 3, 0), (9, 0, 0, 0)]
