running_record_count: parse the message lines once

Symptom: The running record count used about twice the CPU that parsing its lines takes.
Evidence: The running sums read the counts twice, for the windows and for the days. Each read parsed every line: two stages of 5 s each over the same 6,077 lines.
Fix: The counts, one row per window, are written once and read back for the running sums.
Effect: at 1 GB of input CPU 957 -> 538 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.36 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4324 -> 2341 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.13 GB, longest task 97 -> 97 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 846 -> 564 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.36 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 87 -> 38 MB.

@@ -216,12 +216,15 @@ def empty_batch_metrics(spark: SparkSession, data_dir: str, width: int = M.DEFAU
 
 
 def running_record_count(spark: SparkSession, data_dir: str, width: int = M.DEFAULT_WIDTH) -> DataFrame:
-    """Records and accepted records per batch, with their running sums over the timeline."""
+    """Records and accepted records per batch, with their running sums over the timeline.
+
+    The counts are written once, as running sums read them twice and would parse every line again.
+    """
     lines = read_messages(spark, data_dir).withColumn("batch_start", batch_start(F.col("arrived_at")))
     counts = M.parse_records(lines, width).groupBy("batch_start").agg(
         F.count("*").cast("bigint").alias("n_records"), F.count_if(F.col("reason").isNull()).cast("bigint").alias("n_accepted")
     )
-    out = running_totals(counts, "batch_start", ["n_records", "n_accepted"])
+    out = running_totals(materialize(counts, "record-counts"), "batch_start", ["n_records", "n_accepted"])
     return out.select(
         "batch_start", "n_records", "n_accepted",
         F.col("running_n_records").cast("bigint").alias("running_records"),

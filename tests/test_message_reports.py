@@ -149,3 +149,18 @@ def test_streamed_lines_know_their_run(spark, folder, scratch):
     runs = {1: ("feeder-a", "train"), 2: ("feeder-b", "test"), 9: (None, None)}
     want = [(run, seq, (START + dt.timedelta(seconds=s)).replace(tzinfo=None), value, *runs[run]) for run, seq, s, value in LINES]
     assert rows(got, "arrived_at") == want
+
+
+def test_running_count_parses_lines_once(spark, folder):
+    plan = batches.running_record_count(spark, folder, width=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan
+
+
+def test_running_count_of_repeated_and_missing_values(spark, scratch):
+    lines = [(1, 0, START, TRAINED), (1, 0, START, TRAINED), (1, 1, START, None), (None, None, START + dt.timedelta(days=1), line(record(1, 1, None)))]
+    undated = [(2, 0, None, line(record(1, 0, 3)))]
+    spark.createDataFrame(lines + undated, MESSAGE_SCHEMA).write.parquet(f"{scratch}/habit_messages.parquet")
+    # Records without an arrival time have no batch of their own; they count before all others.
+    assert rows(batches.running_record_count(spark, scratch, width=2), "batch_start") == [(window(0), 6, 6, 7, 7), (window(8640), 1, 0, 8, 7)]
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{scratch}/none/habit_messages.parquet")
+    assert batches.running_record_count(spark, f"{scratch}/none").collect() == []
